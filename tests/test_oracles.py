@@ -2,8 +2,10 @@
 
 import pytest
 
+from marketlens.plans import feed_reports as feed
 from marketlens.plans import industry_reports as industry
 from marketlens.plans import prepare
+from marketlens.plans import quality_reports as quality
 from marketlens.plans import ticker_reports as ticker
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -59,6 +61,12 @@ PAIRS = {
                                  industry.INDUSTRY_LABEL_CONFLICTS_SQL),
 }
 
+# Quality and feed jobs follow the naming rule <name>_job / <NAME>_SQL.
+for _module in (quality, feed):
+    for _attr in dir(_module):
+        if _attr.endswith("_job") and hasattr(_module, _attr[:-4].upper() + "_SQL"):
+            PAIRS[_attr[:-4]] = (getattr(_module, _attr), getattr(_module, _attr[:-4].upper() + "_SQL"))
+
 ORDERED = {"ticker_yearly_report", "sort_by_ticker", "sort_industries_by_change", "top_k_by_change",
            "industry_top_gainers_report", "industry_moves_report"}
 
