@@ -46,5 +46,11 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     cols = spark.table(table).columns
-    (df.select(*cols).write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(table, overwrite=True))
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    # Catalog inserts take the mode from the session, so set it for this write only.
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*cols).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
