@@ -37,16 +37,22 @@ def drop_trailing_cr(line) -> Column:
     return F.regexp_replace(_col(line), r"\r\z", "")
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field) -> Column:
+    """A quoted field without its quotes and with doubled quotes made single."""
+    field = _col(field)
     quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def csv_tokens(line) -> Column:
+    """Array of the line's CSV fields as written (quotes kept); an empty line has one."""
+    return F.regexp_extract_all(F.concat(_col(line), F.lit(",")), F.lit(_FIELD), 1)
+
+
 def csv_fields(line) -> Column:
     """Array of the line's CSV fields, quotes removed; an empty line has one field."""
-    raw = F.regexp_extract_all(F.concat(_col(line), F.lit(",")), F.lit(_FIELD), 1)
-    return F.transform(raw, _unquote)
+    return F.transform(csv_tokens(line), unquote)
 
 
 def trim_field(c) -> Column:

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.csvline import (
     FEED_HEADER,
-    csv_fields,
+    csv_tokens,
     drop_trailing_cr,
     parse_decimal,
     parse_whole,
     parse_ymd,
     trim_field,
+    unquote,
 )
 
 HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
@@ -28,25 +29,35 @@ BAR_COLUMNS = ["ticker", "close", "low", "high", "volume", "date", "name"]
 
 
 def split_feed_lines(lines: DataFrame) -> DataFrame:
-    """Lines plus ``is_header``, ``fields`` (CSV fields) and ``n_fields``."""
+    """Lines plus ``is_header``, ``fields`` (CSV fields as written, quotes kept)
+    and ``n_fields``."""
     text = drop_trailing_cr("line")
     return (lines.withColumn("_text", text)
             .withColumn("is_header", F.col("_text") == F.lit(FEED_HEADER))
-            .withColumn("fields", csv_fields("_text"))
+            .withColumn("fields", csv_tokens("_text"))
             .withColumn("n_fields", F.size("fields"))
             .drop("_text"))
 
 
+def _raw_field(i: int):
+    return unquote(F.get(F.col("fields"), i))
+
+
 def _field(i: int):
-    return trim_field(F.get(F.col("fields"), i))
+    return trim_field(_raw_field(i))
 
 
 def classify_feed_lines(lines: DataFrame) -> DataFrame:
     """Every feed line with ``status`` (header, accepted, rejected), ``reason`` and
-    the typed bar fields (null unless accepted)."""
+    the typed bar fields (null unless accepted).
+
+    The parsed fields come out of a one-row generator over the split fields.
+    The optimizer does not copy a generator's expressions into the projections
+    and filters above it, so each line is split and parsed exactly once however
+    many columns and predicates (such as ``status = 'accepted'``) use the result.
+    """
     split = split_feed_lines(lines)
-    typed = split.select(
-        *lines.columns, "is_header", "n_fields",
+    parsed = F.struct(
         _field(0).alias("_ticker"),
         parse_decimal(_field(1)).alias("_close"),
         parse_decimal(_field(2)).alias("_low"),
@@ -55,16 +66,18 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
         parse_ymd(_field(5)).alias("_date"),
         _field(6).alias("_name"),
     )
+    typed = split.select(*lines.columns, "is_header", "n_fields", F.inline(F.array(parsed)))
     bad_number = (F.col("_close").isNull() | F.col("_low").isNull()
                   | F.col("_high").isNull() | F.col("_volume").isNull())
     reason = (F.when(F.col("is_header"), F.lit(None).cast("string"))
               .when(F.col("n_fields") != 7, "field_count")
               .when(F.col("_date").isNull(), "bad_date")
               .when(bad_number, "bad_number"))
-    status = (F.when(F.col("is_header"), HEADER)
-              .when(reason.isNull(), ACCEPTED)
-              .otherwise(REJECTED))
-    classified = typed.withColumn("reason", reason).withColumn("status", status)
+    classified = typed.withColumn("reason", reason).withColumn(
+        "status",
+        F.when(F.col("is_header"), HEADER)
+        .when(F.col("reason").isNull(), ACCEPTED)
+        .otherwise(REJECTED))
     ok = F.col("status") == ACCEPTED
     return classified.select(
         *lines.columns, "status", "reason", "n_fields",
@@ -107,7 +120,7 @@ def parse_dates(lines: DataFrame) -> DataFrame:
     The date text is trimmed of blanks and tabs and cut at its first remaining
     blank before parsing, so a trailing time of day is ignored.
     """
-    text = F.get(F.col("fields"), 5)
+    text = _raw_field(5)
     cut = F.substring_index(trim_field(text), " ", 1)
     return _seven_field_lines(lines).select(
         "line_id", text.alias("date_text"), parse_ymd(cut).alias("date"))
