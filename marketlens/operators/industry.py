@@ -20,20 +20,21 @@ GROUP = ["industry", "year"]
 MEMBER = ["industry", "year", "ticker"]
 
 
-def industry_rows(history: DataFrame) -> DataFrame:
-    """Rows with an industry, plus year and the open/close pair used for sums.
-
-    ``open_sum`` and ``close_sum`` are the open and close of rows where both are
-    present and not NaN, null elsewhere.
-    """
+def with_sum_columns(rows: DataFrame) -> DataFrame:
+    """Add year and ``open_sum``/``close_sum``: the open and close of rows where
+    both are present and not NaN, null elsewhere."""
     o, c = nan_to_null("open"), nan_to_null("close")
     both = o.isNotNull() & c.isNotNull()
-    return (history.where(F.col("industry").isNotNull())
-            .withColumn("year", F.year("date"))
+    return (rows.withColumn("year", F.year("date"))
             .withColumn("open_sum", F.when(both, o))
             .withColumn("close_sum", F.when(both, c)))
 
 
+def industry_rows(history: DataFrame) -> DataFrame:
+    """Rows with an industry, plus year and the open/close pair used for sums."""
+    return with_sum_columns(history.where(F.col("industry").isNotNull()))
+
+
 def _sums():
     return [F.sum("open_sum").alias("total_open"), F.sum("close_sum").alias("total_close")]
 
@@ -45,6 +46,25 @@ def member_totals(history: DataFrame) -> DataFrame:
             .withColumn("pct_change", pct_change("total_open", "total_close")))
 
 
+def members_from_prices(prices: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Member totals of the rows that pair every price row with every company row.
+
+    ``memberships`` holds (ticker, industry, m): a ticker's company rows per
+    industry.  Pairing multiplies each price row of a ticker by m, so a member's
+    sums are the ticker's yearly price sums times m.  Prices are reduced to one
+    row per (ticker, year) before the join, which then pairs aggregates, not rows.
+    """
+    sums = (with_sum_columns(prices).groupBy("ticker", "year")
+            .agg(*_sums(), F.sum("volume").alias("total_volume")))
+    m = F.col("m")
+    return (sums.join(memberships.where(F.col("industry").isNotNull()), "ticker", "inner")
+            .select("industry", "year", "ticker",
+                    (F.col("total_open") * m).alias("total_open"),
+                    (F.col("total_close") * m).alias("total_close"),
+                    (F.col("total_volume") * m).alias("total_volume"))
+            .withColumn("pct_change", pct_change("total_open", "total_close")))
+
+
 def industry_yearly_change(history: DataFrame) -> DataFrame:
     """(industry, year, total_open, total_close, pct_change), straight from the rows."""
     return (industry_rows(history).groupBy(*GROUP).agg(*_sums())

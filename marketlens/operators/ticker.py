@@ -93,7 +93,11 @@ def ticker_yearly_report(history: DataFrame) -> DataFrame:
     the four measures rounded to two decimals, halves away from zero.
     ``pct_change`` is the first-to-last close change of the year in percent.
     """
-    stats = ticker_year_stats(history)
+    return report_from_stats(ticker_year_stats(history))
+
+
+def report_from_stats(stats: DataFrame) -> DataFrame:
+    """Report columns, rounded, from yearly stats carrying a ``name`` column."""
     return stats.select(
         "ticker", "name", "year",
         round_half_up("min_price").alias("min_price"),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from marketlens.operators import industry as I
 from marketlens.operators.joins import join_industry_year, volume_leaders_with_ties
 from marketlens.operators.quality import union_all
+from marketlens.functions.columns import pct_change
 from marketlens.operators.ranking import number_rows, top_k
-from marketlens.plans.prepare import prepare_market_data, project_industry_history
+from marketlens.operators.cleaning import clean_companies
 from marketlens.sources.catalog import load_table
 from marketlens.sources.csvio import write_csv_folder
 from marketlens.sources.tables import Tables, read_input
@@ -27,8 +28,15 @@ def industry_leaders_report(history: DataFrame) -> DataFrame:
 
 
 def industry_report_from_prices(prices: DataFrame, companies: DataFrame) -> DataFrame:
-    """The industry leaders report straight from the raw price file and company list."""
-    return industry_leaders_report(project_industry_history(prepare_market_data(prices, companies)))
+    """The industry leaders report straight from the raw price file and company list.
+
+    Equal to the report over the enriched rows; prices are aggregated per ticker
+    and year first and scaled by the ticker's clean company rows per industry,
+    so no price row is paired with a company row.
+    """
+    memberships = (clean_companies(companies).groupBy("ticker", "industry")
+                   .agg(F.count(F.lit(1)).alias("m")))
+    return I.industry_leaders(I.members_from_prices(prices, memberships))
 
 
 def industry_top_gainers_report(history: DataFrame, k: int = 10) -> DataFrame:
@@ -54,7 +62,8 @@ def industry_moves_report(history: DataFrame, k: int = 10) -> DataFrame:
     leaders: both sides are cut to that before they meet, which keeps the
     result exact while the join handles at most k * k rows.
     """
-    members = I.member_totals(history)
+    # Several branches read the member totals: compute them once, cut the lineage.
+    members = I.member_totals(history).checkpoint(eager=True)
     order = [F.desc("member_pct_change"), "industry", "year"]
     changes = (members.where(F.col("pct_change").isNotNull())
                .select(*GROUP, F.col("pct_change").alias("member_pct_change")).distinct())
@@ -62,8 +71,9 @@ def industry_moves_report(history: DataFrame, k: int = 10) -> DataFrame:
     leaders = volume_leaders_with_ties(members).join(
         F.broadcast(best_changes.select(*GROUP).distinct()), GROUP, "left_semi")
     few_leaders = _smallest_per_group(leaders, "ticker", k)
-    groups = I.industry_leaders(members.join(
-        F.broadcast(best_changes.select(*GROUP).distinct()), GROUP, "left_semi"))
+    groups = (members.join(F.broadcast(best_changes.select(*GROUP).distinct()), GROUP, "left_semi")
+              .groupBy(*GROUP).agg(F.sum("total_open").alias("o"), F.sum("total_close").alias("c"))
+              .select(*GROUP, pct_change("o", "c").alias("industry_pct_change")))
     rows = (best_changes.join(few_leaders, GROUP, "inner")
             .join(groups.select(*GROUP, "industry_pct_change"), GROUP, "inner")
             .select("industry", F.col("ticker").alias("volume_leader"), "year",
@@ -109,7 +119,7 @@ def industry_report_listings(history: DataFrame) -> DataFrame:
     member, 'industry_change' per industry-year numbered by change descending
     (nulls last), then industry and year, and 'member_change' per member.
     """
-    members = I.member_totals(history)
+    members = I.member_totals(history).checkpoint(eager=True)
     volume = members.select(F.lit("member_volume").alias("listing"), *MEMBER,
                             F.col("total_volume").cast("double").alias("value"),
                             F.lit(None).cast("int").alias("position"))
@@ -395,3 +405,11 @@ SELECT ticker, count(DISTINCT industry) AS n_industries,
 FROM industry_history WHERE industry IS NOT NULL
 GROUP BY ticker HAVING count(DISTINCT industry) >= 2
 """
+
+
+def _from_prices_sql():
+    from marketlens.plans.prepare import PROJECT_INDUSTRY_HISTORY_SQL
+    return f"WITH industry_history AS ({PROJECT_INDUSTRY_HISTORY_SQL}) {INDUSTRY_LEADERS_REPORT_SQL}"
+
+
+INDUSTRY_REPORT_FROM_PRICES_SQL = _from_prices_sql()

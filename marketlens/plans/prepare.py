@@ -56,28 +56,43 @@ def data_quality_funnel(prices: DataFrame, companies: DataFrame) -> DataFrame:
     Stages: prices (without adj_close), companies, companies_traded (with at
     least one price row), companies_clean (traded, no missing column) and
     enriched.  Missing means null, NaN, or a null token in company text columns.
+
+    The price table is scanned once and reduced to one row per ticker (rows and
+    rows with a missing value).  Every enriched row is a price row paired with a
+    clean company row of its ticker, and clean company rows have nothing missing,
+    so the enriched counts are the per-ticker price counts times the ticker's
+    number of clean company rows: no row-level join is needed.
     """
     priced = drop_columns(prices, "adj_close")
+    per_ticker = priced.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(any_missing(priced)).alias("nn"))
     listed = interpret_company_nulls(companies)
-    traded = semi_join_traded_companies(listed, prices)
+    traded = listed.join(per_ticker.where(F.col("ticker").isNotNull()).select("ticker"),
+                         "ticker", "left_semi")
     clean = traded.where(~any_missing(traded))
-    enriched = nan_prices_to_null(priced).join(clean.drop("exchange"), "ticker", "inner")
-    enriched_cols = ["ticker", "date", "open", "close", "low", "high", "volume",
-                     "name", "sector", "industry"]
+    clean_rows = clean.groupBy("ticker").agg(F.count(F.lit(1)).alias("m"))
+    enriched = per_ticker.join(clean_rows, "ticker", "inner")
 
-    def stage(name, df, cols):
+    def company_stage(name, df):
         return df.agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("ticker").alias("n_tickers"),
-            F.count_if(any_missing(df, cols)).alias("n_null_rows"),
+            F.count_if(any_missing(df)).alias("n_null_rows"),
+        ).select(F.lit(name).alias("stage"), "n_rows", "n_tickers", "n_null_rows")
+
+    def ticker_stage(name, df, weight):
+        return df.agg(
+            F.coalesce(F.sum(F.col("n") * weight), F.lit(0)).cast("bigint").alias("n_rows"),
+            F.count("ticker").alias("n_tickers"),
+            F.coalesce(F.sum(F.col("nn") * weight), F.lit(0)).cast("bigint").alias("n_null_rows"),
         ).select(F.lit(name).alias("stage"), "n_rows", "n_tickers", "n_null_rows")
 
     return union_all([
-        stage("prices", priced, priced.columns),
-        stage("companies", listed, listed.columns),
-        stage("companies_traded", traded, traded.columns),
-        stage("companies_clean", clean, clean.columns),
-        stage("enriched", enriched, enriched_cols),
+        ticker_stage("prices", per_ticker, F.lit(1)),
+        company_stage("companies", listed),
+        company_stage("companies_traded", traded),
+        company_stage("companies_clean", clean),
+        ticker_stage("enriched", enriched, F.col("m")),
     ])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import fixed_two_decimals
 from marketlens.operators import ticker as T
 from marketlens.operators.ranking import number_rows
-from marketlens.plans.prepare import prepare_market_data, project_ticker_history
+from marketlens.operators.cleaning import clean_companies
 from marketlens.sources.catalog import create_table_if_absent, load_table, overwrite_partitions
 from marketlens.sources.csvio import write_csv_folder
 from marketlens.sources.tables import Tables, read_input
@@ -28,8 +28,19 @@ def ticker_yearly_report_sorted(history: DataFrame) -> DataFrame:
 
 
 def ticker_report_from_prices(prices: DataFrame, companies: DataFrame) -> DataFrame:
-    """The flagship report straight from the raw price file and company list."""
-    return T.ticker_yearly_report(project_ticker_history(prepare_market_data(prices, companies)))
+    """The flagship report straight from the raw price file and company list.
+
+    Equal to the report over the enriched rows (every price row paired with
+    every clean company row of its ticker), computed without pairing rows:
+    repeating all of a ticker's rows changes none of its yearly measures, and at
+    the latest (date, close) every company name of the ticker is present, so the
+    report's name is the greatest of them.  Prices are aggregated per ticker and
+    year first; only those aggregates meet the per-ticker names.
+    """
+    names = clean_companies(companies).groupBy("ticker").agg(F.max("name").alias("name"))
+    stats = T.ticker_year_stats(prices.select("ticker", "close", "low", "high", "volume", "date"),
+                                with_name=False)
+    return T.report_from_stats(stats.join(names, "ticker", "inner"))
 
 
 def format_price_lines(history: DataFrame) -> DataFrame:
@@ -312,3 +323,11 @@ SELECT ticker, year,
                  coalesce(printf('%.2f', min_price), ''), coalesce(printf('%.2f', max_price), '')) AS line
 FROM ({_YEARLY})
 """
+
+
+def _from_prices_sql():
+    from marketlens.plans.prepare import PROJECT_TICKER_HISTORY_SQL
+    return f"WITH ticker_history AS ({PROJECT_TICKER_HISTORY_SQL}) {TICKER_YEARLY_REPORT_SQL}"
+
+
+TICKER_REPORT_FROM_PRICES_SQL = _from_prices_sql()

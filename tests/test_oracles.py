@@ -57,6 +57,10 @@ PAIRS = {
     "industry_report_listings": (industry.industry_report_listings_job,
                                  industry.INDUSTRY_REPORT_LISTINGS_SQL),
     "value_counts": (industry.value_counts_job, industry.VALUE_COUNTS_SQL),
+    "ticker_report_from_prices": (ticker.ticker_report_from_prices_job,
+                                  ticker.TICKER_REPORT_FROM_PRICES_SQL),
+    "industry_report_from_prices": (industry.industry_report_from_prices_job,
+                                    industry.INDUSTRY_REPORT_FROM_PRICES_SQL),
     "industry_label_conflicts": (industry.industry_label_conflicts_job,
                                  industry.INDUSTRY_LABEL_CONFLICTS_SQL),
 }
