@@ -85,3 +85,23 @@ def test_approximate_aggregates_within_bounds(tables):
     assert all(abs(r["n_tickers_est"] - r["exact"]) <= 0.15 * r["exact"] + 1 for r in rows)
     q = I.approx_volume_quantiles(ih).collect()
     assert q and all(r["volume_p50"] <= r["volume_p90"] for r in q)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_reports_from_prices_equal_reports_over_enriched_rows(spark, data_root, folder):
+    from marketlens.plans import prepare as P
+    t = Tables(spark, f"{data_root}/{folder}")
+    enriched = P.prepare_market_data(t.stock_prices, t.listed_companies)
+    assert_same_rows(rows_of_spark(TR.ticker_report_from_prices(t.stock_prices, t.listed_companies)),
+                     rows_of_spark(T.ticker_yearly_report(P.project_ticker_history(enriched))))
+    assert_same_rows(rows_of_spark(IR.industry_report_from_prices(t.stock_prices, t.listed_companies)),
+                     rows_of_spark(IR.industry_leaders_report(P.project_industry_history(enriched))))
+
+
+def test_funnel_enriched_stage_equals_the_join(spark, data_root):
+    from marketlens.plans import prepare as P
+    t = Tables(spark, f"{data_root}/odd")
+    funnel = {r["stage"]: r for r in P.data_quality_funnel(t.stock_prices, t.listed_companies).collect()}
+    enriched = P.prepare_market_data(t.stock_prices, t.listed_companies)
+    assert funnel["enriched"]["n_rows"] == enriched.count()
+    assert funnel["enriched"]["n_tickers"] == enriched.select("ticker").distinct().count()
