@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         "lines", "output")
     job("feed-ingest", "stream landed feed files into bars and quarantine tables",
         "landing", "bars", "quarantine", "checkpoint")
-    job("feed-upsert", "stream landed feed files into current bars (and the yearly report)",
+    job("feed-upsert", "stream landed feed files into current bars (and the yearly report state)",
         "landing", "bars", "checkpoint", "report")
     job("feed-volume", "streaming daily volume per ticker with a watermark",
         "landing", "output", "checkpoint", "delay")

@@ -107,6 +107,70 @@ def report_from_stats(stats: DataFrame) -> DataFrame:
     )
 
 
+STATE_COLUMNS = ["ticker", "year", "min_low", "max_high", "sum_volume", "n_volume",
+                 "first_date", "first_close", "last_date", "last_close", "name"]
+
+
+def ticker_year_state(bars: DataFrame) -> DataFrame:
+    """Mergeable yearly state of bars that are unique per (ticker, date).
+
+    Keeps what the report needs and what two states need to combine: extremes,
+    volume sum and count, and the dated first and last close and latest name.
+    """
+    close_date = F.when(F.col("close").isNotNull(), F.col("date"))
+    name_date = F.when(F.col("name").isNotNull(), F.col("date"))
+    return _measures(bars).groupBy(*KEYS).agg(
+        F.min("low").alias("min_low"),
+        F.max("high").alias("max_high"),
+        F.sum("volume").alias("sum_volume"),
+        F.count("volume").alias("n_volume"),
+        F.min(close_date).alias("first_date"),
+        F.min_by("close", close_date).alias("first_close"),
+        F.max(close_date).alias("last_date"),
+        F.max_by("close", close_date).alias("last_close"),
+        F.max_by("name", name_date).alias("name"),
+    ).select(*STATE_COLUMNS)
+
+
+def merge_year_states(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Combine two states of disjoint trading days, key by key (full outer join)."""
+    a, b = old.alias("a"), new.alias("b")
+
+    def pick(cond, col):
+        return F.when(cond, F.col(f"b.{col}")).otherwise(F.col(f"a.{col}"))
+
+    earlier = F.col("a.first_date").isNull() | (F.col("b.first_date") < F.col("a.first_date"))
+    later = F.col("a.last_date").isNull() | (F.col("b.last_date") > F.col("a.last_date"))
+    both_null = F.col("a.sum_volume").isNull() & F.col("b.sum_volume").isNull()
+    joined = a.join(b, (F.col("a.ticker") == F.col("b.ticker")) & (F.col("a.year") == F.col("b.year")),
+                    "full_outer")
+    return joined.select(
+        F.coalesce("a.ticker", "b.ticker").alias("ticker"),
+        F.coalesce("a.year", "b.year").alias("year"),
+        F.least("a.min_low", "b.min_low").alias("min_low"),
+        F.greatest("a.max_high", "b.max_high").alias("max_high"),
+        F.when(~both_null, F.coalesce("a.sum_volume", F.lit(0)) + F.coalesce("b.sum_volume", F.lit(0)))
+        .alias("sum_volume"),
+        (F.coalesce("a.n_volume", F.lit(0)) + F.coalesce("b.n_volume", F.lit(0))).alias("n_volume"),
+        pick(earlier & F.col("b.first_date").isNotNull(), "first_date").alias("first_date"),
+        pick(earlier & F.col("b.first_date").isNotNull(), "first_close").alias("first_close"),
+        pick(later & F.col("b.last_date").isNotNull(), "last_date").alias("last_date"),
+        pick(later & F.col("b.last_date").isNotNull(), "last_close").alias("last_close"),
+        pick(later & F.col("b.last_date").isNotNull(), "name").alias("name"),
+    )
+
+
+def report_from_state(state: DataFrame) -> DataFrame:
+    """The flagship report columns from a yearly state."""
+    return state.select(
+        "ticker", "name", "year",
+        round_half_up("min_low").alias("min_price"),
+        round_half_up("max_high").alias("max_price"),
+        round_half_up(F.col("sum_volume") / F.col("n_volume")).alias("avg_volume"),
+        round_half_up(pct_change("first_close", "last_close")).alias("pct_change"),
+    )
+
+
 def sort_by_ticker(df: DataFrame) -> DataFrame:
     """Order a per-ticker yearly result by ticker, then year."""
     return df.orderBy("ticker", "year")
