@@ -249,3 +249,28 @@ SELECT ticker_t AS ticker, date_v AS date, count(*) AS n_lines,
 FROM ({FEED_CLASSIFIED_SQL}) WHERE status = 'accepted'
 GROUP BY ticker_t, date_v HAVING count(DISTINCT (close_v, low_v, high_v, volume_v, name_t)) >= 2
 """
+
+TICKER_REPORT_FROM_FEED_LINES_SQL = f"""
+WITH bars AS (
+  SELECT ticker_t AS ticker, close_v AS close, low_v AS low, high_v AS high, volume_v AS volume,
+         date_v AS date, name_t AS name
+  FROM ({FEED_CLASSIFIED_SQL}) WHERE status = 'accepted'
+), yearly AS (
+  SELECT ticker, CAST(year(date) AS INTEGER) AS year, min(low) AS lo, max(high) AS hi,
+         CAST(sum(volume) AS DOUBLE) / count(volume) AS vol,
+         arg_min(close, (date, close)) AS c0, arg_max(close, (date, close)) AS c1,
+         arg_max(name, (date, close, name)) AS name
+  FROM bars GROUP BY ticker, year(date)
+)
+SELECT ticker, year,
+       concat_ws(',',
+         CASE WHEN ticker LIKE '%,%' OR ticker LIKE '%"%'
+              THEN '"' || replace(ticker, '"', '""') || '"' ELSE ticker END,
+         CAST(year AS VARCHAR),
+         CASE WHEN name LIKE '%,%' OR name LIKE '%"%'
+              THEN '"' || replace(name, '"', '""') || '"' ELSE coalesce(name, '') END,
+         coalesce(printf('%.2f', lo), ''), coalesce(printf('%.2f', hi), ''),
+         coalesce(printf('%.2f', vol), ''),
+         coalesce(printf('%.2f', (c1 - c0) / nullif(c0, 0) * 100), '')) AS report_line
+FROM yearly
+"""

@@ -331,3 +331,11 @@ def _from_prices_sql():
 
 
 TICKER_REPORT_FROM_PRICES_SQL = _from_prices_sql()
+
+HEAD_SAMPLE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ticker NULLS FIRST, date NULLS FIRST, close NULLS FIRST,
+         low NULLS FIRST, high NULLS FIRST, volume NULLS FIRST, name NULLS FIRST) AS INTEGER) AS position,
+       ticker, close, low, high, volume, date, name
+FROM ticker_history
+ORDER BY position LIMIT 500
+"""

@@ -17,7 +17,8 @@ def build_session(app_name: str = "marketlens", master: str | None = None,
 
     Adaptive query execution re-plans joins from runtime sizes (broadcasting a
     side only when its measured size is under the threshold), coalesces small
-    shuffle partitions and splits skewed join partitions.
+    shuffle partitions and splits skewed join partitions.  Streaming state lives
+    in RocksDB, off the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +30,8 @@ def build_session(app_name: str = "marketlens", master: str | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

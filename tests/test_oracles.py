@@ -37,6 +37,7 @@ PAIRS = {
     "distinct_report_rows": (ticker.distinct_report_rows_job, ticker.DISTINCT_REPORT_ROWS_SQL),
     "sort_by_ticker": (ticker.sort_by_ticker_job, ticker.SORT_BY_TICKER_SQL),
     "format_report_lines": (ticker.format_report_lines_job, ticker.FORMAT_REPORT_LINES_SQL),
+    "head_sample": (ticker.head_sample_job, ticker.HEAD_SAMPLE_SQL),
     "industry_leaders_report": (industry.industry_leaders_report_job,
                                 industry.INDUSTRY_LEADERS_REPORT_SQL),
     "industry_top_gainers_report": (industry.industry_top_gainers_report_job,
@@ -71,7 +72,7 @@ for _module in (quality, feed):
         if _attr.endswith("_job") and hasattr(_module, _attr[:-4].upper() + "_SQL"):
             PAIRS[_attr[:-4]] = (getattr(_module, _attr), getattr(_module, _attr[:-4].upper() + "_SQL"))
 
-ORDERED = {"ticker_yearly_report", "sort_by_ticker", "sort_industries_by_change", "top_k_by_change",
+ORDERED = {"ticker_yearly_report", "head_sample", "sort_by_ticker", "sort_industries_by_change", "top_k_by_change",
            "industry_top_gainers_report", "industry_moves_report"}
 
 
