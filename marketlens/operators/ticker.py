@@ -2,11 +2,12 @@
 
 Everything groups by (ticker, year).  Aggregates use map-side partial
 aggregation, so a ticker-year with a huge number of rows is combined inside each
-input partition before the shuffle.  Values that the reference attaches to every
-daily row with window functions are computed here as a per-group aggregate joined
-back on its key: the aggregate shuffle is small, the join side is broadcast when
-adaptive execution measures it small, and a hot key is split by the skew-join
-rule instead of landing in one window task.
+input partition before the shuffle.  Values attached to every daily row (the
+year's first close, last close, extremes) are computed as a per-group aggregate
+joined back on its key rather than with a window over all of the group's rows:
+the aggregate shuffle is small, the join side is broadcast when adaptive
+execution measures it small, and a hot key is split by the skew-join rule
+instead of landing in one window task.
 """
 
 from __future__ import annotations
@@ -275,7 +276,7 @@ def rename_report_columns(report: DataFrame, mapping: dict) -> DataFrame:
     return report.select(*[F.col(src).alias(dst) for dst, src in mapping.items()])
 
 
-# Labels and order of the ticker report as the resilient-dataset job prints them.
+# Italian column labels of the ticker report, in the order downstream readers expect.
 ITALIAN_REPORT_LABELS = {
     "Ticker": "ticker",
     "Nome": "name",

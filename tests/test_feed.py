@@ -9,7 +9,7 @@ from marketlens.functions.csvline import csv_fields
 from marketlens.operators import feed as FD
 from marketlens.plans import feed_reports as FR
 from marketlens.schemas import PRICE_FEED_LINES
-from tests import feed_reference as ref
+from tests import feed_rules as ref
 
 # Made-up delivery lines covering the tricky cases of the feed.
 ODD_LINES = [
