@@ -133,6 +133,38 @@ def industry_report_listings(history: DataFrame) -> DataFrame:
     return union_all([volume, industry, member])
 
 
+def ticker_vs_industry_change(history: DataFrame) -> DataFrame:
+    """Each member's yearly change next to its industry's, and the difference.
+
+    (industry, year, ticker, member_pct_change, industry_pct_change,
+    excess_pct_change): how far a ticker moved above or below its industry.
+    The industry figures roll up from the member rows and are joined back on
+    (industry, year), so a very large industry is not gathered into one task.
+    """
+    members = I.member_totals(history)
+    industry = members.groupBy(*GROUP).agg(
+        pct_change(F.sum("total_open"), F.sum("total_close")).alias("industry_pct_change"))
+    return (members.join(industry, GROUP, "inner")
+            .select(*MEMBER, F.col("pct_change").alias("member_pct_change"), "industry_pct_change")
+            .withColumn("excess_pct_change",
+                        F.col("member_pct_change") - F.col("industry_pct_change")))
+
+
+def industry_volume_concentration(history: DataFrame) -> DataFrame:
+    """How much of an industry-year's traded volume its largest member holds.
+
+    (industry, year, n_members, total_volume, leader_volume, leader_share):
+    leader_share = leader_volume / total_volume, null when there is no volume.
+    """
+    members = I.member_yearly_volume(history)
+    return (members.groupBy(*GROUP)
+            .agg(F.count(F.lit(1)).alias("n_members"),
+                 F.sum("total_volume").alias("total_volume"),
+                 F.max("total_volume").alias("leader_volume"))
+            .withColumn("leader_share", F.try_divide(F.col("leader_volume").cast("double"),
+                                                     F.col("total_volume").cast("double"))))
+
+
 REPORT_SET = ("industry_change", "top_gainer", "volume_leader")
 
 
@@ -266,6 +298,14 @@ def industry_report_listings_job(spark: SparkSession, data_dir: str) -> DataFram
     return industry_report_listings(_history(spark, data_dir))
 
 
+def ticker_vs_industry_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ticker_vs_industry_change(_history(spark, data_dir))
+
+
+def industry_volume_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return industry_volume_concentration(_history(spark, data_dir))
+
+
 def value_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.value_counts(_history(spark, data_dir))
 
@@ -391,6 +431,19 @@ UNION ALL
 SELECT 'member_change', industry, year, ticker, pct_change, NULL FROM ({MEMBERS_SQL})
 """
 
+TICKER_VS_INDUSTRY_CHANGE_SQL = f"""
+SELECT m.industry, m.year, m.ticker, m.pct_change AS member_pct_change,
+       ch.pct_change AS industry_pct_change, m.pct_change - ch.pct_change AS excess_pct_change
+FROM ({MEMBERS_SQL}) m JOIN ({INDUSTRY_YEARLY_CHANGE_SQL}) ch ON m.industry = ch.industry AND m.year = ch.year
+"""
+
+INDUSTRY_VOLUME_CONCENTRATION_SQL = f"""
+SELECT industry, year, count(*) AS n_members, CAST(sum(total_volume) AS BIGINT) AS total_volume,
+       max(total_volume) AS leader_volume,
+       CAST(max(total_volume) AS DOUBLE) / nullif(CAST(sum(total_volume) AS DOUBLE), 0) AS leader_share
+FROM ({MEMBERS_SQL}) GROUP BY industry, year
+"""
+
 VALUE_COUNTS_SQL = """
 SELECT 'ticker' AS column_name, ticker AS value, count(*) AS n FROM industry_history
 WHERE ticker IS NOT NULL GROUP BY ticker

@@ -64,6 +64,25 @@ def sorted_price_range(history: DataFrame) -> DataFrame:
     return number_rows(T.yearly_price_range(history), ["ticker", "year"])
 
 
+def year_over_year(history: DataFrame) -> DataFrame:
+    """Each ticker-year next to the ticker's previous year with data.
+
+    (ticker, year, pct_change, avg_volume, prev_year, prev_pct_change,
+    prev_avg_volume, volume_change_pct): unrounded; the window runs over one row
+    per ticker-year, so its partitions hold a ticker's years, not its days.
+    """
+    from pyspark.sql import Window
+    from marketlens.functions.columns import pct_change
+    stats = T.ticker_year_stats(history, with_name=False).select(
+        "ticker", "year", pct_change("first_close", "last_close").alias("pct_change"), "avg_volume")
+    prior = Window.partitionBy("ticker").orderBy("year")
+    return (stats
+            .withColumn("prev_year", F.lag("year").over(prior))
+            .withColumn("prev_pct_change", F.lag("pct_change").over(prior))
+            .withColumn("prev_avg_volume", F.lag("avg_volume").over(prior))
+            .withColumn("volume_change_pct", pct_change("prev_avg_volume", "avg_volume")))
+
+
 def run_ticker_yearly_report(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Job entry point: read the ticker-report input, write the report as a
     headered CSV folder (replacing earlier output) ordered by ticker and year."""
@@ -193,6 +212,10 @@ def format_report_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_price_lines(_history(spark, data_dir))
 
 
+def year_over_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return year_over_year(_history(spark, data_dir))
+
+
 def head_sample_job(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame:
     from marketlens.operators.ranking import top_k
     order = [F.col(c).asc_nulls_first() for c in
@@ -332,6 +355,16 @@ def _from_prices_sql():
 
 TICKER_REPORT_FROM_PRICES_SQL = _from_prices_sql()
 
+YEAR_OVER_YEAR_SQL = f"""
+SELECT ticker, year, pct_change, avg_volume,
+       lag(year) OVER w AS prev_year, lag(pct_change) OVER w AS prev_pct_change,
+       lag(avg_volume) OVER w AS prev_avg_volume,
+       (avg_volume - lag(avg_volume) OVER w) / nullif(lag(avg_volume) OVER w, 0) * 100 AS volume_change_pct
+FROM (SELECT ticker, year, (last_close - first_close) / nullif(first_close, 0) * 100 AS pct_change,
+             avg_volume FROM ({_YEARLY}))
+WINDOW w AS (PARTITION BY ticker ORDER BY year)
+"""
+
 HEAD_SAMPLE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY ticker NULLS FIRST, date NULLS FIRST, close NULLS FIRST,
          low NULLS FIRST, high NULLS FIRST, volume NULLS FIRST, name NULLS FIRST) AS INTEGER) AS position,

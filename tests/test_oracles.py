@@ -58,6 +58,11 @@ PAIRS = {
     "industry_report_listings": (industry.industry_report_listings_job,
                                  industry.INDUSTRY_REPORT_LISTINGS_SQL),
     "value_counts": (industry.value_counts_job, industry.VALUE_COUNTS_SQL),
+    "ticker_vs_industry_change": (industry.ticker_vs_industry_change_job,
+                                  industry.TICKER_VS_INDUSTRY_CHANGE_SQL),
+    "industry_volume_concentration": (industry.industry_volume_concentration_job,
+                                      industry.INDUSTRY_VOLUME_CONCENTRATION_SQL),
+    "year_over_year": (ticker.year_over_year_job, ticker.YEAR_OVER_YEAR_SQL),
     "ticker_report_from_prices": (ticker.ticker_report_from_prices_job,
                                   ticker.TICKER_REPORT_FROM_PRICES_SQL),
     "industry_report_from_prices": (industry.industry_report_from_prices_job,
