@@ -131,17 +131,15 @@ def industry_leaders(members: DataFrame) -> DataFrame:
 
 
 def value_counts(history: DataFrame, cols=("ticker", "industry")) -> DataFrame:
-    """(column_name, value, n): rows per distinct non-null value of each column."""
-    parts = [
-        history.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit(c).alias("column_name"), "value", "n")
-        for c in cols
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(column_name, value, n): rows per distinct non-null value of each column.
+
+    One scan: every row yields one (column_name, value) pair per column and a
+    single aggregate, combined map-side, counts them all.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in cols])
+    return (history.select(F.inline(pairs)).where(F.col("value").isNotNull())
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
 def industry_label_conflicts(history: DataFrame) -> DataFrame:

@@ -74,9 +74,13 @@ def duplicate_company_tickers(companies: DataFrame) -> DataFrame:
 
 def orphan_tickers(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """(kind, ticker, n_rows): tickers priced but never listed ('price_only') and
-    listed but never priced ('company_only'), with their row counts."""
-    priced = prices.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_rows"))
-    listed = companies.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_rows"))
+    listed but never priced ('company_only'), with their row counts.
+
+    Both tables are reduced to one row per ticker, materialised once, and the
+    anti-joins run between those small tables.
+    """
+    priced = prices.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_rows")).checkpoint(eager=True)
+    listed = companies.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_rows")).checkpoint(eager=True)
     price_only = priced.join(listed.select("ticker"), "ticker", "left_anti")
     company_only = listed.join(priced.select("ticker"), "ticker", "left_anti")
     return union_all([

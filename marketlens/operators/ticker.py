@@ -181,15 +181,27 @@ def ticker_yearly_report_windowed(history: DataFrame) -> DataFrame:
     """One row per distinct (ticker, year, name), each with the whole year's figures.
 
     Prices stay unrounded; avg_volume and pct_change are rounded.  A null name
-    forms its own row.  Names and yearly figures are two aggregates of the same
-    scan joined on (ticker, year); both are already one row per group.
+    forms its own row.  One aggregate per (ticker, year, name) is rolled up to
+    the year by a window over those few name rows of each ticker-year, so the
+    input is scanned once and no window sees daily rows.
     """
-    stats = ticker_year_stats(history, with_name=False)
-    names = with_year(history).select("ticker", "year", "name").distinct()
-    return names.join(stats, KEYS, "inner").select(
-        "ticker", "name", "year", "min_price", "max_price",
-        round_half_up("avg_volume").alias("avg_volume"),
-        round_half_up(pct_change("first_close", "last_close")).alias("pct_change"),
+    per_name = _measures(history).groupBy("ticker", "year", "name").agg(
+        F.min("low").alias("min_low"),
+        F.max("high").alias("max_high"),
+        F.sum("volume").alias("sum_volume"),
+        F.count("volume").alias("n_volume"),
+        F.min(_close_key()).alias("first_key"),
+        F.max(_close_key()).alias("last_key"),
+    )
+    year = Window.partitionBy(*KEYS)
+    first = F.min("first_key").over(year).getField("close")
+    last = F.max("last_key").over(year).getField("close")
+    return per_name.select(
+        "ticker", "name", "year",
+        F.min("min_low").over(year).alias("min_price"),
+        F.max("max_high").over(year).alias("max_price"),
+        round_half_up(F.sum("sum_volume").over(year) / F.sum("n_volume").over(year)).alias("avg_volume"),
+        round_half_up(pct_change(first, last)).alias("pct_change"),
     )
 
 

@@ -90,8 +90,11 @@ def _smallest_per_group(df: DataFrame, col: str, k: int) -> DataFrame:
 
 
 def join_change_with_top_gainer(history: DataFrame) -> DataFrame:
-    """(industry, year, industry_pct_change, ticker, ticker_pct_change)."""
-    members = I.member_totals(history)
+    """(industry, year, industry_pct_change, ticker, ticker_pct_change).
+
+    Both sides roll up from one materialised member aggregate (one scan).
+    """
+    members = I.member_totals(history).checkpoint(eager=True)
     change = I.industry_leaders(members).select(*GROUP, "industry_pct_change")
     gainer = I.industry_top_gainer(members).withColumnRenamed("pct_change", "ticker_pct_change")
     return join_industry_year(change, gainer)
@@ -141,7 +144,7 @@ def ticker_vs_industry_change(history: DataFrame) -> DataFrame:
     The industry figures roll up from the member rows and are joined back on
     (industry, year), so a very large industry is not gathered into one task.
     """
-    members = I.member_totals(history)
+    members = I.member_totals(history).checkpoint(eager=True)
     industry = members.groupBy(*GROUP).agg(
         pct_change(F.sum("total_open"), F.sum("total_close")).alias("industry_pct_change"))
     return (members.join(industry, GROUP, "inner")

@@ -64,8 +64,9 @@ def data_quality_funnel(prices: DataFrame, companies: DataFrame) -> DataFrame:
     number of clean company rows: no row-level join is needed.
     """
     priced = drop_columns(prices, "adj_close")
+    # One scan of the prices: one row per ticker, materialised for the three stages that read it.
     per_ticker = priced.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(any_missing(priced)).alias("nn"))
+        F.count(F.lit(1)).alias("n"), F.count_if(any_missing(priced)).alias("nn")).checkpoint(eager=True)
     listed = interpret_company_nulls(companies)
     traded = listed.join(per_ticker.where(F.col("ticker").isNotNull()).select("ticker"),
                          "ticker", "left_semi")
@@ -124,7 +125,7 @@ def run_preparation(spark: SparkSession, prices_path: str, companies_path: str,
         table = project(enriched)
         write_csv_folder(table, f"{out}/{name}", header=True)
         write_single_csv(head_sample(table, SAMPLE_ORDER[name], sample_rows),
-                         f"{out}/{name}_sample")
+                         f"{out}/{name}_sample", ordered=True)
         written[name] = f"{out}/{name}"
         written[f"{name}_sample"] = f"{out}/{name}_sample"
     return written

@@ -34,14 +34,16 @@ def write_csv_folder(df: DataFrame, path: str, header: bool = False) -> None:
     _writer(df, header).csv(path)
 
 
-def write_single_csv(df: DataFrame, path: str, header: bool = True) -> None:
+def write_single_csv(df: DataFrame, path: str, header: bool = True, ordered: bool = False) -> None:
     """Write ``df`` as exactly one CSV data file in the folder ``path``.
 
-    All rows pass through one task, so use this for small hand-off tables such
-    as samples and reports, never for full-size inputs.  Sorted rows keep their
-    order.
+    The writing task is single, so this suits hand-off tables such as samples
+    and reports.  Upstream work stays parallel: rows are moved into one
+    partition by a shuffle, or, with ``ordered`` for a sorted ``df``, by joining
+    its partitions in order, which keeps the sort.
     """
-    _writer(df.coalesce(1), header).csv(path)
+    one = df.coalesce(1) if ordered else df.repartition(1)
+    _writer(one, header).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
