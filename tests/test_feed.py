@@ -91,3 +91,23 @@ def test_report_lines_format(spark):
     rows = {r["ticker"]: r["report_line"] for r in FR.ticker_report_from_feed_lines(lines).collect()}
     assert rows["ABCD"] == 'ABCD,2011,"Alpha, ""A"" Co",0.12,9.50,10.50,12.15'
     assert rows["ZERO"] == "ZERO,2012,Zero Co,0.00,1.00,5.50,"
+
+
+def test_dirty_file_splits_three_accepted_four_rejected(spark):
+    # Made-up delivered file with a repeated header and malformed lines.
+    lines = [
+        "ticker,close,low,high,volume,date,name",
+        "AAA,10,8,11,100,2017-1-3,Alpha Inc.",
+        'AAA, 15 , 13 , 16 , 300 ,2017-12-29,"Alpha, Inc."',
+        "ticker,close,low,high,volume,date,name",
+        "BBB,40,38,42,301,2017-01-03",
+        "BBB,30,29,36,300,2017-12-29,Beta, Corp",
+        "CCC,oops,3.5,5.5,20,2017-01-03,Gamma Ltd",
+        "CCC,4,3,4.5,30,2017-02-30,Gamma Ltd",
+        "tickerX,1,1,1,1,2017-01-03,Prefix Co",
+    ]
+    c = FD.classify_feed_lines(_lines_df(spark, lines)).orderBy("line_id").collect()
+    assert [r["status"] for r in c].count("accepted") == 3
+    assert [r["reason"] for r in c if r["status"] == "rejected"] == [
+        "field_count", "field_count", "bad_number", "bad_date"]
+    assert [r["name"] for r in c if r["status"] == "accepted"] == ["Alpha Inc.", "Alpha, Inc.", "Prefix Co"]
