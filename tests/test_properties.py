@@ -105,3 +105,28 @@ def test_funnel_enriched_stage_equals_the_join(spark, data_root):
     enriched = P.prepare_market_data(t.stock_prices, t.listed_companies)
     assert funnel["enriched"]["n_rows"] == enriched.count()
     assert funnel["enriched"]["n_tickers"] == enriched.select("ticker").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_approximate_aggregates_meet_their_error_bounds(spark, data_root, folder):
+    import math
+    ih = Tables(spark, f"{data_root}/{folder}").industry_history
+    est = I.approx_distinct_tickers(ih)
+    exact = I.industry_rows(ih).groupBy("industry", "year").agg(F.count_distinct("ticker").alias("exact"))
+    rows = est.join(exact, ["industry", "year"], "full_outer").collect()
+    assert all(r["n_tickers_est"] is not None and r["exact"] is not None for r in rows)
+    close = [abs(r["n_tickers_est"] - r["exact"]) <= max(1, 0.05 * r["exact"]) for r in rows]
+    assert sum(close) >= 0.99 * len(rows)
+    assert all(abs(r["n_tickers_est"] - r["exact"]) <= 0.15 * r["exact"] + 1 for r in rows)
+
+    q = {(r["industry"], r["year"]): r for r in I.approx_volume_quantiles(ih).collect()}
+    volumes = (I.industry_rows(ih).where(F.col("volume").isNotNull())
+               .groupBy("industry", "year").agg(F.sort_array(F.collect_list("volume")).alias("v")))
+    for r in volumes.collect():
+        got, v = q[(r["industry"], r["year"])], r["v"]
+        n = len(v)
+        assert got["n_rows"] == n
+        for qq, col in ((0.5, "volume_p50"), (0.9, "volume_p90")):
+            target = math.ceil(qq * n)
+            ranks = [i + 1 for i, x in enumerate(v) if x == got[col]]
+            assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1
