@@ -8,7 +8,6 @@ fall back to a shuffled sort-merge join otherwise, splitting skewed keys.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlens.operators.industry import GROUP, industry_max_volume
 

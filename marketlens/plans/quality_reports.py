@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (
     nan_to_null,
@@ -152,7 +151,9 @@ SELECT * FROM (
 
 YEAR_OF_DATE_SQL = "SELECT ticker, date, CAST(year(date) AS INTEGER) AS year FROM stock_prices"
 
-YEAR_PREFIX_SQL = "SELECT ticker, date, substr(strftime(date, '%Y-%m-%d'), 1, 4) AS year_text FROM stock_prices"
+YEAR_PREFIX_SQL = """
+SELECT ticker, date, substr(strftime(date, '%Y-%m-%d'), 1, 4) AS year_text FROM stock_prices
+"""
 
 PCT_CHANGE_SQL = """
 SELECT ticker, date, open, close,

@@ -75,7 +75,8 @@ PAIRS = {
 for _module in (quality, feed):
     for _attr in dir(_module):
         if _attr.endswith("_job") and hasattr(_module, _attr[:-4].upper() + "_SQL"):
-            PAIRS[_attr[:-4]] = (getattr(_module, _attr), getattr(_module, _attr[:-4].upper() + "_SQL"))
+            _sql = getattr(_module, _attr[:-4].upper() + "_SQL")
+            PAIRS[_attr[:-4]] = (getattr(_module, _attr), _sql)
 
 ORDERED = {"ticker_yearly_report", "head_sample", "sort_by_ticker", "sort_industries_by_change", "top_k_by_change",
            "industry_top_gainers_report", "industry_moves_report"}
