@@ -46,8 +46,14 @@ def unquote(field) -> Column:
 
 
 def csv_tokens(line) -> Column:
-    """Array of the line's CSV fields as written (quotes kept); an empty line has one."""
-    return F.regexp_extract_all(F.concat(_col(line), F.lit(",")), F.lit(_FIELD), 1)
+    """Array of the line's CSV fields as written (quotes kept); an empty line has one.
+
+    Lines without a double quote, nearly all of them, are split on commas
+    directly; only quoted lines go through the field grammar.
+    """
+    line = _col(line)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def csv_fields(line) -> Column:
