@@ -113,3 +113,26 @@ def test_industry_leaders_match_rules(spark, rows):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert all(_same(a, b) for a, b in zip(g, w)), (g, w)
+
+
+FIELD_TEXT = st.text(alphabet=st.sampled_from(list('ab ,"\t1.-é')), max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(FIELD_TEXT, min_size=1, max_size=9), min_size=1, max_size=20))
+def test_csv_split_round_trips_written_lines(spark, records):
+    import csv
+    import io
+
+    from pyspark.sql import functions as F
+
+    from marketlens.functions.csvline import csv_fields
+    lines = []
+    for fields in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = [r["f"] for r in df.select("i", csv_fields("line").alias("f")).orderBy("i").collect()]
+    want = [next(csv.reader([line])) if line else [""] for line in lines]
+    assert got == want
