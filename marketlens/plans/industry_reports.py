@@ -57,16 +57,20 @@ def industry_moves_report(history: DataFrame, k: int = 10) -> DataFrame:
     industry, year and leader.
 
     Pairing all leaders with all changes would emit every pair within a group.
-    Only ``k`` rows are wanted, so only the ``k`` best distinct (change,
-    industry, year) triples can appear, each with at most its ``k`` smallest
-    leaders: both sides are cut to that before they meet, which keeps the
-    result exact while the join handles at most k * k rows.
+    Only ``k`` rows are wanted, and every (change, industry, year) triple of a
+    group that has a leader yields at least one row, so only the ``k`` best such
+    triples can appear, each with at most its ``k`` smallest leaders: both sides
+    are cut to that before they meet, which keeps the result exact while the
+    join handles at most k * k rows.
     """
     # Several branches read the member totals: compute them once, cut the lineage.
     members = I.member_totals(history).checkpoint(eager=True)
     order = [F.desc("member_pct_change"), "industry", "year"]
+    # Only groups with a volume leader produce rows, so only their changes are candidates.
+    led = members.where(F.col("total_volume").isNotNull()).select(*GROUP).distinct()
     changes = (members.where(F.col("pct_change").isNotNull())
-               .select(*GROUP, F.col("pct_change").alias("member_pct_change")).distinct())
+               .select(*GROUP, F.col("pct_change").alias("member_pct_change")).distinct()
+               .join(led, GROUP, "left_semi"))
     best_changes = top_k(changes, order, k, name=None)
     leaders = volume_leaders_with_ties(members).join(
         F.broadcast(best_changes.select(*GROUP).distinct()), GROUP, "left_semi")

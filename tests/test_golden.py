@@ -112,6 +112,17 @@ def test_moves_report_cut_is_exact_with_many_tied_leaders(spark):
     assert got == [(f"T{i:02d}", 140.0) for i in range(10)]
 
 
+def test_moves_report_skips_groups_without_a_leader(spark):
+    # Made-up rows: the best changes belong to a group whose volumes are all missing.
+    rows = [(f"N{i:02d}", D(2017, 1, 3), 100.0 + i, 10.0, "NOVOL", "S", None) for i in range(12)]
+    rows += [("LEAD", D(2017, 1, 3), 11.0, 10.0, "LED", "S", 5),
+             ("SMALL", D(2017, 1, 3), 10.5, 10.0, "LED", "S", 1)]
+    history = spark.createDataFrame(rows, INDUSTRY_HISTORY)
+    got = [(r["industry"], r["volume_leader"], r["member_pct_change"])
+           for r in IR.industry_moves_report(history).collect()]
+    assert got == [("LED", "LEAD", 10.0), ("LED", "LEAD", 5.0)]
+
+
 def test_nulls_zero_bases_and_ties(spark):
     # Made-up rows: a zero first close, a null close, two rows on one date, a name change.
     rows = [
