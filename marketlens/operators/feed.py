@@ -28,6 +28,21 @@ HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
 BAR_COLUMNS = ["ticker", "close", "low", "high", "volume", "date", "name"]
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread a batch of lines over the cluster's cores when it arrives in fewer
+    partitions (a few large files or row groups), so parsing runs in parallel.
+
+    Inputs already split into at least as many partitions are returned as they
+    are, so large inputs never pay an extra shuffle; streams pass through.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def split_feed_lines(lines: DataFrame) -> DataFrame:
     """Lines plus ``is_header``, ``fields`` (CSV fields as written, quotes kept)
     and ``n_fields``."""
@@ -56,7 +71,7 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     and filters above it, so each line is split and parsed exactly once however
     many columns and predicates (such as ``status = 'accepted'``) use the result.
     """
-    split = split_feed_lines(lines)
+    split = split_feed_lines(spread_for_parsing(lines))
     parsed = F.struct(
         _field(0).alias("_ticker"),
         parse_decimal(_field(1)).alias("_close"),
