@@ -6,15 +6,15 @@ industry-level figures are a second, small aggregate over member rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import pct_change
 from marketlens.operators import industry as I
+from marketlens.operators.cleaning import clean_companies
 from marketlens.operators.joins import join_industry_year, volume_leaders_with_ties
 from marketlens.operators.quality import union_all
-from marketlens.functions.columns import pct_change
 from marketlens.operators.ranking import number_rows, top_k
-from marketlens.operators.cleaning import clean_companies
 from marketlens.sources.catalog import load_table
 from marketlens.sources.csvio import write_csv_folder
 from marketlens.sources.tables import Tables, read_input
@@ -46,9 +46,8 @@ def industry_top_gainers_report(history: DataFrame, k: int = 10) -> DataFrame:
     """
     leaders = industry_leaders_report(history).where(F.col("top_gainer").isNotNull())
     cols = ["industry", "year", "industry_pct_change", "top_gainer", "top_gainer_pct_change"]
-    return top_k(leaders.select(*cols),
-                 [F.desc("top_gainer_pct_change"), "industry", "year"], k, name=None).orderBy(
-        F.desc("top_gainer_pct_change"), "industry", "year")
+    return top_k(leaders.select(*cols), [F.desc("top_gainer_pct_change"), "industry", "year"], k,
+                 name=None)
 
 
 def industry_moves_report(history: DataFrame, k: int = 10) -> DataFrame:
@@ -72,10 +71,11 @@ def industry_moves_report(history: DataFrame, k: int = 10) -> DataFrame:
                .select(*GROUP, F.col("pct_change").alias("member_pct_change")).distinct()
                .join(led, GROUP, "left_semi"))
     best_changes = top_k(changes, order, k, name=None)
-    leaders = volume_leaders_with_ties(members).join(
-        F.broadcast(best_changes.select(*GROUP).distinct()), GROUP, "left_semi")
+    # At most k groups: a broadcast of proven size.
+    best_groups = F.broadcast(best_changes.select(*GROUP).distinct())
+    leaders = volume_leaders_with_ties(members).join(best_groups, GROUP, "left_semi")
     few_leaders = _smallest_per_group(leaders, "ticker", k)
-    groups = (members.join(F.broadcast(best_changes.select(*GROUP).distinct()), GROUP, "left_semi")
+    groups = (members.join(best_groups, GROUP, "left_semi")
               .groupBy(*GROUP).agg(F.sum("total_open").alias("o"), F.sum("total_close").alias("c"))
               .select(*GROUP, pct_change("o", "c").alias("industry_pct_change")))
     rows = (best_changes.join(few_leaders, GROUP, "inner")
@@ -88,7 +88,7 @@ def industry_moves_report(history: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _smallest_per_group(df: DataFrame, col: str, k: int) -> DataFrame:
-    from pyspark.sql import Window
+    # Rank-limited window: Spark keeps at most k rows per group before the shuffle.
     w = Window.partitionBy(*GROUP).orderBy(col)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
 
