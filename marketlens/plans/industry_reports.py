@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from marketlens.functions.columns import pct_change
 from marketlens.operators import industry as I
@@ -15,8 +16,9 @@ from marketlens.operators.cleaning import clean_companies
 from marketlens.operators.joins import join_industry_year, volume_leaders_with_ties
 from marketlens.operators.quality import union_all
 from marketlens.operators.ranking import number_rows, top_k
+from marketlens.plans.prepare import PROJECT_INDUSTRY_HISTORY_SQL
 from marketlens.sources.catalog import load_table
-from marketlens.sources.csvio import write_csv_folder
+from marketlens.sources.csvio import read_csv_folders, write_csv_folder
 from marketlens.sources.tables import Tables, read_input
 
 GROUP, MEMBER = I.GROUP, I.MEMBER
@@ -205,9 +207,6 @@ def write_industry_report_set(history: DataFrame, output_dir: str) -> dict:
 
 def read_industry_report_set(spark: SparkSession, paths: dict) -> DataFrame:
     """Read the written report set back as (result, industry, year, ticker, value)."""
-    from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
-
-    from marketlens.sources.csvio import read_csv_folders
     schema = StructType([StructField("industry", StringType()), StructField("year", IntegerType()),
                          StructField("ticker", StringType()), StructField("value", DoubleType())])
     return read_csv_folders(spark, paths, schema).select("result", "industry", "year", "ticker", "value")
@@ -467,9 +466,5 @@ GROUP BY ticker HAVING count(DISTINCT industry) >= 2
 """
 
 
-def _from_prices_sql():
-    from marketlens.plans.prepare import PROJECT_INDUSTRY_HISTORY_SQL
-    return f"WITH industry_history AS ({PROJECT_INDUSTRY_HISTORY_SQL}) {INDUSTRY_LEADERS_REPORT_SQL}"
-
-
-INDUSTRY_REPORT_FROM_PRICES_SQL = _from_prices_sql()
+INDUSTRY_REPORT_FROM_PRICES_SQL = (
+    f"WITH industry_history AS ({PROJECT_INDUSTRY_HISTORY_SQL}) {INDUSTRY_LEADERS_REPORT_SQL}")

@@ -8,13 +8,14 @@ all of it: one scan, one shuffle of partially aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import fixed_two_decimals
+from marketlens.functions.columns import fixed_two_decimals, pct_change
 from marketlens.operators import ticker as T
-from marketlens.operators.ranking import number_rows
 from marketlens.operators.cleaning import clean_companies
+from marketlens.operators.ranking import number_rows, top_k
+from marketlens.plans.prepare import PROJECT_TICKER_HISTORY_SQL
 from marketlens.sources.catalog import create_table_if_absent, load_table, overwrite_partitions
 from marketlens.sources.csvio import write_csv_folder
 from marketlens.sources.tables import Tables, read_input
@@ -71,8 +72,6 @@ def year_over_year(history: DataFrame) -> DataFrame:
     prev_avg_volume, volume_change_pct): unrounded; the window runs over one row
     per ticker-year, so its partitions hold a ticker's years, not its days.
     """
-    from pyspark.sql import Window
-    from marketlens.functions.columns import pct_change
     stats = T.ticker_year_stats(history, with_name=False).select(
         "ticker", "year", pct_change("first_close", "last_close").alias("pct_change"), "avg_volume")
     prior = Window.partitionBy("ticker").orderBy("year")
@@ -217,7 +216,6 @@ def year_over_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def head_sample_job(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame:
-    from marketlens.operators.ranking import top_k
     order = [F.col(c).asc_nulls_first() for c in
              ("ticker", "date", "close", "low", "high", "volume", "name")]
     return top_k(_history(spark, data_dir), order, n)
@@ -348,12 +346,8 @@ FROM ({_YEARLY})
 """
 
 
-def _from_prices_sql():
-    from marketlens.plans.prepare import PROJECT_TICKER_HISTORY_SQL
-    return f"WITH ticker_history AS ({PROJECT_TICKER_HISTORY_SQL}) {TICKER_YEARLY_REPORT_SQL}"
-
-
-TICKER_REPORT_FROM_PRICES_SQL = _from_prices_sql()
+TICKER_REPORT_FROM_PRICES_SQL = (
+    f"WITH ticker_history AS ({PROJECT_TICKER_HISTORY_SQL}) {TICKER_YEARLY_REPORT_SQL}")
 
 YEAR_OVER_YEAR_SQL = f"""
 SELECT ticker, year, pct_change, avg_volume,
