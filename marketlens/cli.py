@@ -42,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
         "input", "output", "table", "table-location", "k")
     job("industry-report-set", "industry change, top gainer and volume leader as three folders",
         "input", "output")
+    job("feed-validate", "validate feed lines into typed bars and a quarantine of bad lines",
+        "lines", "bars", "quarantine")
     job("feed-report", "validate feed lines and write formatted ticker report lines",
         "lines", "output")
     job("feed-ingest", "stream landed feed files into bars and quarantine tables",
@@ -91,6 +93,9 @@ def main(argv=None) -> None:
                                      a["table_location"], k)
     elif args.job == "industry-report-set":
         IR.write_industry_report_set(read_input(spark, a["input"], "industry_history"), a["output"])
+    elif args.job == "feed-validate":
+        for row in FR.run_feed_validation(spark, a["lines"], a["bars"], a["quarantine"]).collect():
+            print(f"rejected {row['reason']}: {row['n_lines']}")
     elif args.job == "feed-report":
         for row in FR.run_ticker_report_from_feed_lines(spark, a["lines"], a["output"]).collect():
             print(f"rejected {row['reason']}: {row['n_lines']}")

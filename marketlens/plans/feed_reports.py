@@ -94,6 +94,24 @@ def rejected_counts(lines: DataFrame) -> DataFrame:
             .groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines")))
 
 
+def run_feed_validation(spark: SparkSession, lines_path: str, bars_dir: str,
+                        quarantine_dir: str) -> DataFrame:
+    """Job entry point of the batch ingest: validated bars and quarantined lines.
+
+    Each line is classified once; the classification is checkpointed and both
+    outputs are written from it (Parquet, replacing earlier output).  Returns the
+    rejected-line counts by reason.
+    """
+    lines = spark.read.schema(PRICE_FEED_LINES).parquet(lines_path)
+    classified = FD.classify_feed_lines(lines).checkpoint(eager=True)
+    (classified.where(F.col("status") == FD.ACCEPTED)
+     .select("line_id", "source_file", *FD.BAR_COLUMNS).write.mode("overwrite").parquet(bars_dir))
+    rejected = classified.where(F.col("status") == FD.REJECTED)
+    (rejected.select("line_id", "source_file", "line_no", "line", "reason")
+     .write.mode("overwrite").parquet(quarantine_dir))
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
 def run_ticker_report_from_feed_lines(spark: SparkSession, lines_path: str,
                                       output_dir: str) -> DataFrame:
     """Job entry point: feed lines in (Parquet), report lines out as a text folder

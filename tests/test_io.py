@@ -114,3 +114,14 @@ def test_feed_report_job(spark, scratch, data_root):
     lines = spark.read.text(out)
     assert lines.count() == FR.ticker_report_from_feed_lines_job(spark, f"{data_root}/odd").count()
     assert lines.where(F.col("value").contains(",")).count() == lines.count()
+
+
+def test_feed_validation_job(spark, scratch, data_root):
+    lines = f"{data_root}/odd/price_feed_lines.parquet"
+    counts = {r["reason"]: r["n_lines"] for r in FR.run_feed_validation(
+        spark, lines, f"{scratch}/bars", f"{scratch}/quarantine").collect()}
+    bars = spark.read.parquet(f"{scratch}/bars")
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert bad.count() == sum(counts.values())
+    expected = FR.csv_ingest_validated_job(spark, f"{data_root}/odd")
+    assert_same_rows(rows_of_spark(bars), rows_of_spark(expected))
