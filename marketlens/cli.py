@@ -28,6 +28,8 @@ def _parser() -> argparse.ArgumentParser:
 
     job("prepare", "clean companies, join prices, write both report inputs and samples",
         "prices", "companies", "output")
+    job("bar-check", "split raw prices into plausible bars and a quarantine with reasons",
+        "prices", "passing", "quarantine")
     job("ticker-report", "per-ticker yearly report (headered CSV)", "input", "output")
     job("ticker-report-from-prices", "ticker report straight from raw prices and companies",
         "prices", "companies", "output")
@@ -62,6 +64,7 @@ def main(argv=None) -> None:
     from marketlens.plans import feed_reports as FR
     from marketlens.plans import industry_reports as IR
     from marketlens.plans import prepare as P
+    from marketlens.plans import quality_reports as QR
     from marketlens.plans import ticker_reports as TR
     from marketlens.sources.tables import read_input
     from marketlens.streaming import feed_stream as S
@@ -69,6 +72,9 @@ def main(argv=None) -> None:
     k = int(a.get("k") or 10)
     if args.job == "prepare":
         P.run_preparation(spark, a["prices"], a["companies"], a["output"])
+    elif args.job == "bar-check":
+        for row in QR.run_bar_check(spark, a["prices"], a["passing"], a["quarantine"]).collect():
+            print(f"quarantined {row['reason']}: {row['n_rows']}")
     elif args.job == "ticker-report":
         TR.run_ticker_yearly_report(spark, a["input"], a["output"])
     elif args.job == "ticker-report-from-prices":

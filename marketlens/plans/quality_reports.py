@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (
     nan_to_null,
@@ -16,7 +17,7 @@ from marketlens.functions.columns import (
 )
 from marketlens.operators import quality as Q
 from marketlens.operators.ranking import limit_preview
-from marketlens.sources.tables import Tables
+from marketlens.sources.tables import Tables, read_input
 
 ROW_COUNT_TABLES = ("stock_prices", "listed_companies", "ticker_history", "industry_history",
                     "price_feed_lines")
@@ -54,6 +55,23 @@ def bar_consistency_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.bar_consistency_check(Tables(spark, data_dir).stock_prices)
 
 
+def run_bar_check(spark: SparkSession, prices_path: str, passing_dir: str,
+                  quarantine_dir: str) -> DataFrame:
+    """Job entry point: split raw prices into plausible bars and a quarantine.
+
+    Every row gets its first failed check (or none) in one pass over the
+    prices; the classified rows are checkpointed so both outputs come from the
+    same computation.  Passing rows keep the price columns; quarantined rows add
+    ``reason``.  Returns the quarantined-row counts by reason.
+    """
+    prices = read_input(spark, prices_path, "stock_prices")
+    checked = prices.withColumn("reason", Q.bar_check_reason(prices)).checkpoint(eager=True)
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(passing_dir)
+    bad = checked.where(F.col("reason").isNotNull())
+    bad.write.mode("overwrite").parquet(quarantine_dir)
+    return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def limit_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return limit_preview(Tables(spark, data_dir).stock_prices, 10)
 

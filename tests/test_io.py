@@ -125,3 +125,36 @@ def test_feed_validation_job(spark, scratch, data_root):
     assert bad.count() == sum(counts.values())
     expected = FR.csv_ingest_validated_job(spark, f"{data_root}/odd")
     assert_same_rows(rows_of_spark(bars), rows_of_spark(expected))
+
+
+def test_bar_check_job(spark, scratch, data_root):
+    from marketlens.plans import quality_reports as QR
+    prices = f"{data_root}/odd/stock_prices.parquet"
+    counts = QR.run_bar_check(spark, prices, f"{scratch}/ok", f"{scratch}/bad").collect()
+    ok, bad = spark.read.parquet(f"{scratch}/ok"), spark.read.parquet(f"{scratch}/bad")
+    assert ok.count() + bad.count() == spark.read.parquet(prices).count()
+    assert bad.count() == sum(r["n_rows"] for r in counts)
+    assert ok.columns == STOCK_PRICES.fieldNames()
+
+
+def test_catalog_report_jobs_rerun_to_the_same_result(spark, scratch, data_root):
+    from marketlens.plans import industry_reports as IR
+    th = f"{data_root}/sf0.001/ticker_history.parquet"
+    ih = f"{data_root}/sf0.001/industry_history.parquet"
+    for _ in range(2):
+        windowed = TR.run_ticker_yearly_report_windowed(
+            spark, th, f"{scratch}/windowed", "test_ticker_input", f"{scratch}/ticker_input")
+        moves = IR.run_industry_moves_report(
+            spark, ih, f"{scratch}/moves", "test_industry_moves_input", f"{scratch}/industry_input")
+    assert spark.table("test_ticker_input").count() == spark.read.parquet(th).count()
+    assert spark.read.option("header", True).csv(f"{scratch}/windowed").count() == windowed.count()
+    assert spark.read.option("header", True).csv(f"{scratch}/moves").count() == moves.count() <= 10
+
+
+def test_reverse_report_job_writes_headerless_csv(spark, scratch, data_root):
+    out = f"{scratch}/reverse"
+    report = TR.run_ticker_yearly_report_reverse(
+        spark, f"{data_root}/sf0.001/ticker_history.parquet", out)
+    back = spark.read.csv(out)
+    assert back.count() == report.count()
+    assert back.first()[0] != "ticker"
