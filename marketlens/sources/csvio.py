@@ -63,8 +63,8 @@ def read_csv_inferred(spark: SparkSession, path: str, null_tokens=NULL_TOKENS,
     inferred from what is left: whole numbers become bigint, other numbers
     double, ``date_columns`` date.
     """
-    raw = (spark.read.options(**_COMMON).option("header", True)
-           .option("inferSchema", False).option("nullValue", None).csv(path))
+    # Empty fields already read as null; the other tokens are mapped below.
+    raw = spark.read.options(**_COMMON).option("header", True).option("inferSchema", False).csv(path)
     cleaned = raw.select(*[
         F.when(~F.col(c).isin(*(("",) if c in keep_tokens_in else null_tokens)), F.col(c)).alias(c)
         for c in raw.columns
