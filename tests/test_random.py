@@ -136,3 +136,47 @@ def test_csv_split_round_trips_written_lines(spark, records):
     got = [r["f"] for r in df.select("i", csv_fields("line").alias("f")).orderBy("i").collect()]
     want = [next(csv.reader([line])) if line else [""] for line in lines]
     assert got == want
+
+
+def expected_moves(rows, k=10):
+    members = defaultdict(lambda: [None, None, None])
+    for ticker, date, close, open_, industry, _sector, volume in rows:
+        if industry is None:
+            continue
+        m = members[(industry, date.year, ticker)]
+        if _clean(open_) is not None and _clean(close) is not None:
+            m[0] = (m[0] or 0.0) + open_
+            m[1] = (m[1] or 0.0) + close
+        if volume is not None:
+            m[2] = (m[2] or 0) + volume
+    groups = defaultdict(list)
+    for (industry, year, ticker), (o, c, v) in members.items():
+        groups[(industry, year)].append((ticker, o, c, None if o in (None, 0.0) else (c - o) / o * 100, v))
+    out = []
+    for (industry, year), ms in groups.items():
+        opens = [m[1] for m in ms if m[1] is not None]
+        o, c = (sum(opens), sum(m[2] for m in ms if m[2] is not None)) if opens else (None, None)
+        change = None if o in (None, 0.0) else (c - o) / o * 100
+        vols = [m[4] for m in ms if m[4] is not None]
+        leaders = [m for m in ms if vols and m[4] == max(vols)]
+        for chg in {m[3] for m in ms if m[3] is not None}:
+            out += [(industry, lead[0], year, change, lead[4], chg) for lead in leaders]
+    out.sort(key=lambda r: (-r[5], r[0], r[2], r[1]))
+    return out[:k]
+
+
+MROW = st.tuples(st.sampled_from(["AA", "AB", "AC", "AD"]), st.sampled_from(DAYS),
+                 st.sampled_from([1.0, 2.0, 3.0]), st.sampled_from([1.0, 2.0]),
+                 st.sampled_from(["I1", "I2", "I3"]), st.just("S"),
+                 st.one_of(st.none(), st.sampled_from([5, 7])))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(MROW, min_size=1, max_size=30), st.sampled_from([1, 3, 10]))
+def test_moves_report_matches_brute_force(spark, rows, k):
+    got = [tuple(r) for r in IR.industry_moves_report(
+        spark.createDataFrame(rows, INDUSTRY_HISTORY), k).collect()]
+    want = expected_moves(rows, k)
+    assert len(got) == len(want), (got, want)
+    for g, w in zip(got, want):
+        assert all(_same(a, b) for a, b in zip(g, w)), (g, w)
