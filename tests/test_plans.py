@@ -48,3 +48,20 @@ def test_year_rebuild_filter_reaches_scan(spark, data_root):
     from marketlens.operators.ticker import ticker_yearly_report
     plan = _plan(ticker_yearly_report(history.where(cond)))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2008-01-01)" in plan
+
+
+def test_flagship_shuffles_once_on_its_keys(spark, data_root):
+    from marketlens.operators.ticker import ticker_yearly_report
+    from marketlens.sources.tables import Tables
+    plan = _plan(ticker_yearly_report(Tables(spark, f"{data_root}/sf0.001").ticker_history))
+    exchanges = re.findall(r"Exchange (\w+)\(([^)]*)\)", plan)
+    assert [kind for kind, _ in exchanges] == ["hashpartitioning"]
+    assert exchanges[0][1].startswith("ticker#") and "year#" in exchanges[0][1]
+    assert "partial_min(" in plan and "Join" not in plan
+
+
+def test_industry_report_rolls_up_without_a_join(spark, data_root):
+    plan = _plan(IR.industry_leaders_report_job(spark, f"{data_root}/sf0.001"))
+    keys = [k for kind, k in re.findall(r"Exchange (\w+)\(([^)]*)\)", plan) if kind == "hashpartitioning"]
+    assert len(keys) == 2 and "ticker#" in keys[1] and "ticker#" not in keys[0]
+    assert "Join" not in plan
