@@ -18,6 +18,9 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="marketlens", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("--master", default=None, help="Spark master; the cluster default when omitted")
+    p.add_argument("--shuffle-partitions", type=int, default=None,
+                   help="initial shuffle partitions; adaptive execution merges small ones, "
+                        "so set this for the largest row-level shuffle (inputs / 128 MB)")
     sub = p.add_subparsers(dest="job", required=True)
 
     def job(name, help_text, *args):
@@ -59,7 +62,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
-    spark = build_session(f"marketlens-{args.job}", master=args.master)
+    spark = build_session(f"marketlens-{args.job}", master=args.master,
+                          shuffle_partitions=args.shuffle_partitions)
     a = vars(args)
     from marketlens.plans import feed_reports as FR
     from marketlens.plans import industry_reports as IR
