@@ -156,6 +156,22 @@ def industry_label_conflicts(history: DataFrame) -> DataFrame:
             .where(F.col("n_industries") >= 2))
 
 
+def industry_membership_changes(history: DataFrame) -> DataFrame:
+    """(ticker, industry, first_year, last_year, n_rows) for tickers filed under
+    two or more industry labels: when each label was in use.
+
+    Two aggregates, both combined map-side: per (ticker, label) spans, then the
+    number of labels per ticker, joined back on ticker.
+    """
+    spans = (history.where(F.col("industry").isNotNull()).withColumn("year", F.year("date"))
+             .groupBy("ticker", "industry")
+             .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+                  F.count(F.lit(1)).alias("n_rows")))
+    several = spans.groupBy("ticker").agg(F.count(F.lit(1)).alias("_labels")).where(
+        F.col("_labels") >= 2)
+    return spans.join(several.select("ticker"), "ticker", "left_semi")
+
+
 def approx_distinct_tickers(history: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(industry, year, n_tickers_est): HyperLogLog++ estimate of distinct tickers."""
     return (industry_rows(history).groupBy(*GROUP)

@@ -320,6 +320,10 @@ def industry_label_conflicts_job(spark: SparkSession, data_dir: str) -> DataFram
     return I.industry_label_conflicts(_history(spark, data_dir))
 
 
+def industry_membership_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.industry_membership_changes(_history(spark, data_dir))
+
+
 def approx_distinct_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.approx_distinct_tickers(_history(spark, data_dir))
 
@@ -450,6 +454,16 @@ SELECT industry, year, count(*) AS n_members, CAST(sum(total_volume) AS BIGINT)
 FROM ({MEMBERS_SQL}) GROUP BY industry, year
 """
 
+INDUSTRY_MEMBERSHIP_CHANGES_SQL = """
+SELECT ticker, industry, CAST(min(year(date)) AS INTEGER) AS first_year,
+       CAST(max(year(date)) AS INTEGER) AS last_year, count(*) AS n_rows
+FROM industry_history
+WHERE industry IS NOT NULL
+  AND ticker IN (SELECT ticker FROM industry_history WHERE industry IS NOT NULL
+                 GROUP BY ticker HAVING count(DISTINCT industry) >= 2)
+GROUP BY ticker, industry
+"""
+
 VALUE_COUNTS_SQL = """
 SELECT 'ticker' AS column_name, ticker AS value, count(*) AS n FROM industry_history
 WHERE ticker IS NOT NULL GROUP BY ticker

@@ -63,6 +63,8 @@ PAIRS = {
     "industry_volume_concentration": (industry.industry_volume_concentration_job,
                                       industry.INDUSTRY_VOLUME_CONCENTRATION_SQL),
     "year_over_year": (ticker.year_over_year_job, ticker.YEAR_OVER_YEAR_SQL),
+    "industry_membership_changes": (industry.industry_membership_changes_job,
+                                    industry.INDUSTRY_MEMBERSHIP_CHANGES_SQL),
     "ticker_report_from_prices": (ticker.ticker_report_from_prices_job,
                                   ticker.TICKER_REPORT_FROM_PRICES_SQL),
     "industry_report_from_prices": (industry.industry_report_from_prices_job,
