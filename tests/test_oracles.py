@@ -80,8 +80,8 @@ for _module in (quality, feed):
             _sql = getattr(_module, _attr[:-4].upper() + "_SQL")
             PAIRS[_attr[:-4]] = (getattr(_module, _attr), _sql)
 
-ORDERED = {"ticker_yearly_report", "head_sample", "sort_by_ticker", "sort_industries_by_change", "top_k_by_change",
-           "industry_top_gainers_report", "industry_moves_report"}
+ORDERED = {"ticker_yearly_report", "head_sample", "sort_by_ticker", "sort_industries_by_change",
+           "top_k_by_change", "industry_top_gainers_report", "industry_moves_report"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

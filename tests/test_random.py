@@ -124,8 +124,6 @@ def test_csv_split_round_trips_written_lines(spark, records):
     import csv
     import io
 
-    from pyspark.sql import functions as F
-
     from marketlens.functions.csvline import csv_fields
     lines = []
     for fields in records:
