@@ -129,39 +129,48 @@ def _lines(spark, data_dir):
 
 
 def csv_ingest_validated_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed bars of the feed lines that pass validation."""
     return FD.accepted_bars(_lines(spark, data_dir))
 
 
 def csv_rejected_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines that fail validation, with the first reason."""
     return FD.rejected_lines(_lines(spark, data_dir))
 
 
 def filter_header_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines other than header lines."""
     return FD.filter_header_lines(_lines(spark, data_dir)).select(
         "line_id", "source_file", "line_no", "line")
 
 
 def filter_field_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field count of each non-header feed line."""
     return FD.field_counts(_lines(spark, data_dir))
 
 
 def parse_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date parsed from each seven-field feed line."""
     return FD.parse_dates(_lines(spark, data_dir))
 
 
 def parse_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close and volume parsed from each seven-field feed line."""
     return FD.parse_numbers(_lines(spark, data_dir))
 
 
 def feed_delivery_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headers, accepted, rejected and late lines per delivered file."""
     return feed_delivery_profile(_lines(spark, data_dir))
 
 
 def late_bar_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days delivered more than once with differing values."""
     return late_bar_corrections(_lines(spark, data_dir))
 
 
 def ticker_report_from_feed_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly ticker report of the feed as formatted text lines."""
     return ticker_report_from_feed_lines(_lines(spark, data_dir))
 
 

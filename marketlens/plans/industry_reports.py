@@ -244,91 +244,113 @@ def _history(spark, data_dir):
 
 
 def industry_leaders_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry change, top gainer and volume leader per industry and year."""
     return industry_leaders_report(_history(spark, data_dir))
 
 
 def industry_report_from_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The industry leaders report straight from raw prices and companies."""
     t = Tables(spark, data_dir)
     return industry_report_from_prices(t.stock_prices, t.listed_companies)
 
 
 def industry_top_gainers_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten industry-years whose top gainer gained most."""
     return industry_top_gainers_report(_history(spark, data_dir))
 
 
 def industry_moves_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tied volume leaders paired with member changes, top ten by change."""
     return industry_moves_report(_history(spark, data_dir))
 
 
 def industry_yearly_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed opens and closes and their change per industry and year."""
     return I.industry_yearly_change(_history(spark, data_dir))
 
 
 def member_yearly_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed opens and closes and their change per industry, year and ticker."""
     return I.member_yearly_change(_history(spark, data_dir))
 
 
 def member_yearly_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total volume per industry, year and ticker."""
     return I.member_yearly_volume(_history(spark, data_dir))
 
 
 def industry_max_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest member volume total per industry and year."""
     return I.industry_max_volume(I.member_yearly_volume(_history(spark, data_dir)))
 
 
 def industry_top_gainer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member with the greatest change per industry and year."""
     return I.industry_top_gainer(I.member_yearly_change(_history(spark, data_dir)))
 
 
 def industry_volume_leader_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member with the greatest volume per industry and year."""
     return I.industry_volume_leader(I.member_yearly_volume(_history(spark, data_dir)))
 
 
 def volume_leaders_with_ties_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member whose volume equals its group's greatest."""
     return volume_leaders_with_ties(I.member_yearly_volume(_history(spark, data_dir)))
 
 
 def join_industry_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry change joined to the top gainer on industry and year."""
     return join_change_with_top_gainer(_history(spark, data_dir))
 
 
 def sort_industries_by_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry-years numbered by change, highest first."""
     return sort_industries_by_change(_history(spark, data_dir))
 
 
 def top_k_by_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten member ticker-years with the greatest change."""
     return top_k_by_change(_history(spark, data_dir))
 
 
 def industry_report_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member volumes, ranked industry changes and member changes in one table."""
     return industry_report_listings(_history(spark, data_dir))
 
 
 def ticker_vs_industry_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's change next to its industry's."""
     return ticker_vs_industry_change(_history(spark, data_dir))
 
 
 def industry_volume_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each industry-year's volume held by its largest member."""
     return industry_volume_concentration(_history(spark, data_dir))
 
 
 def value_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per distinct ticker and per distinct industry."""
     return I.value_counts(_history(spark, data_dir))
 
 
 def industry_label_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers under two or more industry labels."""
     return I.industry_label_conflicts(_history(spark, data_dir))
 
 
 def industry_membership_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each industry label of a reclassified ticker was in use."""
     return I.industry_membership_changes(_history(spark, data_dir))
 
 
 def approx_distinct_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct tickers per industry and year."""
     return I.approx_distinct_tickers(_history(spark, data_dir))
 
 
 def approx_volume_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of daily volume per industry and year."""
     return I.approx_volume_quantiles(_history(spark, data_dir))
 
 

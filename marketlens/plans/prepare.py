@@ -133,37 +133,45 @@ def run_preparation(spark: SparkSession, prices_path: str, companies_path: str,
 # Job functions over a data folder.
 
 def prepare_market_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched rows: raw prices joined to clean company rows."""
     t = Tables(spark, data_dir)
     return prepare_market_data(t.stock_prices, t.listed_companies)
 
 
 def project_ticker_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker-report input cut from the enriched rows."""
     return project_ticker_history(prepare_market_data_job(spark, data_dir))
 
 
 def project_industry_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The industry-report input cut from the enriched rows."""
     return project_industry_history(prepare_market_data_job(spark, data_dir))
 
 
 def data_quality_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, tickers and rows with a missing value at each preparation stage."""
     t = Tables(spark, data_dir)
     return data_quality_funnel(t.stock_prices, t.listed_companies)
 
 
 def drop_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw prices without the adjusted close."""
     return drop_columns(Tables(spark, data_dir).stock_prices, "adj_close")
 
 
 def drop_null_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company rows with no missing field, values as stored."""
     return drop_null_company_rows(Tables(spark, data_dir).listed_companies)
 
 
 def semi_join_traded_companies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company rows whose ticker has at least one price row."""
     t = Tables(spark, data_dir)
     return semi_join_traded_companies(t.listed_companies, t.stock_prices)
 
 
 def join_prices_companies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price row paired with every company row of the same ticker, uncleaned."""
     t = Tables(spark, data_dir)
     return join_prices_companies(t.stock_prices, t.listed_companies)
 

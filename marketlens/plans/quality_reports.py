@@ -25,33 +25,40 @@ TICKER_TABLES = ("stock_prices", "listed_companies", "ticker_history", "industry
 
 
 def count_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each input table."""
     t = Tables(spark, data_dir)
     return Q.count_rows({name: getattr(t, name) for name in ROW_COUNT_TABLES})
 
 
 def count_null_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw price rows, and those with a missing value."""
     return Q.count_null_rows(Tables(spark, data_dir).stock_prices)
 
 
 def count_distinct_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tickers of each table that has them."""
     t = Tables(spark, data_dir)
     return Q.count_distinct_tickers({name: getattr(t, name) for name in TICKER_TABLES})
 
 
 def duplicate_price_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker-days delivered more than once, copies told from restatements."""
     return Q.duplicate_price_rows(Tables(spark, data_dir).stock_prices)
 
 
 def duplicate_company_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers with more than one company row."""
     return Q.duplicate_company_tickers(Tables(spark, data_dir).listed_companies)
 
 
 def orphan_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers priced but never listed, and listed but never priced."""
     t = Tables(spark, data_dir)
     return Q.orphan_tickers(t.stock_prices, t.listed_companies)
 
 
 def bar_consistency_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw price rows that cannot describe a trading day, with the reason."""
     return Q.bar_consistency_check(Tables(spark, data_dir).stock_prices)
 
 
@@ -73,26 +80,31 @@ def run_bar_check(spark: SparkSession, prices_path: str, passing_dir: str,
 
 
 def limit_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any ten raw price rows."""
     return limit_preview(Tables(spark, data_dir).stock_prices, 10)
 
 
 def year_of_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar year of each price row's date."""
     p = Tables(spark, data_dir).stock_prices
     return p.select("ticker", "date", year_of_date("date").alias("year"))
 
 
 def year_prefix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First four characters of each price row's date text."""
     p = Tables(spark, data_dir).stock_prices
     return p.select("ticker", "date", year_prefix("date").alias("year_text"))
 
 
 def pct_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open-to-close change of each price row."""
     p = Tables(spark, data_dir).stock_prices
     return p.select("ticker", "date", "open", "close",
                     pct_change(nan_to_null("open"), nan_to_null("close")).alias("pct_change"))
 
 
 def reverse_pct_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close-back-to-open change of each price row."""
     p = Tables(spark, data_dir).stock_prices
     return p.select("ticker", "date", "open", "close",
                     reverse_pct_change(nan_to_null("open"), nan_to_null("close"))
@@ -100,17 +112,20 @@ def reverse_pct_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_measures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices rounded to two decimals, halves away from zero."""
     p = Tables(spark, data_dir).stock_prices
     return p.select("ticker", "date",
                     *[round_half_up(c).alias(c) for c in ("open", "close", "low", "high")])
 
 
 def trim_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names with surrounding white space removed."""
     c = Tables(spark, data_dir).listed_companies
     return c.select("ticker", "name", trim_whitespace("name").alias("trimmed_name"))
 
 
 def strip_commas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names and industries without commas."""
     c = Tables(spark, data_dir).listed_companies
     return c.select("ticker", "exchange", strip_commas("name").alias("name"), "sector",
                     strip_commas("industry").alias("industry"))

@@ -150,72 +150,89 @@ def _history(spark, data_dir):
 
 
 def ticker_yearly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship per-ticker yearly report, ordered by ticker and year."""
     return ticker_yearly_report_sorted(_history(spark, data_dir))
 
 
 def yearly_price_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest low and highest high per ticker and year."""
     return T.yearly_price_range(_history(spark, data_dir))
 
 
 def yearly_avg_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily volume per ticker and year."""
     return T.yearly_avg_volume(_history(spark, data_dir))
 
 
 def yearly_first_last_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last close and latest name per ticker and year."""
     return T.yearly_first_last_close(_history(spark, data_dir))
 
 
 def ticker_yearly_report_windowed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, year and name, with the whole year's figures."""
     return T.ticker_yearly_report_windowed(_history(spark, data_dir))
 
 
 def ticker_yearly_report_reverse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, year and name, with the change measured back from the last close."""
     return T.ticker_yearly_report_reverse(_history(spark, data_dir))
 
 
 def ticker_report_from_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship report straight from raw prices and companies."""
     t = Tables(spark, data_dir)
     return T.sort_by_ticker(ticker_report_from_prices(t.stock_prices, t.listed_companies))
 
 
 def rename_report_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship report under its Italian column labels."""
     report = ticker_yearly_report_sorted(_history(spark, data_dir))
     return T.rename_report_columns(report, T.ITALIAN_REPORT_LABELS)
 
 
 def window_first_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily row with its ticker-year's first close."""
     return T.window_first_close(_history(spark, data_dir))
 
 
 def window_last_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily row with its ticker-year's last close."""
     return T.window_last_close(_history(spark, data_dir))
 
 
 def window_running_last_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily row with the latest close up to it in its ticker-year."""
     return T.window_running_last_close(_history(spark, data_dir))
 
 
 def window_yearly_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily row with its ticker-year's extremes and mean volume."""
     return T.window_yearly_stats(_history(spark, data_dir))
 
 
 def distinct_report_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (ticker, year, name) combinations."""
     return T.distinct_report_rows(T.with_year(_history(spark, data_dir)), ["ticker", "year", "name"])
 
 
 def sort_by_ticker_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly price ranges numbered by ticker, then year."""
     return sorted_price_range(_history(spark, data_dir))
 
 
 def format_report_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly price ranges as comma-joined text with two fixed decimals."""
     return format_price_lines(_history(spark, data_dir))
 
 
 def year_over_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker-year next to the ticker's previous year with data."""
     return year_over_year(_history(spark, data_dir))
 
 
 def head_sample_job(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame:
+    """The first rows of the ticker-report input in full column order, numbered."""
     order = [F.col(c).asc_nulls_first() for c in
              ("ticker", "date", "close", "low", "high", "volume", "name")]
     return top_k(_history(spark, data_dir), order, n)
