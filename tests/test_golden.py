@@ -186,3 +186,15 @@ def test_empty_inputs(spark):
     history = spark.createDataFrame([], INDUSTRY_HISTORY)
     assert IR.industry_leaders_report(history).count() == 0
     assert I.value_counts(history).count() == 0
+
+
+def test_industry_membership_changes(spark):
+    # Made-up rows: one ticker moves from a title-case label to an upper-case one.
+    rows = [("MOV", D(2015, 6, 1), 1.0, 1.0, "Regional Lenders", "FIN", 1),
+            ("MOV", D(2016, 6, 1), 1.0, 1.0, "Regional Lenders", "FIN", 1),
+            ("MOV", D(2017, 6, 1), 1.0, 1.0, "REGIONAL LENDERS", "FIN", 1),
+            ("MOV", D(2018, 6, 1), 1.0, 1.0, None, "FIN", 1),
+            ("STAY", D(2017, 6, 1), 1.0, 1.0, "OIL", "ENERGY", 1)]
+    got = _rows(I.industry_membership_changes(spark.createDataFrame(rows, INDUSTRY_HISTORY)),
+                "ticker", "industry", "first_year", "last_year", "n_rows")
+    assert got == [("MOV", "REGIONAL LENDERS", 2017, 2017, 1), ("MOV", "Regional Lenders", 2015, 2016, 2)]

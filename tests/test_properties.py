@@ -130,3 +130,20 @@ def test_approximate_aggregates_meet_their_error_bounds(spark, data_root, folder
             target = math.ceil(qq * n)
             ranks = [i + 1 for i, x in enumerate(v) if x == got[col]]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1
+
+
+def test_number_rows_with_tied_keys_is_consecutive(spark):
+    from marketlens.operators.ranking import number_rows
+    df = spark.range(0, 999, numPartitions=7).withColumn("k", F.col("id") % 3)
+    out = number_rows(df, ["k"]).collect()
+    assert [r["position"] for r in out] == list(range(1, 1000))
+    assert [r["k"] for r in out] == sorted(r["k"] for r in out)
+
+
+def test_spread_for_parsing_only_when_under_partitioned(spark):
+    from marketlens.operators.feed import spread_for_parsing
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100, numPartitions=1)
+    many = spark.range(100, numPartitions=cores + 1)
+    assert spread_for_parsing(few).rdd.getNumPartitions() == cores
+    assert spread_for_parsing(many) is many
