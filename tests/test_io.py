@@ -158,3 +158,17 @@ def test_reverse_report_job_writes_headerless_csv(spark, scratch, data_root):
     back = spark.read.csv(out)
     assert back.count() == report.count()
     assert back.first()[0] != "ticker"
+
+
+def test_read_input_chooses_the_format(spark, scratch, data_root):
+    from marketlens.sources.tables import read_input
+    parquet = f"{data_root}/sf0.001/ticker_history.parquet"
+    csv_file = f"{scratch}/history.csv"
+    csv_dir = f"{scratch}/history_folder"
+    history = spark.read.parquet(parquet)
+    csvio.write_single_csv(history, csv_file)
+    csvio.write_csv_folder(history, csv_dir, header=True)
+    expected = rows_of_spark(history)
+    assert_same_rows(rows_of_spark(read_input(spark, parquet, "ticker_history")), expected)
+    assert_same_rows(rows_of_spark(read_input(spark, csv_file, "ticker_history")), expected)
+    assert_same_rows(rows_of_spark(read_input(spark, csv_dir, "ticker_history", fmt="csv")), expected)
