@@ -58,7 +58,8 @@ def expected_ticker_report(rows):
 ROW = st.tuples(TICKERS, PRICES, PRICES, PRICES, VOLUMES, st.sampled_from(DAYS), NAMES)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(ROW, min_size=1, max_size=12))
 def test_ticker_report_matches_rules(spark, rows):
     got = sorted((tuple(r) for r in T.ticker_yearly_report(
@@ -104,7 +105,8 @@ def _same(a, b):
     return a == b
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(IROW, min_size=1, max_size=12))
 def test_industry_leaders_match_rules(spark, rows):
     got = sorted((tuple(r) for r in IR.industry_leaders_report(
@@ -118,7 +120,8 @@ def test_industry_leaders_match_rules(spark, rows):
 FIELD_TEXT = st.text(alphabet=st.sampled_from(list('ab ,"\t1.-é')), max_size=8)
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.lists(FIELD_TEXT, min_size=1, max_size=9), min_size=1, max_size=20))
 def test_csv_split_round_trips_written_lines(spark, records):
     import csv
@@ -169,7 +172,8 @@ MROW = st.tuples(st.sampled_from(["AA", "AB", "AC", "AD"]), st.sampled_from(DAYS
                  st.one_of(st.none(), st.sampled_from([5, 7])))
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(MROW, min_size=1, max_size=30), st.sampled_from([1, 3, 10]))
 def test_moves_report_matches_brute_force(spark, rows, k):
     got = [tuple(r) for r in IR.industry_moves_report(
