@@ -131,7 +131,9 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     reach = (1 + first, max(0, max_bits - first - 1) + 1)
     low = F.col("fp").bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
     high = F.shiftrightunsigned("fp", 64 - BLOCK_BITS)
-    blocks = (fingerprints
+    # each row becomes some 170 visits, so the rows are dealt out before and not merged into few tasks
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (fingerprints.repartition(tasks, "fp")
               .select("fp", F.explode(F.array(F.struct(F.lit(0).alias("block"), low.alias("bits")),
                                               F.struct(F.lit(1).alias("block"), high.alias("bits")))).alias("b"))
               .select("fp", "b.block", "b.bits").withColumn("syndrome", syndrome(F.col("bits"))))
