@@ -23,7 +23,7 @@ from marketlens.llm.common import read_corpus, text_function
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words and fragments that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: White space by Unicode's definition; Python's own also counts the four separators U+001C to U+001F.
 _SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
@@ -72,20 +72,13 @@ class WordBpe:
 
     def merge(self, fragment: tuple[str, ...]) -> tuple[str, ...]:
         """Apply the merges to one fragment, the lowest rank first."""
-        parts, ranks, last = list(fragment), self.ranks, len(self.ranks)
+        parts, rank, none = list(fragment), self.ranks.get, len(self.ranks)
         while len(parts) > 1:
-            best = min(zip(parts, parts[1:]), key=lambda pair: ranks.get(pair, last))
-            if best not in ranks:
+            found = [rank(pair, none) for pair in zip(parts, parts[1:])]
+            if (best := min(found)) == none:
                 break
-            joined, i = [], 0
-            while i < len(parts):
-                if i + 1 < len(parts) and (parts[i], parts[i + 1]) == best:
-                    joined.append(parts[i] + parts[i + 1])
-                    i += 2
-                else:
-                    joined.append(parts[i])
-                    i += 1
-            parts = joined
+            at = found.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return tuple(parts)
 
     def word(self, chunk: str) -> tuple[bytes, str]:
