@@ -38,7 +38,8 @@ def signatures(text: Column, anchors: list[str] = ANCHORS, chain_words: int = CH
     null text and one without letters and digits have no signature.
     """
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace(F.regexp_replace(words, "  +", " "), f" (?:(?:{'|'.join(anchors)}) )+", " ~")
+    # possessive (++), or a long run of anchors would exhaust the matcher's stack
+    marked = F.regexp_replace(F.regexp_replace(words, "  +", " "), f" (?:(?:{'|'.join(anchors)}) )++", " ~")
     # the look-ahead lets chains overlap
     chains = F.regexp_extract_all(marked, F.lit(rf"~(?=(\S+(?: \S+){{{chain_words - 1}}} ))"), F.lit(1))
     single = F.filter(F.split(words, " "), lambda w: w != "")
