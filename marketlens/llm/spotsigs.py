@@ -27,8 +27,9 @@ CHAIN_WORDS = 3
 SHORT_CHARS = 400
 #: Similarities below this are not told apart: they count as 0.
 LEAST_SIMILARITY = 0.1
-#: Documents that stand together in one window when neighbours are looked up.
-WINDOW_DOCS = 4096
+#: Documents that stand together in one window when neighbours are looked up: so many,
+#: or more where there would be over ``MOST_RANGES`` windows.
+WINDOW_DOCS, MOST_RANGES = 4096, 500_000
 
 
 def signatures(text: Column, anchors: list[str] = ANCHORS, chain_words: int = CHAIN_WORDS) -> Column:
@@ -79,13 +80,14 @@ def with_next(rows: DataFrame, id_col: str, columns: list[str], prefix: str = "n
 
     Ids are cut into ranges of about ``window_docs`` rows, each a window of its
     own.  The first row of a range also visits the range before it, where it
-    follows the last row.  What is worked out over all ranges at once is one row a
-    range.  Ids must be unique and not null.
+    follows the last row.  What is worked out over all ranges at once, and sent to
+    the rows, is two numbers a range, for at most twice ``MOST_RANGES`` ranges; so the
+    rows are shuffled once.  Ids must be unique and not null.
     """
     low, high, count = rows.agg(F.min(id_col), F.max(id_col), F.count("*")).first()
     if not count:
         return rows.select("*", *(F.col(c).alias(prefix + c) for c in columns))
-    width = max(1, (high - low + 1) * window_docs // count)
+    width = max(1, (high - low + 1) * max(window_docs, count // MOST_RANGES) // count)
     part = F.expr(f"({high}L - `{id_col}`) div {width}L")
     everything = Window.orderBy("part")
     guests = (rows.groupBy(part.alias("part")).agg(F.max(id_col).alias("head"))
@@ -93,7 +95,7 @@ def with_next(rows: DataFrame, id_col: str, columns: list[str], prefix: str = "n
               .select("head", F.coalesce(F.lag("part").over(everything), "last").alias("visits")))
     own, visit = F.struct(part.alias("part"), F.lit(False).alias("guest")), F.struct(
         F.col("visits").alias("part"), F.lit(True).alias("guest"))
-    placed = (rows.join(guests, rows[id_col] == guests["head"], "left")
+    placed = (rows.join(F.broadcast(guests), rows[id_col] == guests["head"], "left")
               .select(*rows.columns, F.explode(F.when(F.col("visits").isNull(), F.array(own))
                                                .otherwise(F.array(own, visit))).alias("place")))
     order = Window.partitionBy("place.part").orderBy("place.guest", F.desc(id_col))
