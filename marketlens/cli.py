@@ -27,6 +27,10 @@ def _parser() -> argparse.ArgumentParser:
         s = sub.add_parser(name, help=help_text)
         for a in args:
             s.add_argument(f"--{a}", required=a not in ("years", "k", "delay", "report"))
+        if "checkpoint" in args:
+            s.add_argument("--files-per-batch", type=int, default=1000, help="files that one micro-batch takes")
+            s.add_argument("--keep-running", action="store_true",
+                           help="wait for further files instead of ending with the backlog")
         return s
 
     job("prepare", "clean companies, join prices, write both report inputs and samples",
@@ -74,6 +78,7 @@ def main(argv=None) -> None:
     from marketlens.streaming import feed_stream as S
 
     k = int(a.get("k") or 10)
+    once = not a.get("keep_running")
     if args.job == "prepare":
         P.run_preparation(spark, a["prices"], a["companies"], a["output"])
     elif args.job == "bar-check":
@@ -91,7 +96,7 @@ def main(argv=None) -> None:
     elif args.job == "report-table":
         history = read_input(spark, a["input"], "ticker_history")
         if a.get("years"):
-            TR.rebuild_report_years(history, a["table"], a["years"].split(","))
+            TR.rebuild_report_years(history, a["table"], a["years"].split(","), a["table_location"])
         else:
             TR.build_report_table(spark, history, a["table"], a["table_location"])
     elif args.job == "industry-report":
@@ -110,14 +115,14 @@ def main(argv=None) -> None:
         for row in FR.run_ticker_report_from_feed_lines(spark, a["lines"], a["output"]).collect():
             print(f"rejected {row['reason']}: {row['n_lines']}")
     elif args.job == "feed-ingest":
-        S.start_feed_ingest(S.feed_line_stream(spark, a["landing"]), a["bars"], a["quarantine"],
-                            a["checkpoint"]).awaitTermination()
+        S.start_feed_ingest(S.feed_line_stream(spark, a["landing"], a["files_per_batch"]), a["bars"], a["quarantine"],
+                            a["checkpoint"], once).awaitTermination()
     elif args.job == "feed-upsert":
-        S.start_bar_upsert(S.feed_line_stream(spark, a["landing"]), a["bars"], a["checkpoint"],
-                           a.get("report")).awaitTermination()
+        S.start_bar_upsert(S.feed_line_stream(spark, a["landing"], a["files_per_batch"]), a["bars"], a["checkpoint"],
+                           a.get("report"), once).awaitTermination()
     elif args.job == "feed-volume":
-        S.start_daily_volume(S.feed_line_stream(spark, a["landing"]), a["output"], a["checkpoint"],
-                             a.get("delay") or "30 days").awaitTermination()
+        S.start_daily_volume(S.feed_line_stream(spark, a["landing"], a["files_per_batch"]), a["output"], a["checkpoint"],
+                             a.get("delay") or "30 days", once).awaitTermination()
 
 
 if __name__ == "__main__":

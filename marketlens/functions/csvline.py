@@ -18,12 +18,13 @@ FEED_FIELDS = ("ticker", "close", "low", "high", "volume", "date", "name")
 # One field followed by its terminating comma (a comma is appended to the line
 # first): either a quoted field or a run of non-commas.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# The patterns end in \z: $ would also match before a final line break.
 # Decimal number: sign, fraction and exponent allowed.
-_DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+_DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 # Whole number.
-_WHOLE = r"^[+-]?\d+$"
+_WHOLE = r"^[+-]?\d+\z"
 # Year-month-day with a four-digit year and one- or two-digit month and day.
-_YMD = r"^\d{4}-\d{1,2}-\d{1,2}$"
+_YMD = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 # Blanks and tabs trimmed around every field before it is judged.
 FIELD_BLANKS = " \t"
 

@@ -11,10 +11,10 @@ shuffle of partially aggregated rows, then a second small shuffle of member rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import nan_to_null, pct_change
+from marketlens.functions.columns import nan_to_null, pct_change, round_half_up
 
 GROUP = ["industry", "year"]
 MEMBER = ["industry", "year", "ticker"]
@@ -189,3 +189,19 @@ def approx_volume_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFr
             .agg(F.count("volume").alias("n_rows"), q.alias("q"))
             .select(*GROUP, "n_rows",
                     F.col("q")[0].alias("volume_p50"), F.col("q")[1].alias("volume_p90")))
+
+
+def yearly_liquidity_ranking(history: DataFrame) -> DataFrame:
+    """Tickers ranked by mean daily traded value within their industry and year.
+
+    A day's traded value is close times volume; rows without an industry, volume or
+    close are passed over, repeated rows count.  The value is rounded to two
+    decimals before ranking; of equal values the smaller ticker goes first, so
+    places are never shared.  The window ranks one row per ticker, not daily rows.
+    """
+    rows = history.select("industry", F.year("date").alias("year"), "ticker",
+                          (nan_to_null("close") * F.col("volume")).alias("value"))
+    means = (rows.where(F.col("industry").isNotNull() & F.col("value").isNotNull())
+             .groupBy("industry", "year", "ticker").agg(round_half_up(F.avg("value")).alias("mean_traded_value")))
+    place = Window.partitionBy("industry", "year").orderBy(F.desc("mean_traded_value"), "ticker")
+    return means.withColumn("liquidity_rank", F.row_number().over(place))

@@ -261,21 +261,13 @@ def window_running_last_close(history: DataFrame) -> DataFrame:
 
     Rows are ordered by (date, close) with a missing close first within its
     date.  A row with a close gets its own close; a row without one gets the
-    highest close of the latest earlier date that has one.  The running part is
-    a window over one row per trading day (at most 366 per ticker-year, however
-    many rows repeat), joined back on (ticker, date).
+    highest close of the latest earlier date that has one.
     """
-    daily = (_measures(history).groupBy("ticker", "year", "date")
-             .agg(F.max("close").alias("day_close")))
-    earlier = (Window.partitionBy(*KEYS).orderBy("date")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    daily = daily.select(
-        "ticker", "date", F.last("day_close", ignorenulls=True).over(earlier).alias("prior_close"))
-    rows = with_year(history)
-    return rows.join(daily, ["ticker", "date"], "left").select(
+    upto = (Window.partitionBy(*KEYS).orderBy("date", nan_to_null("close").asc_nulls_first())
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return with_year(history).select(
         *TICKER_HISTORY_COLUMNS, "year",
-        F.coalesce(nan_to_null("close"), F.col("prior_close")).alias("running_last_close"),
-    )
+        F.last(nan_to_null("close"), ignorenulls=True).over(upto).alias("running_last_close"))
 
 
 def distinct_report_rows(df: DataFrame, cols) -> DataFrame:

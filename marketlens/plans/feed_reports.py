@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import fixed_two_decimals, pct_change
+from marketlens.functions.columns import fixed_two_decimals, pct_change, round_half_up
 from marketlens.operators import feed as FD
+from marketlens.operators import ticker as T
 from marketlens.operators.ticker import ticker_year_stats
 from marketlens.schemas import PRICE_FEED_LINES
-from marketlens.sources.tables import Tables
+from marketlens.sources.tables import Tables, read_table
 
 
 def feed_delivery_profile(lines: DataFrame) -> DataFrame:
@@ -37,13 +38,12 @@ def late_bar_corrections(lines: DataFrame) -> DataFrame:
 
     (ticker, date, n_lines, n_versions, first_close, final_close): a version is
     the tuple (close, low, high, volume, name); first and final close belong to
-    the lines with the least and greatest (received_at, line_id).  Identical
-    deliveries collapse in a first aggregate, so a day's group holds one row per
-    version.
+    the lines with the least and greatest (received_at, line_id).  Bars are
+    dealt out by ticker and day once, which serves both aggregates.
     """
     bars = FD.accepted_bars(lines, keep=("line_id", "received_at"))
     arrival = F.struct("received_at", "line_id")
-    versions = bars.groupBy("ticker", "date", "close", "low", "high", "volume", "name").agg(
+    versions = bars.repartition("ticker", "date").groupBy("ticker", "date", "close", "low", "high", "volume", "name").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.min(arrival).alias("_first"),
         F.max(arrival).alias("_last"))
@@ -301,3 +301,58 @@ SELECT ticker, year,
          coalesce(printf('%.2f', (c1 - c0) / nullif(c0, 0) * 100), '')) AS report_line
 FROM yearly
 """
+
+
+MEASURES = ("min_price", "max_price", "avg_volume", "pct_change")
+
+
+def reconcile_reports(prepared: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per ticker and year, how two yearly reports differ.
+
+    ``status`` is ``history_only`` or ``feed_only`` where only the prepared or only
+    the delivered report has the ticker-year, else ``equal`` or ``different``.  The
+    differences are delivered minus prepared, null where either value is missing.
+    """
+    old = prepared.select("ticker", "year", F.struct(*MEASURES).alias("old"))
+    new = delivered.select("ticker", "year", F.struct(*MEASURES).alias("new"))
+    status = (F.when(F.col("new").isNull(), "history_only").when(F.col("old").isNull(), "feed_only")
+              .when(F.col("new").eqNullSafe(F.col("old")), "equal").otherwise("different"))
+    return old.join(new, ["ticker", "year"], "full").select(
+        "ticker", "year", status.alias("status"),
+        *[round_half_up(F.col(f"new.{m}") - F.col(f"old.{m}")).alias(f"{m}_diff") for m in MEASURES])
+
+
+def reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly report of the prepared history against that of the feed's latest bars."""
+    bars = FD.latest_bar_per_day(FD.accepted_bars(read_table(spark, data_dir, "price_feed_lines"),
+                                                  keep=("line_id", "received_at")))
+    return reconcile_reports(T.ticker_yearly_report(read_table(spark, data_dir, "feed_ticker_history")),
+                             T.ticker_yearly_report(bars))
+
+
+def _yearly_report_sql(rows: str) -> str:
+    def two(x: str) -> str:
+        return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)"
+    close = "CASE WHEN NOT isnan(close) THEN close END"
+    return f"""
+SELECT ticker, CAST(year(date) AS INTEGER) AS year, {two('min(low)')} AS min_price, {two('max(high)')} AS max_price,
+       {two('CAST(sum(volume) AS DOUBLE) / count(volume)')} AS avg_volume,
+       {two(f"(arg_max({close}, (date, close)) FILTER (close IS NOT NULL)"
+            f" - arg_min({close}, (date, close)) FILTER (close IS NOT NULL))"
+            f" / nullif(arg_min({close}, (date, close)) FILTER (close IS NOT NULL), 0) * 100")} AS pct_change
+FROM ({rows}) GROUP BY ticker, year(date)"""
+
+
+RECONCILIATION_SQL = f"""
+WITH h AS ({_yearly_report_sql('SELECT * FROM feed_ticker_history')}),
+f AS ({_yearly_report_sql(f"""
+  SELECT ticker_t AS ticker, close_v AS close, low_v AS low, high_v AS high, volume_v AS volume, date_v AS date
+  FROM ({FEED_CLASSIFIED_SQL}) WHERE status = 'accepted'
+  QUALIFY row_number() OVER (PARTITION BY ticker_t, date_v ORDER BY received_at DESC, line_id DESC) = 1""")})
+SELECT coalesce(h.ticker, f.ticker) AS ticker, coalesce(h.year, f.year) AS year,
+       CASE WHEN f.ticker IS NULL THEN 'history_only' WHEN h.ticker IS NULL THEN 'feed_only'
+            WHEN {' AND '.join(f'h.{m} IS NOT DISTINCT FROM f.{m}' for m in MEASURES)} THEN 'equal'
+            ELSE 'different' END AS status,
+       {', '.join(f'CAST(round(CAST(CAST(f.{m} - h.{m} AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS {m}_diff' for m in MEASURES)}
+FROM h FULL JOIN f ON h.ticker = f.ticker AND h.year = f.year
+"""

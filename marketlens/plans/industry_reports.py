@@ -504,3 +504,21 @@ GROUP BY ticker HAVING count(DISTINCT industry) >= 2
 
 INDUSTRY_REPORT_FROM_PRICES_SQL = (
     f"WITH industry_history AS ({PROJECT_INDUSTRY_HISTORY_SQL}) {INDUSTRY_LEADERS_REPORT_SQL}")
+
+
+def yearly_liquidity_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers ranked by mean daily traded value within their industry and year."""
+    return I.yearly_liquidity_ranking(Tables(spark, data_dir).industry_history)
+
+
+YEARLY_LIQUIDITY_RANKING_SQL = """
+SELECT industry, year, ticker, mean_traded_value,
+       CAST(row_number() OVER (PARTITION BY industry, year ORDER BY mean_traded_value DESC, ticker) AS INTEGER)
+         AS liquidity_rank
+FROM (
+  SELECT industry, CAST(year(date) AS INTEGER) AS year, ticker,
+         CAST(round(CAST(CAST(avg(close * volume) AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS mean_traded_value
+  FROM industry_history
+  WHERE industry IS NOT NULL AND volume IS NOT NULL AND close IS NOT NULL AND NOT isnan(close)
+  GROUP BY industry, year(date), ticker)
+"""

@@ -108,8 +108,8 @@ def run_preparation(spark: SparkSession, prices_path: str, companies_path: str,
                     output_dir: str, sample_rows: int = 500) -> dict:
     """Write both report inputs and their head samples under ``output_dir``.
 
-    Layout: ``ticker_history/`` and ``industry_history/`` (headered CSV folders,
-    written in parallel) and ``ticker_history_sample/`` and
+    Layout: ``ticker_history/`` and ``industry_history/`` (Parquet, which the
+    report commands read) and ``ticker_history_sample/`` and
     ``industry_history_sample/`` (one headered CSV file each, the first
     ``sample_rows`` rows by ticker then date).  Reruns replace earlier output.
     Returns the written paths.
@@ -121,8 +121,8 @@ def run_preparation(spark: SparkSession, prices_path: str, companies_path: str,
     written = {}
     for name, project in (("ticker_history", project_ticker_history),
                           ("industry_history", project_industry_history)):
-        table = project(enriched)
-        write_csv_folder(table, f"{out}/{name}", header=True)
+        project(enriched).write.mode("overwrite").parquet(f"{out}/{name}")
+        table = read_input(spark, f"{out}/{name}", name)
         write_single_csv(head_sample(table, SAMPLE_ORDER[name], sample_rows),
                          f"{out}/{name}_sample", ordered=True)
         written[name] = f"{out}/{name}"

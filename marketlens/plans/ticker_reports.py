@@ -16,7 +16,13 @@ from marketlens.operators import ticker as T
 from marketlens.operators.cleaning import clean_companies
 from marketlens.operators.ranking import number_rows, top_k
 from marketlens.plans.prepare import PROJECT_TICKER_HISTORY_SQL
-from marketlens.sources.catalog import create_table_if_absent, load_table, overwrite_partitions
+from marketlens.sources.catalog import (
+    clear_partitions,
+    load_table,
+    open_partitioned_table,
+    overwrite_partitions,
+    replace_table_contents,
+)
 from marketlens.sources.csvio import write_csv_folder
 from marketlens.sources.tables import Tables, read_input
 
@@ -123,16 +129,17 @@ def run_ticker_yearly_report_reverse(spark: SparkSession, input_path: str,
 
 
 def build_report_table(spark: SparkSession, history: DataFrame, table: str, location: str) -> None:
-    """Full build of the year-partitioned report table."""
+    """Full build of the year-partitioned report table; years without data lose their rows."""
     report = T.ticker_yearly_report(history)
-    create_table_if_absent(spark, table, report.schema, location, partition_by=["year"])
-    overwrite_partitions(report, table)
+    open_partitioned_table(spark, table, report.schema, location, ["year"])
+    replace_table_contents(report, table)
 
 
-def rebuild_report_years(history: DataFrame, table: str, years) -> None:
+def rebuild_report_years(history: DataFrame, table: str, years, location: str | None = None) -> None:
     """Recompute only ``years`` of the report table, replacing those partitions.
 
-    The filter is written on ``date`` so it reaches the Parquet scan of the input.
+    A chosen year that has no data left loses its rows.  With ``location`` the
+    table is first opened there if the session's catalog doesn't know it.  The filter is written on ``date`` so it reaches the Parquet scan of the input.
     """
     years = sorted(set(int(y) for y in years))
     in_years = None
@@ -140,7 +147,12 @@ def rebuild_report_years(history: DataFrame, table: str, years) -> None:
         cond = (F.col("date") >= F.lit(f"{y:04d}-01-01").cast("date")) & (
             F.col("date") < F.lit(f"{y + 1:04d}-01-01").cast("date"))
         in_years = cond if in_years is None else in_years | cond
-    overwrite_partitions(T.ticker_yearly_report(history.where(in_years)), table)
+    report = T.ticker_yearly_report(history.where(in_years))
+    if location:
+        open_partitioned_table(history.sparkSession, table, report.schema, location, ["year"])
+    overwrite_partitions(report, table)
+    kept = {r["year"] for r in history.where(in_years).select(F.year("date").alias("year")).distinct().collect()}
+    clear_partitions(history.sparkSession, table, "year", [y for y in years if y not in kept])
 
 
 # Job functions over a data folder.

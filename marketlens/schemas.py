@@ -78,6 +78,7 @@ TABLE_SCHEMAS = {
     "ticker_history": TICKER_HISTORY,
     "industry_history": INDUSTRY_HISTORY,
     "price_feed_lines": PRICE_FEED_LINES,
+    "feed_ticker_history": TICKER_HISTORY,
 }
 
 # Enriched rows: prices joined to clean company rows.

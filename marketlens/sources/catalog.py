@@ -41,8 +41,9 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, location: str,
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions of ``table`` that ``df`` has rows for.
 
-    Dynamic partition overwrite stages the new files and swaps partitions at job
-    commit, so a failed rebuild leaves the previous partitions in place.
+    The new files are staged and moved in at job commit.  A failure before that
+    leaves the previous partitions in place; one during it can leave a partition
+    missing, which running the job again restores.
     """
     spark = df.sparkSession
     cols = spark.table(table).columns
@@ -54,3 +55,22 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
         df.select(*cols).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
+
+
+def open_partitioned_table(spark: SparkSession, table: str, schema: StructType, location: str,
+                           partition_by) -> None:
+    """Create ``table`` unless the catalog knows it, with the partitions found at ``location``."""
+    known = spark.catalog.tableExists(table)
+    create_table_if_absent(spark, table, schema, location, partition_by)
+    if not known:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+
+
+def clear_partitions(spark: SparkSession, table: str, column: str, values) -> None:
+    """Remove the rows of the given partitions, files included."""
+    schema = spark.table(table).schema
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields if f.name != column)
+    for value in values:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {value}) SELECT {nothing} WHERE false")

@@ -55,13 +55,13 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
 
 
 def read_csv_inferred(spark: SparkSession, path: str, null_tokens=NULL_TOKENS,
-                      keep_tokens_in=("ticker",), date_columns=("date",)) -> DataFrame:
+                      keep_tokens_in=("ticker",)) -> DataFrame:
     """Read a headered CSV with inferred column types and several null tokens.
 
     Every column is first read as text, the null tokens are turned into nulls
     (in ``keep_tokens_in`` only the empty text is), and then column types are
     inferred from what is left: whole numbers become bigint, other numbers
-    double, ``date_columns`` date.
+    double, and a column whose every value is a yyyy-MM-dd date becomes date.
     """
     # Empty fields already read as null; the other tokens are mapped below.
     raw = spark.read.options(**_COMMON).option("header", True).option("inferSchema", False).csv(path)
@@ -85,7 +85,7 @@ def read_csv_inferred(spark: SparkSession, path: str, null_tokens=NULL_TOKENS,
         n = stats[f"{c}__n"]
         if c in keep_tokens_in or n == 0:
             typed.append(F.col(c))
-        elif c in date_columns or stats[f"{c}__date"] == n:
+        elif stats[f"{c}__date"] == n:
             typed.append(F.try_to_date(c, "yyyy-MM-dd").alias(c))
         elif stats[f"{c}__whole"] == n:
             typed.append(F.col(c).try_cast("bigint").alias(c))

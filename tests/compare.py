@@ -5,7 +5,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("stock_prices", "listed_companies", "ticker_history", "industry_history", "price_feed_lines")
+TABLES = ("stock_prices", "listed_companies", "ticker_history", "industry_history", "price_feed_lines",
+          "feed_ticker_history")
 
 
 def duck(data_dir):

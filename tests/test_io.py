@@ -98,7 +98,7 @@ def test_preparation_job(spark, scratch):
     csvio.write_single_csv(fixtures.prices(spark), prices)
     csvio.write_single_csv(fixtures.companies(spark), companies)
     written = P.run_preparation(spark, prices, companies, f"{scratch}/prepared", sample_rows=3)
-    th = csvio.read_csv_typed(spark, written["ticker_history"], TICKER_HISTORY)
+    th = spark.read.parquet(written["ticker_history"])
     assert th.count() == 10
     sample = csvio.read_csv_typed(spark, written["ticker_history_sample"], TICKER_HISTORY).collect()
     assert [(r["ticker"], r["date"]) for r in sample] == [
@@ -172,3 +172,36 @@ def test_read_input_chooses_the_format(spark, scratch, data_root):
     assert_same_rows(rows_of_spark(read_input(spark, parquet, "ticker_history")), expected)
     assert_same_rows(rows_of_spark(read_input(spark, csv_file, "ticker_history")), expected)
     assert_same_rows(rows_of_spark(read_input(spark, csv_dir, "ticker_history", fmt="csv")), expected)
+
+
+def test_report_table_follows_its_input(spark, scratch):
+    from marketlens.plans import ticker_reports as TR
+    rows = fixtures.ticker_history(spark) if hasattr(fixtures, "ticker_history") else spark.createDataFrame(
+        [("AAA", 1.0, 1.0, 1.0, 5, D(y, 1, 4), "A") for y in (2015, 2016, 2017)], TICKER_HISTORY)
+    years = sorted(r[0] for r in rows.selectExpr("year(date)").distinct().collect())
+    spark.sql("DROP TABLE IF EXISTS report_follows")
+    TR.build_report_table(spark, rows, "report_follows", f"{scratch}/t")
+    # a chosen year without data loses its rows
+    TR.rebuild_report_years(rows.where(f"year(date) <> {years[-1]}"), "report_follows", [years[-1]])
+    assert sorted({r["year"] for r in spark.table("report_follows").collect()}) == years[:-1]
+    # a table that the catalog has forgotten is opened with its partitions
+    spark.sql("DROP TABLE report_follows")
+    TR.rebuild_report_years(rows, "report_follows", [years[-1]], f"{scratch}/t")
+    assert sorted({r["year"] for r in spark.table("report_follows").collect()}) == years
+    # a full build replaces everything
+    TR.build_report_table(spark, rows.where(f"year(date) = {years[0]}"), "report_follows", f"{scratch}/t")
+    assert {r["year"] for r in spark.table("report_follows").collect()} == {years[0]}
+
+
+def test_mixed_dates_stay_text(spark, scratch):
+    spark.createDataFrame([("A", "2017-01-04"), ("B", "03/01/2017"), ("C", "2017-1-4")], "ticker string, date string") \
+        .write.option("header", True).csv(f"{scratch}/mixed")
+    got = csvio.read_csv_inferred(spark, f"{scratch}/mixed")
+    assert {r["date"] for r in got.collect()} == {"2017-01-04", "03/01/2017", "2017-1-4"}
+
+
+def test_numbers_with_a_carriage_return_are_rejected(spark):
+    from marketlens.functions.csvline import parse_decimal, parse_whole
+    df = spark.createDataFrame([("1\r",), ("120\n",), ("7",)], "x string")
+    assert [tuple(r) for r in df.select(parse_decimal("x"), parse_whole("x")).collect()] == [
+        (None, None), (None, None), (7.0, 7)]

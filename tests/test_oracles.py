@@ -10,6 +10,8 @@ from marketlens.plans import ticker_reports as ticker
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 PAIRS = {
+    "yearly_liquidity_ranking": (industry.yearly_liquidity_ranking_job, industry.YEARLY_LIQUIDITY_RANKING_SQL),
+    "reconciliation": (feed.reconciliation_job, feed.RECONCILIATION_SQL),
     "prepare_market_data": (prepare.prepare_market_data_job, prepare.PREPARE_MARKET_DATA_SQL),
     "project_ticker_history": (prepare.project_ticker_history_job, prepare.PROJECT_TICKER_HISTORY_SQL),
     "project_industry_history": (prepare.project_industry_history_job,

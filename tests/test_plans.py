@@ -65,3 +65,9 @@ def test_industry_report_rolls_up_without_a_join(spark, data_root):
     keys = [k for kind, k in re.findall(r"Exchange (\w+)\(([^)]*)\)", plan) if kind == "hashpartitioning"]
     assert len(keys) == 2 and "ticker#" in keys[1] and "ticker#" not in keys[0]
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize("job", [TR.window_running_last_close_job, QR.duplicate_price_rows_job,
+                                 FR.late_bar_corrections_job])
+def test_one_shuffle_serves_both_steps(spark, data_root, job):
+    assert _plan(job(spark, f"{data_root}/sf0.001")).count("Exchange hashpartitioning") == 1

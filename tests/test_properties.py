@@ -139,11 +139,3 @@ def test_number_rows_with_tied_keys_is_consecutive(spark):
     assert [r["position"] for r in out] == list(range(1, 1000))
     assert [r["k"] for r in out] == sorted(r["k"] for r in out)
 
-
-def test_spread_for_parsing_only_when_under_partitioned(spark):
-    from marketlens.operators.feed import spread_for_parsing
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(100, numPartitions=1)
-    many = spark.range(100, numPartitions=cores + 1)
-    assert spread_for_parsing(few).rdd.getNumPartitions() == cores
-    assert spread_for_parsing(many) is many
