@@ -10,7 +10,7 @@ tabs.  Rejected lines carry the first failed reason: ``field_count``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.csvline import (
@@ -144,3 +144,24 @@ def latest_bar_per_day(bars: DataFrame) -> DataFrame:
     payload = F.struct(*[c for c in bars.columns if c not in ("ticker", "date")])
     latest = bars.groupBy("ticker", "date").agg(F.max_by(payload, order).alias("_bar"))
     return latest.select("ticker", "date", "_bar.*")
+
+
+def missing_bars(bars: DataFrame) -> DataFrame:
+    """(ticker, gap_start, gap_end, n_missing): runs of trading days that a ticker has no bar for.
+
+    A trading day is a date with a bar of any ticker.  Only days between a ticker's
+    first and last bar can be missing.  Every trading day knows its number and its
+    neighbours, so a gap follows from two bars that stand next to each other and
+    missing days are never listed one by one.  The ticker-days are materialised
+    once: they give both the calendar and the bars.
+    """
+    held = bars.select("ticker", "date").distinct().checkpoint(eager=True)
+    every_day = Window.orderBy("date")  # one row per calendar day, so one task holds them easily
+    calendar = held.select("date").distinct().select(
+        "date", F.row_number().over(every_day).cast("bigint").alias("number"),
+        F.lag("date").over(every_day).alias("day_before"), F.lead("date").over(every_day).alias("day_after"))
+    last = F.lag(F.struct("number", "day_after")).over(Window.partitionBy("ticker").orderBy("date"))
+    steps = held.join(calendar, "date").withColumn("last", last)
+    return (steps.where(F.col("number") > F.col("last.number") + 1)
+            .select("ticker", F.col("last.day_after").alias("gap_start"), F.col("day_before").alias("gap_end"),
+                    (F.col("number") - F.col("last.number") - 1).alias("n_missing")))

@@ -174,6 +174,11 @@ def ticker_report_from_feed_lines_job(spark: SparkSession, data_dir: str) -> Dat
     return ticker_report_from_feed_lines(_lines(spark, data_dir))
 
 
+def feed_missing_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days for which the feed never delivered a valid bar of a ticker."""
+    return FD.missing_bars(FD.accepted_bars(_lines(spark, data_dir)))
+
+
 # Expected results in DuckDB SQL over the feed registered as a view.  The split
 # uses the same field grammar as the Spark expressions (leftmost alternative
 # first), evaluated by DuckDB's own regular-expression engine.
@@ -302,6 +307,22 @@ SELECT ticker, year,
 FROM yearly
 """
 
+FEED_MISSING_BARS_SQL = f"""
+WITH bars AS (
+  SELECT DISTINCT ticker_t AS ticker, date_v AS date FROM ({FEED_CLASSIFIED_SQL}) WHERE status = 'accepted'
+), days AS (
+  SELECT date, row_number() OVER (ORDER BY date) AS number FROM (SELECT DISTINCT date FROM bars)
+), spans AS (
+  SELECT ticker, min(date) AS first, max(date) AS last FROM bars GROUP BY ticker
+), missing AS (
+  SELECT s.ticker, d.date, d.number FROM spans s JOIN days d ON d.date BETWEEN s.first AND s.last
+  ANTI JOIN bars b ON b.ticker = s.ticker AND b.date = d.date
+)
+SELECT ticker, min(date) AS gap_start, max(date) AS gap_end, count(*) AS n_missing
+FROM (SELECT *, number - row_number() OVER (PARTITION BY ticker ORDER BY number) AS run FROM missing)
+GROUP BY ticker, run
+"""
+
 
 MEASURES = ("min_price", "max_price", "avg_volume", "pct_change")
 

@@ -3,8 +3,11 @@
 import datetime
 import math
 
+from marketlens.operators import feed as FD
 from marketlens.operators import industry as I
+from marketlens.operators import returns as R
 from marketlens.operators import ticker as T
+from marketlens.plans import feed_reports as FR
 from marketlens.plans import industry_reports as IR
 from marketlens.plans import prepare as P
 from marketlens.schemas import INDUSTRY_HISTORY, LISTED_COMPANIES, TICKER_HISTORY
@@ -198,3 +201,57 @@ def test_industry_membership_changes(spark):
     got = _rows(I.industry_membership_changes(spark.createDataFrame(rows, INDUSTRY_HISTORY)),
                 "ticker", "industry", "first_year", "last_year", "n_rows")
     assert got == [("MOV", "REGIONAL LENDERS", 2017, 2017, 1), ("MOV", "Regional Lenders", 2015, 2016, 2)]
+
+
+def test_risk_report_follows_dates_and_skips_unusable_closes(spark):
+    rows = [("AAA", c, d) for c, d in [
+        (100.0, D(2016, 12, 30)), (90.0, D(2017, 1, 4)), (110.0, D(2017, 1, 3)), (80.0, D(2017, 1, 4)),
+        (float("nan"), D(2017, 1, 5)), (0.0, D(2017, 1, 6)), (None, D(2017, 1, 7)), (99.0, D(2017, 1, 9))]]
+    got = _rows(R.ticker_risk_report(spark.createDataFrame(rows, "ticker string, close double, date date")),
+                "ticker", "year", "n_returns", "volatility", "max_drawdown")
+    # 2017: 110, 90 (the greater close of its day), 99 after 100: +10 %, -18.18 %, +10 %
+    _assert_rows(got, [("AAA", 2016, 0, None, 0.0), ("AAA", 2017, 3, 16.2709, 18.1818)], tol=1e-4)
+
+
+def test_price_index_ignores_joining_members(spark):
+    rows = [("OIL", "AAA", 10.0, D(2017, 1, 2)), ("OIL", "AAA", 11.0, D(2017, 1, 3)), ("OIL", "BBB", 500.0, D(2017, 1, 3)),
+            ("OIL", "BBB", 400.0, D(2017, 1, 4)), ("OIL", "AAA", 11.0, D(2017, 1, 4)), ("OIL", "CCC", 1.0, D(2017, 1, 5)),
+            (None, "AAA", 1.0, D(2017, 1, 5))]
+    got = _rows(R.industry_price_index(spark.createDataFrame(rows, "industry string, ticker string, close double, date date")),
+                "date", "n_returns", "index_level")
+    _assert_rows(got, [(D(2017, 1, 2), 0, 100.0), (D(2017, 1, 3), 1, 110.0), (D(2017, 1, 4), 2, 99.0),
+                       (D(2017, 1, 5), 0, 99.0)], tol=1e-9)
+
+
+def test_trends_need_three_years_in_a_row(spark):
+    changes = {"B": {2010: 7.5, 2011: 20.0, 2012: -0.01, 2013: 5.0}, "A": {2010: 0.0, 2011: 29.99, 2012: -10.0},
+               "C": {2010: 1.0, 2011: None, 2012: 1.0, 2014: 1.0}}
+    report = spark.createDataFrame([(t, y, c) for t, ys in changes.items() for y, c in ys.items()],
+                                   "ticker string, year int, pct_change double")
+    assert sorted(map(tuple, R.common_trend_groups(report).collect())) == [
+        (2010, 0, 20, -10, 2, ["A", "B"]), (2011, 20, -10, 0, 1, ["B"])]
+
+
+def test_missing_bars_are_runs_of_trading_days(spark):
+    days = {"ALL": [2, 3, 4, 5, 9, 10], "GAP": [2, 5, 10, 10], "LATE": [9, 10]}  # no trading on the 6th to 8th
+    bars = spark.createDataFrame([(t, D(2017, 1, d)) for t, ds in days.items() for d in ds], "ticker string, date date")
+    assert sorted(map(tuple, FD.missing_bars(bars).collect())) == [
+        ("GAP", D(2017, 1, 3), D(2017, 1, 4), 2), ("GAP", D(2017, 1, 9), D(2017, 1, 9), 1)]
+
+
+def test_liquidity_places_are_never_shared(spark):
+    rows = [("OIL", t, c, v, D(2017, 1, 3)) for t, c, v in [
+        ("BBB", 2.0, 10), ("AAA", 4.0, 5), ("CCC", 9.0, 9), ("CCC", None, 9), ("DDD", float("nan"), 1), ("EEE", 1.0, None)]]
+    df = spark.createDataFrame([*rows, (None, "AAA", 9.0, 9, D(2017, 1, 3))],
+                               "industry string, ticker string, close double, volume bigint, date date")
+    assert _rows(I.yearly_liquidity_ranking(df), "liquidity_rank", "ticker", "mean_traded_value") == [
+        (1, "CCC", 81.0), (2, "AAA", 20.0), (3, "BBB", 20.0)]
+
+
+def test_reconciliation_tells_sides_and_differences(spark):
+    schema = "ticker string, year int, min_price double, max_price double, avg_volume double, pct_change double"
+    old = spark.createDataFrame([("A", 2017, 1.0, 2.0, 3.0, None), ("B", 2017, 1.0, 2.0, 3.0, 4.0), ("C", 2017, 1.0, 2.0, 3.0, 4.0)], schema)
+    new = spark.createDataFrame([("A", 2017, 1.0, 2.0, 3.0, None), ("B", 2017, 1.0, 2.5, 3.0, None), ("D", 2017, 1.0, 2.0, 3.0, 4.0)], schema)
+    assert _rows(FR.reconcile_reports(old, new), "ticker", "status", "max_price_diff", "pct_change_diff") == [
+        ("A", "equal", 0.0, None), ("B", "different", 0.5, None), ("C", "history_only", None, None),
+        ("D", "feed_only", None, None)]

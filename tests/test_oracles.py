@@ -6,6 +6,7 @@ from marketlens.plans import feed_reports as feed
 from marketlens.plans import industry_reports as industry
 from marketlens.plans import prepare
 from marketlens.plans import quality_reports as quality
+from marketlens.plans import return_reports as returns
 from marketlens.plans import ticker_reports as ticker
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -75,8 +76,8 @@ PAIRS = {
                                  industry.INDUSTRY_LABEL_CONFLICTS_SQL),
 }
 
-# Quality and feed jobs follow the naming rule <name>_job / <NAME>_SQL.
-for _module in (quality, feed):
+# Quality, feed and return jobs follow the naming rule <name>_job / <NAME>_SQL.
+for _module in (quality, feed, returns):
     for _attr in dir(_module):
         if _attr.endswith("_job") and hasattr(_module, _attr[:-4].upper() + "_SQL"):
             _sql = getattr(_module, _attr[:-4].upper() + "_SQL")
