@@ -25,6 +25,7 @@ from marketlens.functions.csvline import (
 )
 
 HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
+REASONS = ("field_count", "bad_date", "bad_number")
 BAR_COLUMNS = ["ticker", "close", "low", "high", "volume", "date", "name"]
 
 

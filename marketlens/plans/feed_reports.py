@@ -3,7 +3,7 @@ and the line-oriented ticker job."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import fixed_two_decimals, pct_change, round_half_up
@@ -88,38 +88,38 @@ def ticker_report_from_feed_lines(lines: DataFrame) -> DataFrame:
     return ticker_report_lines(FD.accepted_bars(lines))
 
 
-def rejected_counts(lines: DataFrame) -> DataFrame:
-    """(reason, n_lines): how many lines failed each validation."""
-    return (FD.classify_feed_lines(lines).where(F.col("status") == FD.REJECTED)
-            .groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines")))
+def _counts_by_reason(rejected: DataFrame) -> DataFrame:
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def run_feed_validation(spark: SparkSession, lines_path: str, bars_dir: str,
                         quarantine_dir: str) -> DataFrame:
     """Job entry point of the batch ingest: validated bars and quarantined lines.
 
-    Each line is classified once; the classification is checkpointed and both
-    outputs are written from it (Parquet, replacing earlier output).  Returns the
-    rejected-line counts by reason.
+    Both outputs (Parquet, replacing earlier output) come from a pass of their own
+    over the lines: parsing twice costs less than storing a classified copy of the
+    feed.  Returns the rejected-line counts by reason.
     """
     lines = spark.read.schema(PRICE_FEED_LINES).parquet(lines_path)
-    classified = FD.classify_feed_lines(lines).checkpoint(eager=True)
-    (classified.where(F.col("status") == FD.ACCEPTED)
-     .select("line_id", "source_file", *FD.BAR_COLUMNS).write.mode("overwrite").parquet(bars_dir))
-    rejected = classified.where(F.col("status") == FD.REJECTED)
-    (rejected.select("line_id", "source_file", "line_no", "line", "reason")
-     .write.mode("overwrite").parquet(quarantine_dir))
-    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
+    FD.accepted_bars(lines).write.mode("overwrite").parquet(bars_dir)
+    rejected = FD.rejected_lines(lines)
+    rejected.write.mode("overwrite").parquet(quarantine_dir)
+    return _counts_by_reason(spark.read.schema(rejected.schema).parquet(quarantine_dir))
 
 
 def run_ticker_report_from_feed_lines(spark: SparkSession, lines_path: str,
                                       output_dir: str) -> DataFrame:
     """Job entry point: feed lines in (Parquet), report lines out as a text folder
-    (replacing earlier output).  Returns the rejected-line counts by reason."""
+    (replacing earlier output).  Returns the rejected-line counts by reason, which
+    are observed while the report is written, so every line is parsed once; a task
+    repeated after the loss of an executor can count its lines again."""
     lines = spark.read.schema(PRICE_FEED_LINES).parquet(lines_path)
-    report = ticker_report_from_feed_lines(lines)
+    seen = Observation()
+    classified = FD.classify_feed_lines(lines).observe(
+        seen, *[F.count_if(F.col("reason") == reason).alias(reason) for reason in FD.REASONS])
+    report = ticker_report_lines(classified.where(F.col("status") == FD.ACCEPTED).select(*FD.BAR_COLUMNS))
     report.select("report_line").write.mode("overwrite").text(output_dir)
-    return rejected_counts(lines)
+    return spark.createDataFrame([(r, n) for r, n in seen.get.items() if n], "reason string, n_lines bigint")
 
 
 # Job functions over a data folder.

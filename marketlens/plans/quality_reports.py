@@ -66,17 +66,16 @@ def run_bar_check(spark: SparkSession, prices_path: str, passing_dir: str,
                   quarantine_dir: str) -> DataFrame:
     """Job entry point: split raw prices into plausible bars and a quarantine.
 
-    Every row gets its first failed check (or none) in one pass over the
-    prices; the classified rows are checkpointed so both outputs come from the
-    same computation.  Passing rows keep the price columns; quarantined rows add
-    ``reason``.  Returns the quarantined-row counts by reason.
+    Passing rows keep the price columns; quarantined rows add ``reason``, the first
+    failed check.  Each output takes a pass over the prices, which is cheaper than
+    storing a classified copy of them.  Returns the quarantined-row counts by reason.
     """
     prices = read_input(spark, prices_path, "stock_prices")
-    checked = prices.withColumn("reason", Q.bar_check_reason(prices)).checkpoint(eager=True)
+    checked = prices.withColumn("reason", Q.bar_check_reason(prices))
     checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(passing_dir)
     bad = checked.where(F.col("reason").isNotNull())
     bad.write.mode("overwrite").parquet(quarantine_dir)
-    return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    return spark.read.schema(bad.schema).parquet(quarantine_dir).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def limit_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from marketlens import cli
 from marketlens.schemas import INDUSTRY_HISTORY
+from marketlens.streaming.feed_stream import read_bars_table, read_current_bars, read_report
 
 
 def test_ticker_report_command(spark, scratch, data_root):
@@ -21,3 +22,41 @@ def test_industry_report_set_command(spark, scratch, data_root):
     for name in ("industry_change", "top_gainer", "volume_leader"):
         assert spark.read.option("header", True).csv(f"{out}/{name}").count() > 0
     assert INDUSTRY_HISTORY.fieldNames()[0] == "ticker"
+
+
+def test_prepared_inputs_feed_every_report_command(spark, scratch, data_root):
+    data, out = f"{data_root}/sf0.001", f"{scratch}/out"
+    prices, companies = f"{data}/stock_prices.parquet", f"{data}/listed_companies.parquet"
+    cli.main(["prepare", "--prices", prices, "--companies", companies, "--output", f"{out}/prepared"])
+    tickers, industries = f"{out}/prepared/ticker_history", f"{out}/prepared/industry_history"
+    tag = scratch.rsplit("-", 1)[1]
+    commands = {
+        "ticker-report": ["--input", tickers],
+        "ticker-report-from-prices": ["--prices", prices, "--companies", companies],
+        "ticker-report-windowed": ["--input", tickers, "--table", f"t_{tag}", "--table-location", f"{out}/t"],
+        "ticker-report-reverse": ["--input", tickers],
+        "industry-report": ["--input", industries],
+        "industry-top-gainers": ["--input", industries, "--k", "3"],
+        "industry-moves": ["--input", industries, "--table", f"i_{tag}", "--table-location", f"{out}/i"],
+    }
+    for name, options in commands.items():
+        cli.main([name, *options, "--output", f"{out}/{name}"])
+        assert spark.read.text(f"{out}/{name}").count() > 0, name
+    assert sorted(spark.read.text(f"{out}/ticker-report").collect()) == sorted(
+        spark.read.text(f"{out}/ticker-report-from-prices").collect())
+
+
+def test_feed_commands(spark, scratch, data_root):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    spark.read.parquet(f"{data_root}/odd/price_feed_lines.parquet").write.parquet(landing)
+    cli.main(["feed-validate", "--lines", landing, "--bars", f"{out}/bars", "--quarantine", f"{out}/bad"])
+    cli.main(["feed-report", "--lines", landing, "--output", f"{out}/lines"])
+    cli.main(["feed-ingest", "--landing", landing, "--bars", f"{out}/stream_bars", "--quarantine", f"{out}/stream_bad",
+              "--checkpoint", f"{out}/cp1"])
+    cli.main(["feed-upsert", "--landing", landing, "--bars", f"{out}/current", "--report", f"{out}/state",
+              "--checkpoint", f"{out}/cp2"])
+    cli.main(["feed-volume", "--landing", landing, "--output", f"{out}/volume", "--checkpoint", f"{out}/cp3"])
+    bars = spark.read.parquet(f"{out}/bars")
+    assert bars.count() == read_bars_table(spark, f"{out}/stream_bars").count() > 0
+    assert read_current_bars(spark, f"{out}/current").count() == bars.select("ticker", "date").distinct().count()
+    assert read_report(spark, f"{out}/state").count() == spark.read.text(f"{out}/lines").count()

@@ -110,7 +110,8 @@ def test_feed_report_job(spark, scratch, data_root):
     out = f"{scratch}/lines"
     counts = FR.run_ticker_report_from_feed_lines(
         spark, f"{data_root}/odd/price_feed_lines.parquet", out)
-    assert {r["reason"] for r in counts.collect()} <= {"field_count", "bad_date", "bad_number"}
+    rejected = FR.csv_rejected_rows_job(spark, f"{data_root}/odd").groupBy("reason").count()
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, rejected.collect()))
     lines = spark.read.text(out)
     assert lines.count() == FR.ticker_report_from_feed_lines_job(spark, f"{data_root}/odd").count()
     assert lines.where(F.col("value").contains(",")).count() == lines.count()
