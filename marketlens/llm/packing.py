@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,12 +40,42 @@ SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bi
           "offset bigint, context_size int, step_id bigint")
 
 
+END_MARK = "<|endoftext|>"
+#: White space by Unicode's definition in runs so long that the split pattern would run out of stack.
+_LONG_BLANKS = re.compile(r"(?<![{0}])[{0}]{{100000,}}".format(
+    r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
+
+
+class ByteBpe:
+    """Byte-level tokenizer, from the content of its file of ranks."""
+
+    def __init__(self, ranks: bytes):
+        pairs = (line.split() for line in ranks.splitlines())
+        table = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.texts = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
+                                       special_tokens={END_MARK: len(table)})
+        self.blanks = tiktoken.Encoding("byte_bpe_blanks", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a text.
+
+        A very long run of white space is encoded apart, without its last character
+        where a word follows, as the split pattern leaves that one to the word.
+        """
+        parts, done = [], 0
+        for run in _LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text) and not text.startswith(END_MARK, run.end()))
+            parts += [self._plain(text[done:run.start()]), self.blanks.encode_to_numpy(text[run.start():end])]
+            done = end
+        return np.concatenate([*parts, self._plain(text[done:])]) if parts else self._plain(text)
+
+    def _plain(self, text: str) -> np.ndarray:
+        return self.texts.encode_to_numpy(text, allowed_special="all")
+
+
 @functools.lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    pairs = (line.split() for line in ranks.splitlines())
-    table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
-                             special_tokens={"<|endoftext|>": len(table)})
+def _tokenizer(ranks: bytes) -> ByteBpe:
+    return ByteBpe(ranks)
 
 
 class Packer:
@@ -140,7 +171,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id",
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = functools.partial(_encoding(ranks.value).encode_to_numpy, allowed_special="all")
+        encode = _tokenizer(ranks.value).encode
         packer = Packer(TaskContext.get().partitionId() << 32)
         for batch in batches:
             at = 0
