@@ -14,6 +14,7 @@ import os
 import re
 import unicodedata
 from array import array
+from heapq import heapify, heappop, heappush
 
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from marketlens.llm.common import read_corpus, text_function
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words and fragments that a worker remembers before it starts anew.
 REMEMBERED = 250_000
+#: Symbols from which on a fragment's merges are kept in a queue.
+LONG_FRAGMENT = 100
 #: White space by Unicode's definition; Python's own also counts the four separators U+001C to U+001F.
 _SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
@@ -71,7 +74,9 @@ class WordBpe:
         return [0, *cuts, len(symbols)]
 
     def merge(self, fragment: tuple[str, ...]) -> tuple[str, ...]:
-        """Apply the merges to one fragment, the lowest rank first."""
+        """Apply the merges to one fragment, the lowest rank first and of equals the leftmost."""
+        if len(fragment) > LONG_FRAGMENT:
+            return self.merge_long(fragment)
         parts, rank, none = list(fragment), self.ranks.get, len(self.ranks)
         while len(parts) > 1:
             found = [rank(pair, none) for pair in zip(parts, parts[1:])]
@@ -81,6 +86,27 @@ class WordBpe:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return tuple(parts)
 
+    def merge_long(self, fragment: tuple[str, ...]) -> tuple[str, ...]:
+        """The same with a queue of possible merges, whose time doesn't grow with the square of the length."""
+        parts: list[str | None] = list(fragment)
+        size, rank = len(parts), self.ranks.get
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        queue = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank(pair)) is not None]
+        heapify(queue)
+        while queue:
+            best, i = heappop(queue)
+            j = after[i]
+            if parts[i] is None or j == size or rank((parts[i], parts[j])) != best:
+                continue  # one of the two has been merged meanwhile
+            parts[i], parts[j] = parts[i] + parts[j], None
+            after[i] = k = after[j]
+            if k < size:
+                before[k] = i
+            for left, right in ((before[i], i), (i, k)):
+                if left >= 0 and right < size and (r := rank((parts[left], parts[right]))) is not None:
+                    heappush(queue, (r, left))
+        return tuple(p for p in parts if p is not None)
+
     def word(self, chunk: str) -> tuple[bytes, str]:
         """Packed ids and decoded form of a run without white space."""
         tokens: list[str] = []
