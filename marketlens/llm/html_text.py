@@ -25,6 +25,7 @@ _HIDDEN = "script|style|noscript|template|title|textarea|select|svg|iframe|objec
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?>[^>\"']+|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-z!?][^>]*+>", re.DOTALL | re.IGNORECASE)
+_NO_COMMENT = re.compile("<(?!!--)")
 _BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary
     table tbody td tfoot th thead tr ul""".split())
@@ -76,6 +77,9 @@ def text_lines(html: str) -> list[str]:
             lines.append(line)
         parts.clear()
 
+    # past the last > no tag can end: a < there is text, and isn't looked at as the start of one
+    last = html.rfind(">") + 1
+    html = html[:last] + _NO_COMMENT.sub("&lt;", html[last:])
     for m in _MARKUP.finditer(html):
         if not aside and m.start() > at:
             parts.append(unescape(html[at:m.start()]))

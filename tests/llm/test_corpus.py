@@ -27,7 +27,8 @@ TOKENIZERS = os.environ["TOKENIZER_DIR"]
 LONG = "the cat and the dog " * 20_000
 # invented texts with nulls, blanks, copies, letters beyond ASCII, special token strings and a very long one
 TEXTS = [None, "", " \n\t ", "Hello World", "hello world", "HELLO WORLD", "Ärger É é́ ß İΣ 漢字 😀", LONG, LONG,
-         "a <|endoftext|> b<|startoftext|>", "it's 12,345.67\x1c\x85 don't!!", "x" * 3000, "...", "1 2 3"]
+         "a <|endoftext|> b<|startoftext|>", "it's 12,345.67\x1c\x85 don't!!", "x" * 3000, "...", "1 2 3",
+         "a" + " " * 1_100_000 + "<|endoftext|>" + "\n" * 100_001 + "b", "acgt" * 50_000]
 
 
 @pytest.fixture(scope="module")
@@ -242,3 +243,5 @@ def test_html():
     assert html_text.main_text(plain) == "One.\nTwo."
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p><!-- x") == ""
     assert html_text.main_text("<" * 20_000) == "<" * 20_000
+    assert html_text.main_text("<p>Text</p><!-- <b> left open") == "Text"
+    assert html_text.main_text("<p>Text" + '<a href="' * 50_000).startswith("Text<a href=")
