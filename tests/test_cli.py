@@ -1,9 +1,15 @@
 """The command-line jobs parse their options and write their outputs."""
 
+import os
+import subprocess
+import sys
+
 from marketlens import cli
 from marketlens.schemas import INDUSTRY_HISTORY
 from marketlens.streaming.feed_stream import read_bars_table, read_current_bars, read_report
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 def test_ticker_report_command(spark, scratch, data_root):
     out = f"{scratch}/report"
@@ -60,3 +66,22 @@ def test_feed_commands(spark, scratch, data_root):
     assert bars.count() == read_bars_table(spark, f"{out}/stream_bars").count() > 0
     assert read_current_bars(spark, f"{out}/current").count() == bars.select("ticker", "date").distinct().count()
     assert read_report(spark, f"{out}/state").count() == spark.read.text(f"{out}/lines").count()
+
+
+def test_bar_check_command(spark, scratch, data_root, capsys):
+    prices = f"{data_root}/odd/stock_prices.parquet"
+    cli.main(["bar-check", "--prices", prices, "--passing", f"{scratch}/ok", "--quarantine", f"{scratch}/bad"])
+    bad = spark.read.parquet(f"{scratch}/bad").count()
+    assert spark.read.parquet(f"{scratch}/ok").count() + bad == spark.read.parquet(prices).count()
+    assert sum(int(line.rsplit(": ", 1)[1]) for line in capsys.readouterr().out.splitlines() if "quarantined" in line) == bad
+
+
+def test_report_table_is_rebuilt_by_a_new_process(spark, scratch, data_root):
+    history, table = f"{data_root}/sf0.001/ticker_history.parquet", f"{scratch}/table"
+    command = [sys.executable, "-m", "marketlens", "--master", "local[2]", "report-table", "--input", history,
+               "--table", "yearly_report", "--table-location", table]
+    subprocess.run(command, check=True, cwd=scratch, env={**os.environ, "PYTHONPATH": ROOT})
+    before = sorted(map(tuple, spark.read.parquet(table).collect()), key=str)
+    year = str(before[0][-1])
+    subprocess.run([*command, "--years", year], check=True, cwd=scratch, env={**os.environ, "PYTHONPATH": ROOT})
+    assert sorted(map(tuple, spark.read.parquet(table).collect()), key=str) == before
