@@ -69,6 +69,30 @@ def text_function(returns: str, rows: Callable[[list], list]) -> Callable[[Colum
     return F.arrow_udf(run, returnType=returns).asNondeterministic()
 
 
+def one_row_each(docs: DataFrame, members: DataFrame, id_col: str, key: Column) -> DataFrame:
+    """The row of every group that stays, with all columns of ``docs``.
+
+    ``members`` has a row per document: its ``id``, the ``key`` that column ``key``
+    gives for it, its ``group``, and the group's ``keep_id``.  Where an id is null or
+    repeated, the key tells which of its rows are meant; of several that could
+    stay one does, whichever comes first.
+    """
+    stays = F.col("id").eqNullSafe(F.col("keep_id"))
+    ids = written(members.groupBy("id").agg(F.count("*").alias("rows"), F.max(stays).alias("stays")).where("stays"),
+                  "kept-ids")
+    clear = ids.where("rows = 1 AND id IS NOT NULL").select(F.col("id").alias(id_col))
+    kept = docs.join(clear, id_col, "left_semi").select(docs.columns)
+    unclear = ids.where("rows > 1 OR id IS NULL").select(F.col("id").alias("unclear"))
+    if unclear.isEmpty():
+        return kept
+    meant = (members.where(stays).join(unclear, F.col("id").eqNullSafe(F.col("unclear")), "left_semi")
+             .select(F.col("id").alias("own_id"), F.col("key").alias("own_key"), "group").distinct())
+    rows = (docs.join(unclear, docs[id_col].eqNullSafe(unclear["unclear"]), "left_semi")
+            .select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), key.alias("key")))
+    picked = rows.join(meant, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("key") == F.col("own_key")))
+    return kept.union(picked.dropDuplicates(["group"]).select("row.*"))
+
+
 def bounded_sample(rows: DataFrame, id_col: str, label_col: str, per_label: int, labels: int = 64) -> DataFrame:
     """About ``per_label`` rows of each of the ``labels`` commonest labels, or all if there are fewer.
 

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import delete_at_exit, read_corpus, written
+from marketlens.llm.common import delete_at_exit, one_row_each, read_corpus, written
 from marketlens.session import scratch_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -84,7 +84,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Per document: its id, ``keep_id``, ``keep_file``, ``group_size`` and ``digest``.
 
     Texts are equal when they are identical after lower-casing A-Z; null counts as
-    empty.  Of equal texts the largest id stays.  ``keep_file`` names the file that
+    empty.  Of equal texts the largest id stays; a null id does only where the
+    others are null as well.  Repeated rows count as often as they occur.  ``keep_file`` names the file that
     holds the text that stays, where the input comes from files.  An empty table
     gives an empty result; other columns are ignored.  ``digest`` may be any
     function: texts that share a digest but differ are told apart by their bytes.
@@ -105,7 +106,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     # full bytes of every hit; least and greatest text are combined before the shuffle
     hits = entries.where("rows > 1").select("digest")
-    texts = docs.select(digest(text).alias("digest"), text.alias("text"), F.col(id_col).alias("id"))
+    texts = docs.select(digest(text).alias("digest"), text.alias("text"), F.col(id_col).alias("id"),
+                        F.input_file_name().alias("file"))
     differ = written(texts.select("digest", "text").join(hits, "digest", "left_semi").groupBy("digest")
                      .agg(F.min("text").alias("least"), F.max("text").alias("greatest"))
                      .where("least <> greatest").select("digest"), "digest-clashes")
@@ -113,18 +115,23 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .select("id", "keep_id", "keep_file", F.col("rows").alias("group_size"), "digest"))
     if not differ.isEmpty():
         apart = texts.join(differ, "digest", "left_semi")
-        groups = apart.groupBy("digest", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-        files = rows.select(F.col("id").alias("keep_id"), F.col("file").alias("keep_file")).distinct()
+        groups = apart.groupBy("digest", "text").agg(F.max(F.struct("id", "file")).alias("keep"),
+                                                     F.count("*").alias("group_size"))
         result = result.join(differ, "digest", "left_anti").unionByName(
-            apart.join(groups, ["digest", "text"]).join(files, "keep_id")
-            .select("id", "keep_id", "keep_file", "group_size", "digest"))
+            apart.join(groups, ["digest", "text"])
+            .select("id", F.col("keep.id").alias("keep_id"), F.col("keep.file").alias("keep_file"), "group_size",
+                    "digest"))
     return result.withColumnRenamed("id", id_col)
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns; see :func:`exact_duplicates`."""
-    keep = (exact_duplicates(docs, id_col, text_col).where(F.col(id_col) == F.col("keep_id")).select(id_col))
-    return docs.join(keep, id_col, "left_semi").select(docs.columns)
+    """One document of each text, with all its columns; see :func:`exact_duplicates`.
+
+    Exactly one row of a text stays, also where ids are null or repeated.
+    """
+    members = exact_duplicates(docs, id_col, text_col).select(
+        F.col(id_col).alias("id"), "keep_id", F.col("digest").alias("key"), F.col("digest").alias("group"))
+    return one_row_each(docs, members, id_col, sha256(normalised(F.col(text_col))))
 
 
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import read_corpus, text_function, written
+from marketlens.llm.common import one_row_each, read_corpus, text_function, written
 from marketlens.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -161,12 +161,14 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Per document its id, ``fp`` (bigint) and ``component_id``.
+    """Per document its id, ``fp`` (bigint), ``component_id`` and ``root``.
 
     ``component_id`` is the smallest id that can be reached over fingerprints at
     most ``max_bits`` bits apart.  Null, empty and blank texts share fingerprint 0
-    and are linked like any other.  Repeated ids stay separate rows.  An empty
-    table gives an empty result.  Other columns are ignored.
+    and are linked like any other.  Repeated ids stay separate rows.  A group whose
+    ids are all null has a null ``component_id``; ``root``, one of its fingerprints,
+    names every group.  An empty table gives an empty result.  Other columns are
+    ignored.
     """
     prints = written(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), words).alias("fp")),
                      "fingerprints")
@@ -176,16 +178,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .select("fp", "first", F.coalesce("root", "fp").alias("root")))
     members = written(members, "members")
     lowest = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = members.join(lowest, "root").select("fp", "component_id")
-    return prints.join(named, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+    named = members.join(lowest, "root").select("fp", "component_id", "root")
+    return prints.join(named, "fp").select(F.col("id").alias(id_col), "fp", "component_id", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents whose id is the smallest of their near-duplicate group, all columns kept."""
-    groups = near_duplicate_groups(docs, id_col, text_col, words, max_bits)
-    keep = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(keep, id_col, "left_semi").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group, all columns kept.
+
+    Exactly one row of a group stays, also where ids are null or repeated.
+    """
+    members = near_duplicate_groups(docs, id_col, text_col, words, max_bits).select(
+        F.col(id_col).alias("id"), F.col("component_id").alias("keep_id"), F.col("fp").alias("key"),
+        F.col("root").alias("group"))
+    return one_row_each(docs, members, id_col, fingerprint(F.col(text_col), words))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,23 +82,26 @@ def with_next(rows: DataFrame, id_col: str, columns: list[str], prefix: str = "n
     own.  The first row of a range also visits the range before it, where it
     follows the last row.  What is worked out over all ranges at once, and sent to
     the rows, is two numbers a range, for at most twice ``MOST_RANGES`` ranges; so the
-    rows are shuffled once.  Ids must be unique and not null.
+    rows are shuffled once.  Null ids come after all others; rows with the same id
+    follow each other in the order of a hash of ``columns``.
     """
     low, high, count = rows.agg(F.min(id_col), F.max(id_col), F.count("*")).first()
     if not count:
         return rows.select("*", *(F.col(c).alias(prefix + c) for c in columns))
+    low, high = (0, 0) if low is None else (low, high)
+    known = f"coalesce(`{id_col}`, {low - 1}L)"
     width = max(1, (high - low + 1) * max(window_docs, count // MOST_RANGES) // count)
-    part = F.expr(f"({high}L - `{id_col}`) div {width}L")
+    part = F.expr(f"({high}L - {known}) div {width}L")
     everything = Window.orderBy("part")
-    guests = (rows.groupBy(part.alias("part")).agg(F.max(id_col).alias("head"))
+    guests = (rows.groupBy(part.alias("part")).agg(F.max(F.expr(known)).alias("head"))
               .withColumn("last", F.max("part").over(Window.partitionBy(F.lit(0))))
               .select("head", F.coalesce(F.lag("part").over(everything), "last").alias("visits")))
     own, visit = F.struct(part.alias("part"), F.lit(False).alias("guest")), F.struct(
         F.col("visits").alias("part"), F.lit(True).alias("guest"))
-    placed = (rows.join(F.broadcast(guests), rows[id_col] == guests["head"], "left")
+    placed = (rows.join(F.broadcast(guests), F.expr(known) == guests["head"], "left")
               .select(*rows.columns, F.explode(F.when(F.col("visits").isNull(), F.array(own))
                                                .otherwise(F.array(own, visit))).alias("place")))
-    order = Window.partitionBy("place.part").orderBy("place.guest", F.desc(id_col))
+    order = Window.partitionBy("place.part").orderBy("place.guest", F.expr(known).desc(), F.xxhash64(*columns))
     following = F.lead(F.struct(*columns)).over(order)
     return (placed.withColumn("following", following).where(~F.col("place.guest"))
             .select(*rows.columns, *(F.col(f"following.{c}").alias(prefix + c) for c in columns)))

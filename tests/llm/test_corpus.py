@@ -232,6 +232,19 @@ def test_next_row_is_found_across_ranges(spark, ids):
     assert got == {i: str(j) for i, j in zip(order, order[1:] + order[:1])}
 
 
+def test_next_row_with_null_and_repeated_ids(spark):
+    for ids in ([None, None, None], [None, 3, 3, 3, 9, None, 9, 1]):
+        rows = spark.createDataFrame([(i, str(n)) for n, i in enumerate(ids)], "doc_id bigint, t string")
+        got = {r.t: r.next_t for r in spotsigs.with_next(rows, "doc_id", ["t"], window_docs=2).collect()}
+        seen, at = [], "0"
+        while at not in seen:  # a ring through all rows, with falling ids
+            seen.append(at)
+            at = got[at]
+        order = [ids[int(t)] or 0 for t in seen]
+        assert len(seen) == len(ids) and sum(a < b for a, b in zip(order, order[1:] + order[:1])) <= 1
+
+
+
 def test_html():
     page = """<html><head><title>No</title><script>var a="<p>no</p>"</script></head><body class="has-sidebar">
         <header><h2>Site name</h2></header><nav><ul><li>Home<li>About</ul></nav><div class="cookie-notice">Accept?</div>
