@@ -4,7 +4,9 @@ Markup is stripped to one line per block element.  Over the lines, text lengths
 summed in a sliding window: the sum surges where the article begins and dives to
 nothing where it ends, and the stretch with the most text is kept.  Menus, adverts,
 forms, comments and the like count as lines without text, whatever their length,
-and the edges of an article element as several.
+and the edges of an article element as several.  Inside an article element nothing
+parts the text: it is kept as a whole, and so are articles that follow each other
+without other text between them.
 """
 
 from __future__ import annotations
@@ -70,7 +72,9 @@ def text_lines(html: str) -> list[str]:
     """One line per block in page order; empty lines stand for what is no article text."""
     lines: list[str] = []
     parts: list[str] = []
-    aside, depth, mains, at = "", 0, 0, 0
+    aside, depth, at = "", 0, 0
+    mains: list[str] = []  # the article and main elements that are open
+    left = -1  # number of lines when the last of them was closed
 
     def close() -> None:
         if line := " ".join("".join(parts).split()):
@@ -101,13 +105,23 @@ def text_lines(html: str) -> list[str]:
             parts.append(" ")
         elif tag in _BLOCKS:
             close()
-            if tag in _MAIN:
-                lines += [""] * WINDOW_LINES
-                mains = max(0, mains + (-1 if ends else 1))
-        if not ends and tag not in _VOID and (tag == "head" or is_aside(tag, m[4] or "", mains > 0)):
+        if not ends and tag not in _VOID and (tag == "head" or is_aside(tag, m[4] or "", bool(mains))):
             close()
-            lines.append("")
+            if not mains:
+                lines.append("")
             aside, depth = tag, 1
+        elif tag in _MAIN and not ends:
+            if not mains and left >= 0 and not any(lines[left:]):
+                del lines[left:]
+            elif not mains:
+                lines += [""] * WINDOW_LINES
+            mains.append(tag)
+        elif tag in mains:
+            while mains.pop() != tag:
+                pass
+            if not mains:
+                left = len(lines)
+                lines += [""] * WINDOW_LINES
     if not aside:
         parts.append(unescape(html[at:]))
     close()

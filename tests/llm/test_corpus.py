@@ -258,3 +258,15 @@ def test_html():
     assert html_text.main_text("<" * 20_000) == "<" * 20_000
     assert html_text.main_text("<p>Text</p><!-- <b> left open") == "Text"
     assert html_text.main_text("<p>Text" + '<a href="' * 50_000).startswith("Text<a href=")
+
+
+def test_html_article_is_kept_whole():
+    asides = "<button>Like</button>" * 4 + "<div class=ad>Buy</div><div class=newsletter>Join</div><div id=share>Share</div>"
+    teaser = '<article class="related"><p>Another story</p></article>'
+    for between in (asides, teaser, teaser * 3):
+        page = f"<div>Site</div><article><p>First part.</p>{between}<p>Second part, longer.</p></article><div>Imprint</div>"
+        assert html_text.main_text(page) == "First part.\nSecond part, longer."
+    page = "<main><h1>Headline</h1><p>Lead</p><article><p>One.</p></article><article><p>Two, longer.</p></article></main><p>End</p>"
+    assert html_text.main_text(page) == "Headline\nLead\nOne.\nTwo, longer."
+    page = "<p>Top</p><article><p>One.</p></article> <div class=ad>Buy</div><article><p>Two, longer.</p></article><p>End</p>"
+    assert html_text.main_text(page) == "One.\nTwo, longer."
