@@ -41,31 +41,82 @@ _ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising bann
     newsletter subscribe subscription signup login share sharing social related recommended recommendations comment comments
     reply replies respond disqus footer header masthead topbar toolbar pagination pager widget search copyright disclaimer
     contentinfo complementary""".split())
+#: The words that count for an article, or for what holds one: comments, teasers and adverts can be articles as well.
+_TEASER_WORDS = frozenset("""ad ads advert sponsored promo comment comments reply replies respond disqus related recommended
+    recommendations""".split())
+#: What follows one of these in a name is a property of the element, not what it is.
+_PROPERTY = frozenset("has have no non not with without hide show".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDES = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?(?:false|until))|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def is_aside(tag: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element stands beside the article rather than in it.
+def aside_words(tag: str, attributes: str) -> set[str]:
+    """Words in an element's class, id and role that say it stands beside the article."""
+    if not attributes or tag in ("html", "body", "main"):
+        return set()
+    found = set()
+    for m in _NAMES.finditer(attributes):
+        for name in next(filter(None, m.groups()), "").split():
+            for word in map(str.lower, _NAME_WORD.findall(name)):
+                if word in _PROPERTY:
+                    break
+                found.add(word)
+    return found & (_TEASER_WORDS if tag == "article" else _ASIDE_WORDS)
+
+
+def is_hidden(tag: str, attributes: str) -> bool:
+    """Whether an element other than those around everything is marked as not shown."""
+    return bool(attributes and tag not in ("html", "body", "main") and _HIDES.search(
+        re.sub(r"\b(?:class|id)\s*=\s*(?:\"[^\"]*\"|'[^']*')", "", attributes)))
+
 
-    The header of an article holds its title and is kept.  What surrounds
-    everything is never judged by its class names, and an article only as a comment,
-    teaser or advert.
+def text_holders(html: str) -> set[int]:
+    """Where the elements start that hold the article although their names say otherwise.
+
+    These are the ones with a main or article element inside or, where no article
+    stands beside them, with most of the page's text.  Comments and teasers can be
+    articles themselves: what is named so never holds the article beside another.
     """
-    if tag in _ASIDE and not (tag == "header" and in_main):
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    if _HIDES.search(re.sub(r"\b(?:class|id)\s*=\s*(?:\"[^\"]*\"|'[^']*')", "", attributes)):
-        return True
-    names = " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(attributes))
-    words = {w.lower() for w in _NAME_WORD.findall(names)} & _ASIDE_WORDS
-    if tag == "article":
-        words &= {"ad", "ads", "advert", "sponsored", "promo", "comment", "comments", "reply", "related"}
-    if in_main and tag == "header":
-        words.discard("header")
-    return bool(words)
+    # per tag, the open elements: None, or start, words, and text, articles, mains and open articles before it
+    still: dict[str, list[tuple | None]] = {}
+    ended: list[tuple] = []
+    text = articles = mains = inside = at = 0
+
+    def end(element: tuple | None) -> None:
+        if element:
+            start, words, *before, around = element
+            ended.append((start, words, text - before[0], articles - before[1], mains - before[2], around))
+
+    for m in _MARKUP.finditer(html):
+        text += len(html[at:m.start()].strip())
+        at = m.end()
+        if m[3] is None or (tag := m[3].lower()) in _VOID:
+            continue
+        if m[2]:
+            if still.get(tag):
+                end(still[tag].pop())
+                inside -= tag in _MAIN
+            continue
+        words = aside_words(tag, m[4] or "")
+        still.setdefault(tag, []).append((m.start(), words, text, articles, mains, inside) if words else None)
+        inside += tag in _MAIN
+        articles += tag == "article" and not words
+        mains += tag == "main"
+    text += len(html[at:].strip())
+    for elements in still.values():
+        for element in elements:
+            end(element)
+    holders = set()
+    for start, words, size, own, main, around in ended:
+        beside = articles + mains - own - main - around
+        if words & _TEASER_WORDS:
+            holds = beside <= 0 and (own and not around or size > (0.5 if own else 0.9) * text)
+        else:
+            holds = own or beside <= 0 and size > 0.5 * text
+        if main or holds:
+            holders.add(start)
+    return holders
 
 
 def text_lines(html: str) -> list[str]:
@@ -84,6 +135,19 @@ def text_lines(html: str) -> list[str]:
     # past the last > no tag can end: a < there is text, and isn't looked at as the start of one
     last = html.rfind(">") + 1
     html = html[:last] + _NO_COMMENT.sub("&lt;", html[last:])
+    holders: set[int] | None = None  # looked up when the first name says aside
+
+    def is_aside(tag: str, attributes: str, start: int) -> bool:
+        nonlocal holders
+        titles = tag == "header" and bool(mains)  # the header of an article holds its title
+        if tag == "head" or tag in _ASIDE and not titles or is_hidden(tag, attributes):
+            return True
+        if not aside_words(tag, attributes) - ({"header"} if titles else set()):
+            return False
+        if holders is None:
+            holders = text_holders(html)
+        return start not in holders
+
     for m in _MARKUP.finditer(html):
         if not aside and m.start() > at:
             parts.append(unescape(html[at:m.start()]))
@@ -105,7 +169,7 @@ def text_lines(html: str) -> list[str]:
             parts.append(" ")
         elif tag in _BLOCKS:
             close()
-        if not ends and tag not in _VOID and (tag == "head" or is_aside(tag, m[4] or "", bool(mains))):
+        if not ends and tag not in _VOID and is_aside(tag, m[4] or "", m.start()):
             close()
             if not mains:
                 lines.append("")

@@ -270,3 +270,18 @@ def test_html_article_is_kept_whole():
     assert html_text.main_text(page) == "Headline\nLead\nOne.\nTwo, longer."
     page = "<p>Top</p><article><p>One.</p></article> <div class=ad>Buy</div><article><p>Two, longer.</p></article><p>End</p>"
     assert html_text.main_text(page) == "One.\nTwo, longer."
+
+
+def test_html_names_do_not_hide_the_article():
+    comments = "<div id=comments><article class=comment>What a reader says is longer than all of the article.</article></div>"
+    for name in ("has-sidebar", "no-comments", "header-fixed", "page noComments", "widget"):
+        for tag in ("article", "main", "div"):
+            page = f"<div>Site</div><div class='{name}'><{tag}><p>The story begins.</p><p>It ends.</p></{tag}></div>"
+            assert html_text.main_text(page).endswith("The story begins.\nIt ends."), (name, tag)
+        page = f"<div class='{name}'><article><p>The story.</p></article>{comments}</div>"
+        assert html_text.main_text(page) == "The story."
+    menu = "<div class=menu>" + "<a>Page</a> " * 50 + "</div>"
+    assert html_text.main_text(f"{menu}<article>The story.</article>") == "The story."
+    related = "<div class=related><article><p>Another story.</p></article></div>"
+    assert html_text.main_text(f"<main><article><p>The story.</p></article>{related}</main>") == "The story."
+    assert html_text.main_text("<p>The story.</p><div class='sidebar has-border'>Links</div>") == "The story."
