@@ -93,15 +93,13 @@ def one_row_each(docs: DataFrame, members: DataFrame, id_col: str, key: Column)
     return kept.union(picked.dropDuplicates(["group"]).select("row.*"))
 
 
-def bounded_sample(rows: DataFrame, id_col: str, label_col: str, per_label: int, labels: int = 64) -> DataFrame:
-    """About ``per_label`` rows of each of the ``labels`` commonest labels, or all if there are fewer.
+def bounded_sample(rows: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of every label, or all if there are fewer; rows without a label are left out.
 
-    Rows are drawn by a hash of their id: the same rows every time, without a
-    shuffle.  For fitting models only.
+    Rows are drawn by a hash of their id: the same rows every time, and only the
+    labels' counts are shuffled.  For fitting models only.
     """
-    counts = rows.groupBy(label_col).count().orderBy(F.desc("count"), label_col).limit(labels).collect()
-    share = F.lit(False)
-    for label, count in counts:
-        drawn = F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1 << 30)) < int(min(1, per_label / count) * (1 << 30))
-        share = share | ((F.col(label_col) == F.lit(label)) & drawn)
-    return rows.where(share)
+    share = F.least(F.lit(1.0), F.lit(float(per_label)) / F.count("*"))
+    limits = rows.groupBy(label_col).agg(F.floor(share * (1 << 30)).alias("draw_below"))
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1 << 30)) < F.col("draw_below")
+    return rows.join(F.broadcast(limits), label_col).where(drawn).select(rows.columns)

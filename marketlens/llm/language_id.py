@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters over n-grams.
 
-One table of bit masks serves as a Bloom filter for every language at once: row r
-holds bit l if language l set position r.  Looking an n-gram up is one AND over a
+One table of bit masks serves as a Bloom filter for 64 languages at once: row r
+holds bit l if language l set position r.  There are as many tables as the languages need.  Looking an n-gram up is one AND over a
 few rows and gives the mask of all languages that contain it.  Counting the bits
 over a text gives each language's matches; the share that a filter as full as
 this one matches by chance is taken off before the languages are compared.
@@ -48,24 +48,29 @@ def _positions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The shared table; bit l of a row belongs to ``languages[l]``."""
+    """The tables, one for every 64 languages; bit b of table t belongs to ``languages[64 * t + b]``."""
 
     languages: list[str]
-    table: np.ndarray
+    tables: np.ndarray
 
     @classmethod
     def build(cls, members: dict[str, np.ndarray]) -> LanguageFilters:
         """From the n-grams of each language."""
-        languages, table = sorted(members), np.zeros(ROWS, np.uint64)
-        for bit, language in enumerate(languages):
+        languages = sorted(members)
+        tables = np.zeros((-(-len(languages) // 64), ROWS), np.uint64)
+        for number, language in enumerate(languages):
             for rows in _positions(members[language]):
-                table[rows] |= np.uint64(1 << bit)
-        return cls(languages, table)
+                tables[number // 64, rows] |= np.uint64(1 << number % 64)
+        return cls(languages, tables)
+
+    def _counts(self, masks: list[np.ndarray] | np.ndarray) -> np.ndarray:
+        """Per language, how many of the masks hold its bit."""
+        return np.array([np.count_nonzero(masks[number // 64] & np.uint64(1 << number % 64))
+                         for number in range(len(self.languages))])
 
     def by_chance(self) -> np.ndarray:
         """Per language, the share of foreign n-grams that its filter matches."""
-        full = [np.count_nonzero(self.table & np.uint64(1 << bit)) / ROWS for bit in range(len(self.languages))]
-        return np.minimum(np.array(full) ** 2, 0.99)
+        return np.minimum((self._counts(self.tables) / ROWS) ** 2, 0.99)
 
     def identify(self, text: str | None, chance: np.ndarray) -> tuple[str, float, float]:
         """Language, its share of all languages' matches, and the share of the n-grams that it explains.
@@ -76,16 +81,15 @@ class LanguageFilters:
         if not text or not self.languages or not _LETTER.search(text):
             return UNDETERMINED, 0.0, 0.0
         first, second = _positions(ngrams(text))
-        masks = self.table[first] & self.table[second]
-        matches = np.array([np.count_nonzero(masks & np.uint64(1 << bit)) for bit in range(len(self.languages))])
-        evidence = np.maximum((matches / len(masks) - chance) / (1 - chance), 0)
+        matches = self._counts([table[first] & table[second] for table in self.tables])
+        evidence = np.maximum((matches / len(first) - chance) / (1 - chance), 0)
         best = int(evidence.argmax())
         return self.languages[best], float(evidence[best] / max(evidence.sum(), 1e-9)), float(evidence[best])
 
 
 def learn_filters(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageFilters:
-    """Fill the filters from about ``sample_docs`` whole documents of each of up to 64 languages.
+    """Fill the filters from about ``sample_docs`` whole documents of every language.
 
     Rows without a text or a language are passed over.
     """
@@ -106,10 +110,12 @@ def learn_filters(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
                                            pa.array(n, pa.int64())], names=["lang", "gram", "n"])
 
     counts = (sample.mapInArrow(count, "lang string, gram bigint, n bigint")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT).toPandas())
-    counts["rate"] = counts["n"] / counts.groupby("lang")["n"].transform("sum")
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT).toArrow())
+    # each language's name is held once, not with every n-gram
+    counts = counts.set_column(0, "lang", counts["lang"].dictionary_encode()).to_pandas()
+    counts["rate"] = counts["n"] / counts.groupby("lang", observed=True)["n"].transform("sum")
     counts = counts[counts["rate"] >= LEAST_RATE * counts.groupby("gram")["rate"].transform("max")]
-    return LanguageFilters.build({lang: g["gram"].to_numpy(np.uint32) for lang, g in counts.groupby("lang")})
+    return LanguageFilters.build({lang: g["gram"].to_numpy(np.uint32) for lang, g in counts.groupby("lang", observed=True)})
 
 
 def identify_language(spark: SparkSession, filters: LanguageFilters, text: Column) -> Column:
@@ -127,12 +133,16 @@ def in_language(docs: DataFrame, least_explained: float = 0.1, id_col: str = "do
     """The documents written in one of the languages that the labelled ones are in, all columns kept.
 
     Rejected are texts without a letter and those of whose n-grams no language
-    explains a share of ``least_explained``.
+    explains a share of ``least_explained``.  Where there is nothing to judge by, no
+    labelled document at all or too little text in a document's own language, all
+    texts with a letter stay.
     """
-    found = identify_language(docs.sparkSession, learn_filters(docs, id_col, text_col, lang_col), F.col(text_col))
+    filters = learn_filters(docs, id_col, text_col, lang_col)
+    found = identify_language(docs.sparkSession, filters, F.col(text_col))
+    explained = (F.col("found.lang") != UNDETERMINED) & (F.col("found.explained") >= least_explained)
+    unjudged = ~F.coalesce(F.col(f"row.{lang_col}").isin(filters.languages), F.lit(bool(filters.languages)))
     return (docs.select(F.struct(*docs.columns).alias("row"), found.alias("found"))
-            .where((F.col("found.lang") != UNDETERMINED) & (F.col("found.explained") >= least_explained))
-            .select("row.*"))
+            .where(explained | unjudged & F.col(f"row.{text_col}").rlike(r"\p{L}")).select("row.*"))
 
 
 def held_out(id_col: str = "doc_id", parts: int = 4, part: int = 2) -> Column:

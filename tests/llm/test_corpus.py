@@ -151,6 +151,27 @@ def test_language(spark):
     assert kept.columns == known.columns and kept.count() == 91
 
 
+def test_more_languages_than_bits_in_a_mask(spark):
+    # 70 invented languages, each in letters of its own
+    rows = [(100 * k + i, " ".join(chr(0x4E00 + 40 * k + (i + j) % 9) * 3 for j in range(20)), f"l{k:02}")
+            for k in range(70) for i in range(3 if k else 9)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    filters = language_id.learn_filters(docs)
+    assert len(filters.languages) == 70
+    chance = filters.by_chance()
+    assert all(filters.identify(text, chance)[0] == lang for _, text, lang in rows)
+    assert language_id.in_language(docs).count() == len(rows)
+
+
+def test_documents_stay_where_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "漢字", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in language_id.in_language(docs).collect()) == [1, 4]
+    english = [(i, "the house of my father is old", "en") for i in range(10, 20)]
+    docs = docs.union(spark.createDataFrame([*english, (5, "漢字", "zh")], docs.schema))
+    assert sorted(r.doc_id for r in language_id.in_language(docs).collect() if r.doc_id < 10) == [5]
+
+
 def test_toxicity_separates_held_out_documents(spark):
     rng = random.Random(7)  # invented words stand for insults
     clean = ["".join(rng.choices("aeioubdfklmnrst", k=5)) for _ in range(300)]
