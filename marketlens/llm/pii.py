@@ -15,24 +15,28 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from zlib import crc32
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import read_corpus, text_function
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents with a digit or @ sign that the weights are learned from.
-SAMPLE_DOCS = 600
+#: Regions that the weights are learned from: of each kind of personal data, and of those without any.
+SAMPLE_REGIONS, SAMPLE_OTHERS = 300, 1500
+#: Regions of each kind that one text can give to the sample, and characters of a longer region that are used.
+FROM_ONE_TEXT, LONGEST_EXAMPLE = 5, 600
 #: Most atoms (runs of letters or digits, single other signs) of one segment.
-LONGEST = 16
-#: Characters read on either side of a digit or @ sign.
+LONGEST = 32
+#: Least number of characters read on either side of a digit or @ sign; reading goes on to the next white space.
 AROUND = 24
 #: How much better than "no personal data" a segmentation has to be for each added segment.
 MARGIN = 2.0
 
 _SIGN = re.compile(r"[0-9@]")
+_TO_BLANK = re.compile(r"\S*")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # a number is read from its first digit on, so long digit runs take linear time
@@ -74,13 +78,16 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def regions(text: str) -> list[tuple[int, int]]:
-    """Stretches around digits and @ signs, from white space to white space where that is near."""
+    """Stretches around digits and @ signs, from white space to white space."""
     out: list[list[int]] = []
     for m in _SIGN.finditer(text):
-        if out and m.start() < out[-1][1] - AROUND // 2:
+        low = out[-1][1] if out else 0
+        if m.start() < low - AROUND // 2 or out and low == len(text):
             continue
-        start, end = max(0, m.start() - AROUND), min(len(text), m.end() + AROUND)
-        if out and start <= out[-1][1]:
+        start, end = max(low, m.start() - AROUND), _TO_BLANK.match(text, min(len(text), max(low, m.end() + AROUND))).end()
+        while start > low and not text[start - 1].isspace():
+            start -= 1
+        if out and start <= low:
             out[-1][1] = end
         else:
             out.append([start, end])
@@ -260,7 +267,7 @@ def _examples(texts: list[str]) -> list[tuple[int, list, list[tuple[int, int, in
 
     for text in texts:
         found = pattern_spans(text)
-        for start, end in regions(text)[:20]:
+        for start, end in regions(text):
             inside = [s for s in found if start <= s[1] and s[2] <= end]
             add(text, start, end, inside)
             for kind, a, b in inside:
@@ -270,24 +277,45 @@ def _examples(texts: list[str]) -> list[tuple[int, list, list[tuple[int, int, in
     return out
 
 
-def learn_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                sample_docs: int = SAMPLE_DOCS) -> SegmentField:
-    """Fit the weights on about ``sample_docs`` documents that hold a digit or @ sign.
+def example_regions(text: str | None) -> list[tuple[str, str]]:
+    """Surroundings of digits and @ signs with the kind that a pattern finds there, or an empty kind.
+
+    Of each kind a few are taken, spread over the whole text.
+    """
+    if not text or not _SIGN.search(text):
+        return []
+    found = pattern_spans(text)
+    starts = [s[1] for s in found]
+    places: dict[str, list[tuple[int, int]]] = {}
+    for start, end in regions(text):
+        inside = found[bisect_left(starts, start):bisect_left(starts, end)]
+        for kind, a, b in inside or [("", start, start)]:
+            if end - start > LONGEST_EXAMPLE:
+                around = max(0, LONGEST_EXAMPLE - (b - a)) // 2
+                place = max(start, a - around), min(end, b + around)
+            else:
+                place = start, end
+            if places.setdefault(kind, [])[-1:] != [place]:
+                places[kind].append(place)
+    return [(kind, text[max(0, a - 20):b + 20]) for kind, all_of_it in places.items()
+            for a, b in all_of_it[::-(-len(all_of_it) // FROM_ONE_TEXT)]]
+
+
+def learn_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> SegmentField:
+    """Fit the weights on a bounded sample of each kind of personal data, drawn from all texts.
 
-    Of each the surroundings of its first 20 digit groups are used.  Without any
-    such document nothing is ever added to what the patterns find.
+    So a kind that is rare in the corpus is learned as well.  Without any digit or @
+    sign in the texts nothing is ever added to what the patterns find.
     """
-    marked = docs.where(F.col(text_col).rlike("[0-9@]"))
-    count = marked.count()
-    if not count:
-        weights = np.zeros((len(KINDS), FEATURES))
-        return SegmentField(weights)
-    share = int(min(1, sample_docs / count) * (1 << 30))
-    drawn = marked.where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1 << 30)) <= share)
-    near = text_function("array<string>", lambda texts: [
-        [t[max(0, a - 20):b + 20] for a, b in regions(t)[:20]] for t in texts])
-    texts = [r[0] for r in drawn.select(F.explode(near(F.col(text_col)))).collect()]
-    return SegmentField(fit_field(_examples(sorted(texts))))
+    near = text_function("array<struct<kind: string, region: string>>", lambda texts: [example_regions(t) for t in texts])
+    found = docs.select(id_col, F.explode(near(F.col(text_col))).alias("x")).select(id_col, "x.kind", "x.region")
+    order = Window.partitionBy("kind").orderBy(F.xxhash64(F.lit("sample"), id_col, "region"), "region")
+    drawn = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_OTHERS)
+    rows = drawn.where((F.col("kind") == "") | (F.col("place") <= SAMPLE_REGIONS)).select("region").distinct().collect()
+    if not rows:
+        return SegmentField(np.zeros((len(KINDS), FEATURES)))
+    texts = sorted((r.region for r in rows), key=lambda t: crc32(t.encode("utf-8", "replace")))
+    return SegmentField(fit_field(_examples(texts)))
 
 
 SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"

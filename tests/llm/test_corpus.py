@@ -226,6 +226,19 @@ def test_segment_field_adds_what_patterns_miss(spark):
     assert field.spans(None) == field.spans("no data") == []
 
 
+def test_regions_reach_to_white_space(spark):
+    domain = "bücher-und-schöne-alte-landkarten-größerer-städte.example"  # a made-up address
+    text = f"please write to info@{domain} soon"
+    assert any(text[a:b].find(f"info@{domain}") >= 0 for a, b in pii.regions(text))
+    assert pii.regions("x" * 100 + "1" + "y" * 100 + " " + "z " * 40) [0][1] >= 201
+    # one text of many holds addresses, far behind other numbers; all are invented
+    rows = [(i, f"in {1900 + i % 100} they counted {i} words") for i in range(2000)]
+    mails = " ".join(f"then write to person{i}@shop-{i}.example now and wait for a longer answer." for i in range(40))
+    rows += [(5000 + k, "words and more words here 7 of them. " * 60 + mails.replace("shop", f"shop{k}")) for k in range(8)]
+    field = pii.learn_field(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert [(k, text[a:b]) for k, a, b, _ in field.spans(text)] == [("email", f"info@{domain}")]
+
+
 def test_licences():
     text = "Licensed under the GNU Lesser General Public License, version 3. SPDX-License-Identifier: MIT\nThe GNU General  Public-License"
     words, phrases, found = licenses.scan(text)
