@@ -39,14 +39,14 @@ bsd-2-clause | bsd | (?:simplified|2 clause|two clause|freebsd) bsd licen[cs]e |
 bsd-3-clause | bsd | (?:new|revised|modified|3 clause|three clause) bsd licen[cs]e | bsd-3-clause | opensource\.org/licenses?/bsd-3-clause
 bsd-4-clause | bsd | (?:original|old|4 clause|four clause) bsd licen[cs]e | bsd-4-clause | spdx\.org/licenses/bsd-4-clause
 bsd | bsd | bsd(?: style)? licen[cs]e | bsd | opensource\.org/licenses?/bsd-license
-0bsd | zero | (?:zero clause|0 clause) bsd(?: licen[cs]e)? | 0bsd | opensource\.org/licenses?/0bsd
+0bsd | bsd | (?:zero clause|0 clause) bsd(?: licen[cs]e)? | 0bsd | opensource\.org/licenses?/0bsd
 isc | isc | (?:the )?isc licen[cs]e | isc | opensource\.org/licenses?/isc
 mpl-2.0 | mozilla | mozilla public licen[cs]e,? (?:version |v)?2(?: 0)? | mpl-2\.0 | mozilla\.org/(?:en-us/)?mpl/2
 mpl-1.1 | mozilla | mozilla public licen[cs]e,? (?:version |v)?1 1 | mpl-1\.1 | mozilla\.org/mpl/mpl-1
 mpl | mozilla | mozilla public licen[cs]e | mpl | mozilla\.org/mpl
 epl-2.0 | eclipse | eclipse public licen[cs]e,? (?:version |v )?2(?: 0)? | epl-2\.0 | eclipse\.org/legal/epl-2
 epl-1.0 | eclipse | eclipse public licen[cs]e | epl-1\.0 | eclipse\.org/legal/epl-v10
-eupl | european union | european union public licen[cs]e | eupl-1\.[012] | (?:joinup\.ec\.europa\.eu|eupl\.eu)
+eupl | european union | european union public licen[cs]e | eupl-1\.[012] | (?:joinup\.ec\.europa|eupl)\.eu
 cddl | development and distribution | common development and distribution licen[cs]e | cddl-1\.[01] | opensource\.org/licenses?/cddl
 cpl | common public | common public licen[cs]e | cpl-1\.0 | opensource\.org/licenses?/cpl
 artistic-2.0 | artistic | artistic licen[cs]e,? (?:version )?2(?: 0)? | artistic-2\.0 | perlfoundation\.org/artistic
@@ -74,8 +74,6 @@ all-rights-reserved | rights | all rights (?:are )?reserved | licenseref-proprie
 #: Phrases that are always counted, wherever their words stand in a row: words | label.
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"),
            ("mit license", "mit"))
-#: One of these stands in every text that any rule can match.
-GATES = (b"licen", b"spdx", b"commons", b"cc", b"rights", b"public domain", b"gnu.org", b".org/", b".net/", b".eu")
 #: Confidence in each kind of rule, by priority from the highest.
 KINDS = (("tag", 1.0), ("address", 0.95), ("grant", 0.9), ("name", 0.7))
 
@@ -112,8 +110,11 @@ def build_rules() -> list[Rule]:
         grant = (rb"(?:licen[cs]ed|released|distributed|available|published|provided|redistributed?)" + _SIGNS
                  + rb"+(?:only" + _SIGNS + rb"+)?under" + _SIGNS + rb"+(?:the" + _SIGNS + rb"+)?(?:terms" + _SIGNS
                  + rb"+of" + _SIGNS + rb"+)?(?:the" + _SIGNS + rb"+|a" + _SIGNS + rb"+)?(?:" + name + rb")")
-        sources = ((b"spdx", rb"spdx-license-identifier:[ \t]*\(?(?:" + tag + rb")(?![\w.+-]*\w)"),
-                   (b"/", rb"(?:%s)[\w./-]*" % address), (keyword, inside % grant), (keyword, inside % name))
+        # a tag can hold an expression: any of its identifiers may be the one
+        host = re.match(rb"(?:\w|\\\.)*", address)[0].replace(b"\\", b"") or b".eu"
+        sources = ((b"spdx", rb"spdx-license-identifier:[ \t(]*(?:[\w.+:-]+[ \t)]+(?:or|and|with)[ \t(]+(?P<later>))*?(?P<id>"
+                    + tag + rb")(?![\w.+-]*\w)"),
+                   (host, rb"(?:%s)[\w./-]*" % address), (keyword, inside % grant), (keyword, inside % name))
         rules += [Rule(rank, label.decode(), key, re.compile(source)) for rank, (key, source) in enumerate(sources)]
     return sorted(rules, key=lambda r: r.rank)
 
@@ -150,8 +151,6 @@ def scan(text: str | None, rules: list[Rule] = RULES) -> tuple[int, list[tuple[s
     """
     data = (text or "").encode("utf-8", "replace").lower()
     starts = word_starts(data)
-    if not any(gate in data for gate in GATES):
-        return len(starts), [], []
     phrases = [(label, int(np.searchsorted(starts, m.start()))) for label, first, pattern in _PHRASE_PATTERNS
                if first in data for m in pattern.finditer(data)]
     keys: dict[bytes, bool] = {}
@@ -162,7 +161,9 @@ def scan(text: str | None, rules: list[Rule] = RULES) -> tuple[int, list[tuple[s
             # a name's words may be parted by any signs, so its keyword is sought word by word
             there = keys[rule.keyword] = all(part in data for part in rule.keyword.split())
         if there:
-            found += [(rule.rank, m.start(), m.end(), rule.label) for m in rule.pattern.finditer(data)]
+            # a later identifier of a tag stands for itself, the first with the tag's name
+            found += [(rule.rank, m.start("id" if m.groupdict().get("later") is not None else 0), m.end(), rule.label)
+                      for m in rule.pattern.finditer(data)]
     detections = [Detection(label, KINDS[rank][0], len(data[:a].decode("utf-8", "ignore")), len(data[:b].decode("utf-8", "ignore")))
                   for rank, a, b, label in suppress(found)]
     return len(starts), phrases, detections

@@ -247,6 +247,16 @@ def test_licences():
     assert licenses.scan(None) == licenses.scan("") == (0, [], [])
 
 
+def test_licence_rules_match_without_the_word_licence():
+    for text, label in {"placed in the public\ndomain": "public-domain", "Zero-Clause BSD": "0bsd", "0-clause BSD": "0bsd",
+                        "MIT No Attribution": "mit-0", "see eupl.eu": "eupl", "see unlicense.org": "unlicense"}.items():
+        assert [d.label for d in licenses.scan(text)[2]] == [label]
+    text = "SPDX-License-Identifier: MIT OR (Apache-2.0 AND GPL-2.0-only WITH Classpath-exception-2.0)\nISC"
+    found = licenses.scan(text)[2]
+    assert [(d.label, text[d.start:d.end]) for d in found if d.kind == "tag"] == [
+        ("mit", "SPDX-License-Identifier: MIT"), ("apache-2.0", "Apache-2.0"), ("gpl-2.0", "GPL-2.0-only")]
+
+
 def test_spot_signatures(spark, docs):
     rows = docs.select("doc_id", spotsigs.signatures(F.col("text")).alias("s"))
     got = {r.doc_id: r.s for r in rows.collect()}
