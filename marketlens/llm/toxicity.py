@@ -16,16 +16,19 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import bounded_sample, read_corpus, text_function, written
+from marketlens.llm.common import bounded_sample, read_corpus, text_function, text_slices, written
 from marketlens.llm.language_id import held_out
 
-#: Labelled documents of each class that the model is fitted on.
+#: Labelled documents of each class that the weights are fitted on; the words come from all.
 SAMPLE_DOCS = 2000
 #: Lengths of the beginnings that stand for a word, besides the whole word.
 BEGINNINGS = (4, 5, 6)
@@ -33,6 +36,10 @@ BEGINNINGS = (4, 5, 6)
 LEAST_RATIO, MOST_WORDS = 30.0, 5000
 #: Words whose number a worker remembers before it starts anew.
 REMEMBERED = 500_000
+#: Words and beginnings that a task counts before it passes the counts on.
+HELD_FORMS = 300_000
+#: Typical words that occur less often in the fitted documents share one weight.
+LEAST_FITTED = 10
 #: Words of one training sequence.
 WINDOW = 32
 _WORD = re.compile(r"[^\W\d_]+")
@@ -168,17 +175,39 @@ def fit_chain(windows: np.ndarray, toxic: np.ndarray, counts: np.ndarray, words:
     return theta[1:words + 1], float(theta[0]), theta[-4:].reshape(2, 2)
 
 
-def _typical_words(sample: DataFrame, text_col: str, label_col: str) -> list[str]:
+def _typical_words(known: DataFrame, text_col: str, label_col: str) -> list[str]:
     """Forms that toxic documents hold far more often than others, the surest first."""
-    words = text_function("array<string>", lambda texts: [
-        list({f for w in set(_WORD.findall((t or "").lower())) for f in forms(w)}) for t in texts])
-    classes = dict(sample.groupBy(label_col).count().collect())
+    classes = dict(known.groupBy(label_col).count().collect())
     bad, good = classes.get(1, 0), classes.get(0, 0)
     if not bad or not good:
         return []
-    is_toxic = (F.col(label_col) == 1).cast("bigint")
-    counts = (sample.select(is_toxic.alias("bad"), F.explode(words(F.col(text_col))).alias("word")).groupBy("word")
-              .agg(F.sum("bad").alias("bad"), F.count("*").alias("all")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple[Counter, Counter] = Counter(), Counter()
+
+        def counted() -> pa.RecordBatch:
+            words = list(held[0].keys() | held[1].keys())
+            toxic = [held[1][w] for w in words]
+            batch = pa.record_batch([pa.array(words, pa.string()), pa.array(toxic, pa.int64()),
+                                     pa.array([n + held[0][w] for w, n in zip(words, toxic)], pa.int64())],
+                                    names=["word", "bad", "all"])
+            held[0].clear()
+            held[1].clear()
+            return batch
+
+        for batch in batches:
+            at = 0
+            for texts in text_slices(batch.column(1)):
+                labels = batch.column(0).slice(at, len(texts)).to_pylist()
+                at += len(texts)
+                for label, text in zip(labels, texts.to_pylist()):
+                    held[label].update({f for w in set(_WORD.findall((text or "").lower())) for f in forms(w)})
+                    if len(held[0]) + len(held[1]) > HELD_FORMS:
+                        yield counted()
+        yield counted()
+
+    counts = (known.select(F.col(label_col).cast("int"), text_col).mapInArrow(count, "word string, bad bigint, all bigint")
+              .groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("all").alias("all")).where("bad > 0"))
     expected = F.col("all") * F.lit(bad / (bad + good))
     rest = F.col("all") - F.col("bad")
     ratio = 2 * (F.col("bad") * F.log(F.col("bad") / expected)
@@ -191,19 +220,21 @@ def _typical_words(sample: DataFrame, text_col: str, label_col: str) -> list[str
 
 def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Fit the model on about ``sample_docs`` whole documents of each class (label 0 or 1).
+    """Choose the words from all labelled documents, and fit their weights on a sample.
 
+    The sample has about ``sample_docs`` whole documents of each class (label 0 or 1).
     Copies of a text count once.  Without documents of both classes the model
     finds nothing.
     """
     known = labelled.where(F.col(label_col).isin(0, 1)).select(id_col, text_col, label_col)
-    sample = written(bounded_sample(known, id_col, label_col, sample_docs).dropDuplicates([text_col, label_col]),
-                     "labelled-sample")
-    typical = _typical_words(sample, text_col, label_col)
+    single = written(known.groupBy(text_col, label_col).agg(F.min(id_col).alias(id_col)), "labelled")
+    typical = _typical_words(single, text_col, label_col)
     words = WordNumbers(typical)
     if not typical:
         return ToxicityModel(words, np.zeros(0), -10.0, np.zeros((2, 2)), offset=-3.0)
 
+    sample = written(bounded_sample(single, id_col, label_col, sample_docs), "labelled-sample")
+
     def cut(texts: list[str | None]) -> list[list[bytes]]:
         out = []
         for text in texts:
@@ -217,7 +248,16 @@ def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
                .groupBy(label_col, "window").count().toPandas())
     ids = np.array([np.frombuffer(w, np.int16) for w in windows["window"]]).astype(np.int64)
     toxic = (ids > 0) & (windows[label_col].to_numpy() == 1)[:, None]
-    model = ToxicityModel(words, *fit_chain(ids, toxic, windows["count"].to_numpy(float), len(typical)))
+    often = windows["count"].to_numpy(float)
+    seen = np.bincount(np.maximum(ids, 0).ravel(), np.repeat(often, WINDOW), len(typical) + 1)
+    # number of each word's weight: the rare ones, all typical of toxic documents as well, have the last
+    rare = seen < LEAST_FITTED
+    rare[0] = False
+    shared = np.where(rare, len(typical) + 1, np.arange(len(typical) + 1))
+    weights, bias, moves = fit_chain(np.where(ids > 0, shared[np.maximum(ids, 0)], ids), toxic, often, len(typical) + 1)
+    if rare.any() and not seen[rare].any() and not rare[1:].all():
+        weights[-1] = np.median(weights[:-1][~rare[1:]])
+    model = ToxicityModel(words, weights[shared[1:] - 1], bias, moves)
 
     expected = text_function("double", lambda texts: [model.evidence(t)[0] for t in texts])
     seen = sample.select(label_col, expected(F.col(text_col)).alias("expected")).toPandas()
@@ -253,15 +293,10 @@ def score_toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> C
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from four fifths of the labels.
-
-    The sampled labels are a few thousand rows at most and are sent to the
-    documents, which therefore stay where they are.
-    """
+    """Toxicity of every document, learned from four fifths of the labels."""
     docs, labels = read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels")
     hidden = held_out(parts=5, part=0)
     known = labels.where(F.col("toxic").isin(0, 1) & ~hidden).select("doc_id", "toxic")
-    drawn = bounded_sample(known, "doc_id", "toxic", SAMPLE_DOCS)
-    model = learn_toxicity(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
+    model = learn_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
     return (docs.select("doc_id", hidden.alias("held_out"), score_toxicity(spark, model, F.col("text")).alias("t"))
             .select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"), "t.spans"))

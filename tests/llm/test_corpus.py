@@ -189,6 +189,21 @@ def test_toxicity_separates_held_out_documents(spark):
     assert model.evidence(None) == (0.0, []) and toxicity.learn_toxicity(df.where("false")).evidence("a b") == (0.0, [])
 
 
+def test_rare_insults_are_learned_from_all_labels(spark):
+    rng = random.Random(3)  # invented words stand for insults; one is in 1 % of the toxic documents
+    clean = ["".join(rng.choices("aeioubdfklmnrst", k=5)) for _ in range(300)]
+    rows = []
+    for i in range(8000):
+        words = rng.choices(clean, k=12)
+        if i % 2:
+            words[rng.randrange(12)] = "qwyxx" if i % 200 == 1 else "zzorg"
+        rows.append((i, " ".join(words), i % 2))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.learn_toxicity(df, sample_docs=300)
+    assert [model.score(model.evidence(f"{clean[0]} {word} {clean[1]}")[0]) > 0.5
+            for word in ("zzorg", "qwyxx", clean[2])] == [True, True, False]
+
+
 def test_chain_marginals_equal_enumeration():
     model = toxicity.ToxicityModel(toxicity.WordNumbers(["bad", "worse"]), np.array([2.0, 3.0]), -1.5,
                                    np.array([[0.4, -0.3], [-0.2, 0.9]]))
