@@ -1,17 +1,20 @@
 """Helpers comparing a Spark result with a DuckDB oracle as multisets of rows."""
 
 import math
+import os
 from collections import Counter
 
 import duckdb
 
 TABLES = ("stock_prices", "listed_companies", "ticker_history", "industry_history", "price_feed_lines",
           "feed_ticker_history")
+#: Tables of a text corpus; a data folder may lack them.
+CORPUS_TABLES = ("documents", "embeddings")
 
 
 def duck(data_dir):
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (*TABLES, *(t for t in CORPUS_TABLES if os.path.exists(f"{data_dir}/{t}.parquet"))):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 
