@@ -41,11 +41,11 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Cut a batch of texts into runs of about ``SLICE_CHARS``, at least one text each."""
+def text_slices(texts: pa.Array, most: int = SLICE_CHARS) -> Iterator[pa.Array]:
+    """Cut a batch of texts into runs of about ``most`` bytes, at least one text each."""
     start, held = 0, 0
     for i, size in enumerate(pc.binary_length(texts).fill_null(0).to_pylist()):
-        if held and held + size > SLICE_CHARS:
+        if held and held + size > most:
             yield texts.slice(start, i - start)
             start, held = i, 0
         held += size
