@@ -35,8 +35,8 @@ SEEDS = LENGTH - SEED + 1
 FILTER_BITS = 1 << 28
 #: A seed that occurs more often has its passages compared one by one, not in one task.
 BUSY_SEED = 20_000
-#: Symbols of one suffix array, and bytes of text that are hashed at a time.
-ARRAY_SYMBOLS, BLOCK_BYTES = 400_000, 1_000_000
+#: Symbols of one suffix array (a small one stays in the processor's cache), and bytes of text that are hashed at a time.
+ARRAY_SYMBOLS, BLOCK_BYTES = 20_000, 1_000_000
 #: Occurrences of seeds that a task holds until their suffix array is built.
 TASK_ROWS = 200_000
 
@@ -70,6 +70,20 @@ def suffix_array(text: list[int]) -> list[int]:
     high = n
     while high > ends:
         low = label[order[high - 1]]
+        if high - low == 1:  # most groups hold one suffix, and then one parent moves at most
+            i = order[low]
+            j = i - 1
+            while label[j] >= low:
+                j = smaller[j]
+            smaller[i], high = j, low
+            group = label[j]
+            if group >= ends and size[group] > 1:
+                size[group] = rest = size[group] - 1
+                to, at = group + rest, place[j]
+                other = order[to]
+                order[at], place[other], order[to], place[j] = other, at, j, to
+                label[j], size[to] = to, 1
+            continue
         parents = []
         for i in order[low:high]:
             j = smaller[i]
@@ -83,16 +97,13 @@ def suffix_array(text: list[int]) -> list[int]:
             # those with this group's prefix once more move behind the rest of their group
             grown: dict[int, list[int]] = {}
             again: list[int] = []
-            if len(parents) == 1:
-                grown[label[parents[0]]] = parents
-            else:
-                once = set()
-                for p in parents:
-                    if p in once:
-                        again.append(p)
-                    else:
-                        once.add(p)
-                        grown.setdefault(label[p], []).append(p)
+            once = set()
+            for p in parents:
+                if p in once:
+                    again.append(p)
+                else:
+                    once.add(p)
+                    grown.setdefault(label[p], []).append(p)
             for group, moved in grown.items():
                 rest = size[group] - len(moved)
                 if not rest:
