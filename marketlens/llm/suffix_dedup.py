@@ -16,7 +16,7 @@ suffix up, puts every group's suffixes in order; nothing is renamed or sorted ag
 from __future__ import annotations
 
 import functools
-import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,9 +34,11 @@ SEEDS = LENGTH - SEED + 1
 #: Bits of a filter of seeds or documents.  A fuller one lets more rows through, which costs time, never results.
 FILTER_BITS = 1 << 28
 #: A seed that occurs more often has its passages compared one by one, not in one task.
-BUSY_SEED = 20_000
-#: Symbols of one suffix array (a small one stays in the processor's cache), and bytes of text that are hashed at a time.
-ARRAY_SYMBOLS, BLOCK_BYTES = 20_000, 1_000_000
+BUSY_SEED = 200_000
+#: Different surroundings of seeds that are compared at a time (the arrays stay in the processor's cache).
+ARRAY_SURROUNDINGS = 2000
+#: Bytes of text that are hashed at a time.
+BLOCK_BYTES = 1_000_000
 #: Occurrences of seeds that a task holds until their suffix array is built.
 TASK_ROWS = 200_000
 
@@ -265,6 +267,18 @@ def _busy_passages(busy):
     return run
 
 
+def _most_in_common(parts: list[bytes], seeds: list[int]) -> list[int]:
+    """Per part the most leading bytes that it has in common with another part of its seed."""
+    size = SEEDS - 1
+    numbers = [seed << 8 * size | int.from_bytes(part.ljust(size, b"\0")) for seed, part in zip(seeds, parts)]
+    order = sorted(range(len(parts)), key=numbers.__getitem__)
+    found = [0] * len(parts)
+    for i, j in zip(order, order[1:]):  # the closest stand side by side
+        alike = size - ((numbers[i] ^ numbers[j]).bit_length() + 7) // 8
+        found[i], found[j] = max(found[i], alike), max(found[j], alike)
+    return [min(n, len(part)) for n, part in zip(found, parts)]
+
+
 def earliest_owners(surroundings: list[tuple[int, int, bytes]], first: np.ndarray) -> np.ndarray:
     """Per surroundings and distance to the seed, the least ``first`` of all that hold the same passage there.
 
@@ -272,40 +286,62 @@ def earliest_owners(surroundings: list[tuple[int, int, bytes]], first: np.ndarra
     seeds, and ``first`` the earliest document of each.  Where no passage fits, the
     greatest number stands.
     """
-    left = np.array([s[1] for s in surroundings])
-    right = np.array([len(s[2]) for s in surroundings]) - left - SEED
     before = np.arange(SEEDS)  # bytes of the passage before the seed
-    fits = (before <= left[:, None]) & (SEEDS - 1 - before <= right[:, None])
-    owners = np.where(fits, first[:, None], np.iinfo(np.int64).max)
+
+    def fitting(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (before <= left[:, None]) & (SEEDS - 1 - before <= right[:, None])
+
+    left = np.array([s[1] for s in surroundings])
+    fits = fitting(left, np.array([len(s[2]) for s in surroundings]) - left - SEED)
+    none = np.iinfo(np.int64).max
+    owners = np.where(fits, first[:, None], none)
     seeds = np.array([s[0] for s in surroundings])
-    alike = np.concatenate([[False], seeds[1:] == seeds[:-1]])
-    alike[:-1] |= alike[1:]  # a seed with the same surroundings everywhere needs no comparison
-    mixed = np.flatnonzero(alike)
-    if not len(mixed):
+    numbers = np.cumsum(np.diff(seeds, prepend=seeds[0]) != 0)
+    mixed = np.flatnonzero(np.bincount(numbers)[numbers] > 1)  # the others are alike wherever they occur
+    of_seed = numbers[mixed].tolist()
+
+    # only what at least two surroundings of a seed have in common can hold a passage of both
+    lefts = [surroundings[i][2][:surroundings[i][1]] for i in mixed.tolist()]
+    rights = [surroundings[i][2][surroundings[i][1] + SEED:] for i in mixed.tolist()]
+    shared: dict[tuple[int, bytes, bytes], int] = {}
+    members = []  # (surroundings, their shared part)
+    for i, number, x, y, m, n in zip(mixed.tolist(), of_seed, lefts, rights, _most_in_common([x[::-1] for x in lefts], of_seed),
+                                     _most_in_common(rights, of_seed)):
+        if m + n >= SEEDS - 1:
+            members.append((i, shared.setdefault((number, x[len(x) - m:], y[:n]), len(shared))))
+    if not members:
         return owners
-    numbers = np.cumsum(np.diff(seeds, prepend=seeds[0]) != 0) + 256
+    which, part = np.array(members).T
+    earliest = np.full(len(shared), none)
+    np.minimum.at(earliest, part, first[which])
+    fits = fitting(np.array([len(x) for _, x, _ in shared]), np.array([len(y) for _, _, y in shared]))
+    found = np.where(fits, earliest[:, None], none)
+
+    parts_of_seed = Counter(number for number, _, _ in shared)
     text: list[int] = []
-    middles = []
-    for i, number in zip(mixed.tolist(), numbers[mixed].tolist()):
-        _, size, around = surroundings[i]
-        text += around[:size]
-        middles.append(len(text))
-        text.append(number)  # the seed's bytes are one symbol
-        text += around[size + SEED:]
-        text.append(-1)
-    ranked = np.array(suffix_array(text))
-    # the surroundings and the distance that each suffix stands for, where it holds a whole passage
-    of = np.searchsorted(middles, ranked)
-    of[of == len(mixed)] = 0
-    distance = np.array(middles)[of] - ranked
-    whole = (distance >= 0) & (distance < SEEDS)
-    whole[whole] = fits[mixed[of[whole]], distance[whole]]
-    ranked, of, distance = ranked[whole], mixed[of[whole]], distance[whole]
-    if len(ranked):
+    middles, compared = [], []
+    for k, (number, x, y) in enumerate(shared):
+        if parts_of_seed[number] > 1:
+            text += x
+            middles.append(len(text))
+            compared.append(k)
+            text.append(256 + number)  # the seed's bytes are one symbol
+            text += y
+            text.append(-1)
+    if text:
+        # the part and the distance that each suffix stands for, where it holds a whole passage
+        ranked, compared = np.array(suffix_array(text)), np.array(compared)
+        of = np.searchsorted(middles, ranked)
+        of[of == len(middles)] = 0
+        distance = np.array(middles)[of] - ranked
+        whole = (distance >= 0) & (distance < SEEDS)
+        whole[whole] = fits[compared[of[whole]], distance[whole]]
+        ranked, of, distance = ranked[whole], compared[of[whole]], distance[whole]
         passages = np.lib.stride_tricks.sliding_window_view(np.array(text, np.int32), SEEDS)[ranked]
         heads = np.flatnonzero(np.concatenate([[True], (passages[1:] != passages[:-1]).any(axis=1)]))
-        least = np.minimum.reduceat(first[of], heads)
-        owners[of, distance] = np.repeat(least, np.diff(heads, append=len(ranked)))
+        least = np.minimum.reduceat(earliest[of], heads)
+        found[of, distance] = np.repeat(least, np.diff(heads, append=len(ranked)))
+    owners[which] = np.minimum(owners[which], found[part])
     return owners
 
 
@@ -314,7 +350,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known: dict[tuple[int, int, bytes], int] = {}
     first: list[int] = []
     rows: list[tuple[int, int, int, int]] = []
-    symbols, last = 0, None
+    last = None
 
     def found() -> pa.RecordBatch:
         columns = [[], [], [], []]
@@ -331,14 +367,13 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for seed, around, left, order, key, at in zip(*(c.to_pylist() for c in batch.columns)):
-            if seed != last and (symbols > ARRAY_SYMBOLS or len(rows) > TASK_ROWS):
+            if seed != last and (len(known) > ARRAY_SURROUNDINGS or len(rows) > TASK_ROWS):
                 yield found()
-                known, first, rows, symbols = {}, [], [], 0
+                known, first, rows = {}, [], []
             last = seed
             which = known.setdefault((seed, left, around), len(known))
             if which == len(first):
                 first.append(order)
-                symbols += len(around) - SEED + 2
             elif order < first[which]:
                 first[which] = order
             rows.append((which, order, key, at))
