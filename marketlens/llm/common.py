@@ -78,11 +78,12 @@ def one_row_each(docs: DataFrame, members: DataFrame, id_col: str, key: Column)
     stay one does, whichever comes first.
     """
     stays = F.col("id").eqNullSafe(F.col("keep_id"))
-    ids = written(members.groupBy("id").agg(F.count("*").alias("rows"), F.max(stays).alias("stays")).where("stays"),
-                  "kept-ids")
-    clear = ids.where("rows = 1 AND id IS NOT NULL").select(F.col("id").alias(id_col))
-    kept = docs.join(clear, id_col, "left_semi").select(docs.columns)
-    unclear = ids.where("rows > 1 OR id IS NULL").select(F.col("id").alias("unclear"))
+    # far fewer ids go than stay, so their table can be small enough to spare the texts a shuffle
+    ids = written(members.groupBy("id").agg(F.count("*").alias("rows"), F.max(stays).alias("stays"))
+                  .where("NOT stays OR rows > 1 OR id IS NULL"), "dropped-ids")
+    kept = (docs.where(F.col(id_col).isNotNull()).join(ids.select(F.col("id").alias(id_col)), id_col, "left_anti")
+            .select(docs.columns))
+    unclear = ids.where("stays AND (rows > 1 OR id IS NULL)").select(F.col("id").alias("unclear"))
     if unclear.isEmpty():
         return kept
     meant = (members.where(stays).join(unclear, F.col("id").eqNullSafe(F.col("unclear")), "left_semi")
