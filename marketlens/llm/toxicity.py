@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import bounded_sample, read_corpus, text_function, text_slices, written
 from marketlens.llm.language_id import held_out
 
-#: Labelled documents of each class that the weights are fitted on; the words come from all.
-SAMPLE_DOCS = 2000
+#: Labelled documents of each class that are learned from, and that the weights are fitted on.
+LABELLED_DOCS, SAMPLE_DOCS = 200_000, 2000
 #: Lengths of the beginnings that stand for a word, besides the whole word.
 BEGINNINGS = (4, 5, 6)
-#: Least log-likelihood ratio for a word to count as typical of toxic documents, and the most such words.
-LEAST_RATIO, MOST_WORDS = 30.0, 5000
+#: Least log-likelihood ratio for a word to count as typical of toxic documents.
+LEAST_RATIO = 30.0
 #: Words whose number a worker remembers before it starts anew.
 REMEMBERED = 500_000
 #: Words and beginnings that a task counts before it passes the counts on.
@@ -215,7 +215,7 @@ def _typical_words(known: DataFrame, text_col: str, label_col: str) -> list[str]
     surely = (9 + bad / (bad + good)) / 10  # nine tenths of the way from the share of toxic documents to all
     typical = counts.where(F.col("bad") >= surely * F.col("all")).withColumn("ratio", ratio).where(
         F.col("ratio") >= LEAST_RATIO)
-    return [r.word for r in typical.orderBy(F.desc("ratio"), "word").limit(MOST_WORDS).collect()]
+    return [r.word for r in typical.orderBy(F.desc("ratio"), "word").collect()]
 
 
 def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -223,11 +223,13 @@ def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     """Choose the words from all labelled documents, and fit their weights on a sample.
 
     The sample has about ``sample_docs`` whole documents of each class (label 0 or 1).
-    Copies of a text count once.  Without documents of both classes the model
-    finds nothing.
+    Copies of a text count once; rows without an id or with other labels don't.  Without
+    documents of both classes the model finds nothing.
     """
     known = labelled.where(F.col(label_col).isin(0, 1)).select(id_col, text_col, label_col)
-    single = written(known.groupBy(text_col, label_col).agg(F.min(id_col).alias(id_col)), "labelled")
+    firsts = written(known.groupBy(F.sha2(text_col, 256).alias("digest"), label_col).agg(F.min(id_col).alias(id_col))
+                     .select(id_col, label_col), "labelled-ids")
+    single = known.join(firsts, [id_col, label_col], "left_semi")
     typical = _typical_words(single, text_col, label_col)
     words = WordNumbers(typical)
     if not typical:
@@ -238,7 +240,7 @@ def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     def cut(texts: list[str | None]) -> list[list[bytes]]:
         out = []
         for text in texts:
-            ids = np.array([words[w] + 1 for w in _WORD.findall((text or "").lower())], np.int16)
+            ids = np.array([words[w] + 1 for w in _WORD.findall((text or "").lower())], np.int32)
             ids = np.pad(ids, (0, -len(ids) % WINDOW), constant_values=-1).reshape(-1, WINDOW)
             out.append([row.tobytes() for row in ids])
         return out
@@ -246,7 +248,7 @@ def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     # nearly all windows are alike, having no typical word: one row stands for them
     windows = (sample.select(label_col, F.explode(text_function("array<binary>", cut)(F.col(text_col))).alias("window"))
                .groupBy(label_col, "window").count().toPandas())
-    ids = np.array([np.frombuffer(w, np.int16) for w in windows["window"]]).astype(np.int64)
+    ids = np.array([np.frombuffer(w, np.int32) for w in windows["window"]]).astype(np.int64)
     toxic = (ids > 0) & (windows[label_col].to_numpy() == 1)[:, None]
     often = windows["count"].to_numpy(float)
     seen = np.bincount(np.maximum(ids, 0).ravel(), np.repeat(often, WINDOW), len(typical) + 1)
@@ -297,6 +299,7 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels")
     hidden = held_out(parts=5, part=0)
     known = labels.where(F.col("toxic").isin(0, 1) & ~hidden).select("doc_id", "toxic")
-    model = learn_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    drawn = bounded_sample(known, "doc_id", "toxic", LABELLED_DOCS)  # two classes, so a few MB at most
+    model = learn_toxicity(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
     return (docs.select("doc_id", hidden.alias("held_out"), score_toxicity(spark, model, F.col("text")).alias("t"))
             .select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"), "t.spans"))
