@@ -104,12 +104,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                            F.lit(1).cast("bigint").alias("group_size"), "digest")
     entries = written(digest_state(spark, deliveries, state, updates), "digest-entries")
 
-    # full bytes of every hit; least and greatest text are combined before the shuffle
-    hits = entries.where("rows > 1").select("digest")
+    # full bytes of every hit: the least and greatest text of a digest are combined before the shuffle
     texts = docs.select(digest(text).alias("digest"), text.alias("text"), F.col(id_col).alias("id"),
                         F.input_file_name().alias("file"))
-    differ = written(texts.select("digest", "text").join(hits, "digest", "left_semi").groupBy("digest")
-                     .agg(F.min("text").alias("least"), F.max("text").alias("greatest"))
+    differ = written(texts.groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("greatest"))
                      .where("least <> greatest").select("digest"), "digest-clashes")
     result = (rows.join(entries, "digest")
               .select("id", "keep_id", "keep_file", F.col("rows").alias("group_size"), "digest"))
