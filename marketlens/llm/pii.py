@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import read_corpus, text_function
 
 KINDS = ("email", "ip", "card", "phone")
+#: Tasks that the regions of one kind are dealt to when a sample is drawn.
+SHARES = 64
 #: Regions that the weights are learned from: of each kind of personal data, and of those without any.
 SAMPLE_REGIONS, SAMPLE_OTHERS = 300, 1500
 #: Regions of each kind that one text can give to the sample, and characters of a longer region that are used.
@@ -309,8 +311,11 @@ def learn_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     near = text_function("array<struct<kind: string, region: string>>", lambda texts: [example_regions(t) for t in texts])
     found = docs.select(id_col, F.explode(near(F.col(text_col))).alias("x")).select(id_col, "x.kind", "x.region")
-    order = Window.partitionBy("kind").orderBy(F.xxhash64(F.lit("sample"), id_col, "region"), "region")
-    drawn = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_OTHERS)
+    # a kind may have a third of all regions: each share of it names its first, the last choice is among those
+    drawn, order = found.withColumn("order", F.xxhash64(F.lit("sample"), id_col, "region")), ("order", "region")
+    for keys in (("kind", F.pmod("order", F.lit(SHARES))), ("kind",)):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        drawn = drawn.withColumn("place", place).where(F.col("place") <= SAMPLE_OTHERS)
     rows = drawn.where((F.col("kind") == "") | (F.col("place") <= SAMPLE_REGIONS)).select("region").distinct().collect()
     if not rows:
         return SegmentField(np.zeros((len(KINDS), FEATURES)))
@@ -345,7 +350,8 @@ def redact(text: str | None, spans: list[tuple[str, int, int, bool]]) -> str | N
 def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with personal data replaced by its kind, such as ``[email]``.
 
-    All rows and columns stay; a column ``n_chars`` follows the new text.
+    All rows and columns stay; a column ``n_chars`` follows the new text.  Null texts
+    stay null, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learn_field(docs, id_col, text_col))
     clean = text_function("string", lambda texts: [redact(t, shared.value.spans(t)) for t in texts])
