@@ -133,7 +133,7 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     high = F.shiftrightunsigned("fp", 64 - BLOCK_BITS)
     # each row becomes some 170 visits, so the rows are dealt out before and not merged into few tasks
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = (fingerprints.repartition(tasks, "fp")
+    blocks = (fingerprints.repartition(tasks, F.xxhash64("fp"))  # by fp alone it would be left out after a grouping
               .select("fp", F.explode(F.array(F.struct(F.lit(0).alias("block"), low.alias("bits")),
                                               F.struct(F.lit(1).alias("block"), high.alias("bits")))).alias("b"))
               .select("fp", "b.block", "b.bits").withColumn("syndrome", syndrome(F.col("bits"))))
@@ -148,12 +148,12 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .select("anchor", F.ceil(F.col("count") / GROUP_HOMES).cast("int").alias("parts")))
     visits = (blocks.join(F.broadcast(_visit_table(spark, reach)), ["block", "syndrome"])
               .select("fp", anchor(F.col("flip"))))
-    visitors = (visits.join(busy.hint("shuffle_hash"), "anchor")
-                .select("anchor", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                        F.lit(True).alias("visits"), "fp"))
-    hosts = (homes.join(busy, "anchor")
-             .select("anchor", F.pmod(F.xxhash64("fp"), F.col("parts")).cast("int").alias("part"),
-                     F.lit(False).alias("visits"), "fp"))
+    # a busy anchor's homes and visitors are both dealt out, and every share meets every other
+    own, other = F.pmod(F.xxhash64("fp"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    visitors = (visits.join(busy.hint("shuffle_hash"), "anchor").select("anchor", "fp", "parts", own.alias("own"), other.alias("other"))
+                .select("anchor", (F.col("other") * F.col("parts") + F.col("own")).alias("part"), F.lit(True).alias("visits"), "fp"))
+    hosts = (homes.join(busy, "anchor").select("anchor", "fp", "parts", own.alias("own"), other.alias("other"))
+             .select("anchor", (F.col("own") * F.col("parts") + F.col("other")).alias("part"), F.lit(False).alias("visits"), "fp"))
     return (visitors.union(hosts).repartition("anchor", "part")
             .sortWithinPartitions("anchor", "part", "visits")
             .mapInArrow(_links(max_bits), "a bigint, b bigint"))
