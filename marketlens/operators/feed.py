@@ -166,3 +166,26 @@ def missing_bars(bars: DataFrame) -> DataFrame:
     return (steps.where(F.col("number") > F.col("last.number") + 1)
             .select("ticker", F.col("last.day_after").alias("gap_start"), F.col("day_before").alias("gap_end"),
                     (F.col("number") - F.col("last.number") - 1).alias("n_missing")))
+
+
+def bar_versions(bars: DataFrame) -> DataFrame:
+    """Every accepted line with the time span in which it was the bar in force: (``valid_from``, ``valid_to``].
+
+    ``bars`` has ``received_at`` and ``line_id``.  A line is in force from its arrival
+    until the next one for its ticker and day arrives; the latest has no ``valid_to``.
+    Of lines that arrive together only the greatest ``line_id`` ever is.
+    """
+    later = Window.partitionBy("ticker", "date").orderBy("received_at", "line_id")
+    return bars.withColumn("valid_from", F.col("received_at")).withColumn("valid_to", F.lead("received_at").over(later))
+
+
+def bars_known_after(versions: DataFrame, days_after=(1, 7, 30, 365)) -> DataFrame:
+    """The bars in force at midnight so many days after their trading day, one row for each that was.
+
+    ``versions`` comes from :func:`bar_versions`.  What arrives at that very moment doesn't count yet.
+    """
+    asked = versions.withColumn("days_after", F.explode(F.array(*map(F.lit, days_after))))
+    moment = F.date_add("date", F.col("days_after")).cast("timestamp_ntz")
+    known = (F.col("valid_from") < moment) & (F.col("valid_to").isNull() | (F.col("valid_to") >= moment))
+    return asked.where(known).select("ticker", "date", "days_after", "close", "low", "high", "volume", "name",
+                                     "received_at", "line_id")

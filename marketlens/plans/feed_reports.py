@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import fixed_two_decimals, pct_change, round_half_up
 from marketlens.operators import feed as FD
 from marketlens.operators import ticker as T
+from marketlens.operators.names import similar_names
 from marketlens.operators.ticker import ticker_year_stats
 from marketlens.schemas import PRICE_FEED_LINES
 from marketlens.sources.tables import Tables, read_table
@@ -377,3 +378,48 @@ SELECT coalesce(h.ticker, f.ticker) AS ticker, coalesce(h.year, f.year) AS year,
        {', '.join(f'CAST(round(CAST(CAST(f.{m} - h.{m} AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS {m}_diff' for m in MEASURES)}
 FROM h FULL JOIN f ON h.ticker = f.ticker AND h.year = f.year
 """
+
+
+def bars_as_known_at_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar as it was known 1, 7, 30 and 365 days after its trading day."""
+    bars = FD.accepted_bars(Tables(spark, data_dir).price_feed_lines, keep=("line_id", "received_at"))
+    return FD.bars_known_after(FD.bar_versions(bars))
+
+
+BARS_AS_KNOWN_AT_SQL = f"""
+SELECT ticker_t AS ticker, date_v AS date, days_after, close_v AS close, low_v AS low, high_v AS high, volume_v AS volume,
+       name_t AS name, received_at, line_id
+FROM ({FEED_CLASSIFIED_SQL}), (VALUES (1), (7), (30), (365)) d(days_after)
+WHERE status = 'accepted' AND received_at < CAST(date_v + days_after AS TIMESTAMP)
+QUALIFY row_number() OVER (PARTITION BY ticker, date, days_after ORDER BY received_at DESC, line_id DESC) = 1
+"""
+
+
+def company_name_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose names are written differently in the company list, the report inputs and the feed."""
+    tables = [read_table(spark, data_dir, t) for t in ("listed_companies", "ticker_history", "feed_ticker_history")]
+    names = FD.accepted_bars(Tables(spark, data_dir).price_feed_lines).select("name", "ticker")
+    for table in tables:
+        names = names.union(table.select("name", "ticker"))
+    return similar_names(names)
+
+
+COMPANY_NAME_MATCHES_SQL = f"""
+WITH names AS (
+  SELECT name, list_sort(list_distinct(list(ticker))) AS tickers,
+         regexp_replace(lower(name), '[^\\p{{L}}\\p{{Nd}}]+', '', 'g') AS key
+  FROM (SELECT name, ticker FROM listed_companies UNION SELECT name, ticker FROM ticker_history
+        UNION SELECT name, ticker FROM feed_ticker_history
+        UNION SELECT name_t, ticker_t FROM ({FEED_CLASSIFIED_SQL}) WHERE status = 'accepted')
+  WHERE name IS NOT NULL GROUP BY name
+), sets AS (
+  SELECT *, list_distinct(list_transform(range(1, greatest(length(key) - 2, 1) + 1), lambda i: substring(key, i, 3))) AS p
+  FROM names WHERE key <> ''
+), pairs AS (
+  SELECT a.name AS name_1, b.name AS name_2, len(list_intersect(a.p, b.p)) AS met, len(a.p) + len(b.p) AS total,
+         a.tickers AS tickers_1, b.tickers AS tickers_2
+  FROM sets a JOIN sets b ON a.name < b.name
+)
+SELECT name_1, name_2, met / (total - met) AS similarity, tickers_1, tickers_2
+FROM pairs WHERE 4 * met >= 3 * (total - met)
+"""

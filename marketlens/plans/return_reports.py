@@ -25,12 +25,12 @@ def common_trend_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.common_trend_groups(ticker_yearly_report(Tables(spark, data_dir).ticker_history))
 
 
-_PRICED = "close > 0 AND NOT isnan(close) AND NOT isinf(close)"
+PRICED_SQL = "close > 0 AND NOT isnan(close) AND NOT isinf(close)"
 
 TICKER_RISK_REPORT_SQL = f"""
 WITH closes AS (
   SELECT ticker, date, CAST(year(date) AS INTEGER) AS year, max(close) AS close
-  FROM ticker_history WHERE {_PRICED} GROUP BY ticker, date
+  FROM ticker_history WHERE {PRICED_SQL} GROUP BY ticker, date
 ), moves AS (
   SELECT ticker, year, date, close, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS previous FROM closes
 ), falls AS (
@@ -49,7 +49,7 @@ FROM yearly y LEFT JOIN falls f ON y.ticker = f.ticker AND y.year = f.year
 INDUSTRY_PRICE_INDEX_SQL = f"""
 WITH closes AS (
   SELECT industry, ticker, date, max(close) AS close FROM industry_history
-  WHERE industry IS NOT NULL AND {_PRICED} GROUP BY industry, ticker, date
+  WHERE industry IS NOT NULL AND {PRICED_SQL} GROUP BY industry, ticker, date
 ), moves AS (
   SELECT industry, date, close / lag(close) OVER (PARTITION BY industry, ticker ORDER BY date) - 1 AS change FROM closes
 ), days AS (

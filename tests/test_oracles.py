@@ -3,6 +3,7 @@
 import pytest
 
 from marketlens.plans import feed_reports as feed
+from marketlens.plans import history_reports as history
 from marketlens.plans import industry_reports as industry
 from marketlens.plans import prepare
 from marketlens.plans import quality_reports as quality
@@ -77,7 +78,7 @@ PAIRS = {
 }
 
 # Quality, feed and return jobs follow the naming rule <name>_job / <NAME>_SQL.
-for _module in (quality, feed, returns):
+for _module in (quality, feed, returns, history):
     for _attr in dir(_module):
         if _attr.endswith("_job") and hasattr(_module, _attr[:-4].upper() + "_SQL"):
             _sql = getattr(_module, _attr[:-4].upper() + "_SQL")
