@@ -62,12 +62,12 @@ def drop_null_company_rows(companies: DataFrame, tokens=NULL_TOKENS) -> DataFram
     return companies.where(~missing)
 
 
-def clean_companies(companies: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
+def clean_companies(companies: DataFrame, tokens=NULL_TOKENS, with_exchange: bool = False) -> DataFrame:
     """Company rows usable for the reports: no missing column, commas removed.
 
     Null tokens in exchange, name, sector or industry count as missing; the
     ticker is never a token.  Commas are deleted from name and industry (the
-    report inputs are comma-separated), not from sector.  ``exchange`` is dropped.
+    report inputs are comma-separated), not from sector.  ``exchange`` is dropped unless asked for.
     """
     interpreted = interpret_company_nulls(companies, tokens)
     complete = interpreted.where(~any_null(interpreted.columns))
@@ -76,4 +76,5 @@ def clean_companies(companies: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
         strip_commas("name").alias("name"),
         "sector",
         strip_commas("industry").alias("industry"),
+        *(["exchange"] if with_exchange else []),
     )

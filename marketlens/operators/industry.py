@@ -20,6 +20,10 @@ GROUP = ["industry", "year"]
 MEMBER = ["industry", "year", "ticker"]
 
 
+#: Base-2 logarithm of a ticker sketch's registers: errors of about 1.6 %.
+SKETCH_BITS = 12
+
+
 def with_sum_columns(rows: DataFrame) -> DataFrame:
     """Add year and ``open_sum``/``close_sum``: the open and close of rows where
     both are present and not NaN, null elsewhere."""
@@ -205,3 +209,46 @@ def yearly_liquidity_ranking(history: DataFrame) -> DataFrame:
              .groupBy("industry", "year", "ticker").agg(round_half_up(F.avg("value")).alias("mean_traded_value")))
     place = Window.partitionBy("industry", "year").orderBy(F.desc("mean_traded_value"), "ticker")
     return means.withColumn("liquidity_rank", F.row_number().over(place))
+
+
+def report_at_every_level(prices: DataFrame, companies: DataFrame) -> DataFrame:
+    """Tickers, volume and change by every choice of exchange, sector, industry and year, up to the whole market.
+
+    ``prices`` has no NaN and ``companies`` no missing value; a null level means all.
+    Prices are summed per ticker and year before they meet the companies, so the 16
+    levels are built from few rows.  Repeated company rows count as often as they occur.
+    """
+    both = F.col("open").isNotNull() & F.col("close").isNotNull()
+    yearly = prices.groupBy("ticker", F.year("date").alias("year")).agg(
+        F.sum("volume").alias("volume"), F.sum(F.when(both, F.col("open"))).alias("open"),
+        F.sum(F.when(both, F.col("close"))).alias("close"))
+    levels = ["exchange", "sector", "industry", "year"]
+    sums = [F.sum(c).alias(c) for c in ("volume", "open", "close")]
+    totals = yearly.join(companies.select("ticker", *levels[:3]), "ticker").cube(*levels).agg(
+        F.count_distinct("ticker").alias("n_tickers"), *sums)
+    change = F.when(F.col("open") != 0, (F.col("close") - F.col("open")) / F.col("open") * 100)
+    return totals.select(*levels, "n_tickers", F.col("volume").alias("total_volume"), change.alias("pct_change"))
+
+
+def member_sketches(history: DataFrame) -> DataFrame:
+    """(month, industry, tickers): a mergeable sketch of the distinct tickers of every industry and month."""
+    return (history.where(F.col("industry").isNotNull())
+            .groupBy(F.trunc("date", "month").alias("month"), "industry")
+            .agg(F.hll_sketch_agg("ticker", F.lit(SKETCH_BITS)).alias("tickers")))
+
+
+def members_of_spans(sketches: DataFrame, months=(1, 3, 12, 60)) -> DataFrame:
+    """(industry, n_months, first_month, n_tickers_est) for every span of successive months that has data.
+
+    Spans lie between the first and the last month of ``sketches`` (see :func:`member_sketches`).
+    """
+    ends = sketches.agg(F.min("month").alias("first"), F.max("month").alias("last"))  # one row
+    # a month belongs to the spans that start in it or up to n - 1 months before
+    back = F.explode(F.array(*[F.struct(F.lit(n).alias("n_months"), F.lit(i).alias("before"))
+                               for n in months for i in range(n)])).alias("span")
+    spans = sketches.select("industry", "month", "tickers", back).select(
+        "industry", "tickers", "span.n_months", F.add_months("month", -F.col("span.before")).alias("first_month"))
+    inside = ((F.col("first_month") >= F.col("first"))
+              & (F.add_months("first_month", F.col("n_months") - 1) <= F.col("last")))
+    return (spans.join(F.broadcast(ends), inside).groupBy("industry", "n_months", "first_month")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("n_tickers_est")))

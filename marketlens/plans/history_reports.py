@@ -1,11 +1,15 @@
-"""Reports on patterns in tickers' histories over a data folder."""
+"""Reports on patterns in tickers' histories and on the market as a whole, over a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import history as H
+from marketlens.operators import industry as I
+from marketlens.operators.cleaning import clean_companies, nan_prices_to_null
+from marketlens.plans.prepare import CLEAN_COMPANIES_SQL
 from marketlens.plans.return_reports import PRICED_SQL
+from marketlens.session import scratch_path
 from marketlens.sources.tables import Tables
 
 
@@ -24,6 +28,56 @@ def ticker_change_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.ticker_change_points(Tables(spark, data_dir).ticker_history)
 
 
+def report_at_every_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market totals by exchange, sector, industry and year, with every subtotal."""
+    tables = Tables(spark, data_dir)
+    return I.report_at_every_level(nan_prices_to_null(tables.stock_prices), clean_companies(tables.listed_companies, with_exchange=True))
+
+
+def store_member_sketches(history: DataFrame, path: str) -> None:
+    """Write one ticker sketch per industry and month, a partition a month.
+
+    Months that ``history`` holds are replaced, all others stay as they are.
+    """
+    (I.member_sketches(history).repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(path))
+
+
+def read_member_sketches(spark: SparkSession, path: str) -> DataFrame:
+    """The stored sketches."""
+    return spark.read.schema("industry string, tickers binary, month date").parquet(path)
+
+
+def stored_member_sketches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated tickers per industry and span of months, answered from stored sketches alone."""
+    path = scratch_path(spark, "member-sketches")
+    store_member_sketches(Tables(spark, data_dir).industry_history, path)
+    return I.members_of_spans(read_member_sketches(spark, path))
+
+
+#: Exact numbers of tickers; the estimates differ by a few percent at most.
+MEMBERS_OF_SPANS_SQL = """
+WITH h AS (
+  SELECT DISTINCT industry, ticker, CAST(date_trunc('month', date) AS DATE) AS month FROM industry_history WHERE industry IS NOT NULL
+), s AS (
+  SELECT n AS n_months, CAST(month AS DATE) AS first_month, CAST(month + to_months(n - 1) AS DATE) AS last_month
+  FROM (SELECT DISTINCT month FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM h)),
+       (VALUES (1), (3), (12), (60)) v(n)
+)
+SELECT industry, n_months, first_month, count(DISTINCT ticker) AS n_tickers
+FROM s JOIN h ON month BETWEEN first_month AND last_month
+WHERE last_month <= (SELECT max(month) FROM h) GROUP BY ALL
+"""
+
+REPORT_AT_EVERY_LEVEL_SQL = f"""
+SELECT c.exchange, c.sector, c.industry, CAST(year(p.date) AS INTEGER) AS year, count(DISTINCT p.ticker) AS n_tickers,
+       CAST(sum(p.volume) AS BIGINT) AS total_volume,
+       (sum(p.close) FILTER (ok) - sum(p.open) FILTER (ok)) / nullif(sum(p.open) FILTER (ok), 0) * 100 AS pct_change
+FROM (SELECT *, NOT isnan(open) AND NOT isnan(close) AND open + close IS NOT NULL AS ok FROM stock_prices) p
+JOIN ({CLEAN_COMPANIES_SQL.replace('SELECT', 'SELECT exchange,', 1)}) c ON p.ticker = c.ticker
+GROUP BY CUBE (c.exchange, c.sector, c.industry, CAST(year(p.date) AS INTEGER))
+"""
+
 RECOVERY_PATTERNS_SQL = f"""
 WITH c AS (
   SELECT ticker, date, max(close) AS close FROM ticker_history WHERE {PRICED_SQL} GROUP BY ticker, date

@@ -9,7 +9,9 @@ import pytest
 
 from marketlens.operators import history as H
 from marketlens.operators.names import similar_names
-from marketlens.schemas import TICKER_HISTORY
+from marketlens.plans import history_reports as plans
+from marketlens.schemas import INDUSTRY_HISTORY, TICKER_HISTORY
+from tests.compare import duck
 
 START = datetime.date(2015, 1, 1)
 
@@ -74,3 +76,24 @@ def test_similar_names_equal_all_pairs(spark):
             for i, a in enumerate(names) for b in names[i + 1:] if len(parts(a) & parts(b)) * 4 >= 3 * len(parts(a) | parts(b))]
     got = similar_names(spark.createDataFrame(rows + rows[:50], "name string, ticker string")).collect()
     assert sorted(tuple(r) for r in got) == want and len(want) > 5
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_estimated_members_are_close(spark, data_root, folder):
+    exact = {tuple(r[:3]): r[3] for r in duck(f"{data_root}/{folder}").execute(plans.MEMBERS_OF_SPANS_SQL).fetchall()}
+    found = {tuple(r[:3]): r[3] for r in plans.stored_member_sketches_job(spark, f"{data_root}/{folder}").collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())
+
+
+def test_a_new_month_leaves_stored_sketches_alone(spark, scratch):
+    def bars(month, *tickers):
+        return spark.createDataFrame([(t, datetime.date(2020, month, 5), 1.0, 1.0, "I", "S", 1) for t in tickers],
+                                     INDUSTRY_HISTORY)
+
+    path = f"{scratch}/sketches"
+    plans.store_member_sketches(bars(1, "A", "B"), path)
+    before = {r.month: r.tickers for r in plans.read_member_sketches(spark, path).collect()}
+    plans.store_member_sketches(bars(2, "B", "C"), path)
+    after = {r.month: r.tickers for r in plans.read_member_sketches(spark, path).collect()}
+    assert len(after) == 2 and before.items() <= after.items()
