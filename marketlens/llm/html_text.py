@@ -44,6 +44,13 @@ _ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising bann
 #: The words that count for an article, or for what holds one: comments, teasers and adverts can be articles as well.
 _TEASER_WORDS = frozenset("""ad ads advert sponsored promo comment comments reply replies respond disqus related recommended
     recommendations""".split())
+#: Words that add nothing: a name made of these and of at least one of the above still says it (``site-footer``),
+#: one with any other word doesn't (``related-work``).
+_NEUTRAL_WORDS = frozenset("""area article articles bar block body bottom box button buttons col column container content
+    count float form global group holder icon icons inline inner item items left link links list main mobile page panel
+    post posts primary right row secondary section site slot small sticky stories sub text thread title top unit wrap
+    wrapper""".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: What follows one of these in a name is a property of the element, not what it is.
 _PROPERTY = frozenset("has have no non not with without hide show".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -52,17 +59,20 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def aside_words(tag: str, attributes: str) -> set[str]:
-    """Words in an element's class, id and role that say it stands beside the article."""
-    if not attributes or tag in ("html", "body", "main"):
+    """Words in an element's class, id and role that say it stands beside the article.
+
+    A name counts only if all of it says so, and that of a heading never does: it names its section.
+    """
+    if not attributes or tag in ("html", "body", "main") or tag in _HEADINGS:
         return set()
-    found = set()
+    aside, found = _TEASER_WORDS if tag == "article" else _ASIDE_WORDS, set()
     for m in _NAMES.finditer(attributes):
         for name in next(filter(None, m.groups()), "").split():
-            for word in map(str.lower, _NAME_WORD.findall(name)):
-                if word in _PROPERTY:
-                    break
-                found.add(word)
-    return found & (_TEASER_WORDS if tag == "article" else _ASIDE_WORDS)
+            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            words = words[:next((i for i, word in enumerate(words) if word in _PROPERTY), None)]
+            if all(word in aside or word in _ASIDE_WORDS or word in _NEUTRAL_WORDS for word in words):
+                found.update(words)
+    return found & aside
 
 
 def is_hidden(tag: str, attributes: str) -> bool:
@@ -171,7 +181,7 @@ def text_lines(html: str) -> list[str]:
             close()
         if not ends and tag not in _VOID and is_aside(tag, m[4] or "", m.start()):
             close()
-            if not mains:
+            if not mains and lines[-1:] != [""]:  # a run of them is one gap, which doesn't split a story
                 lines.append("")
             aside, depth = tag, 1
         elif tag in _MAIN and not ends:
