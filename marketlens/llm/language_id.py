@@ -9,12 +9,12 @@ this one matches by chance is taken off before the languages are compared.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +25,12 @@ SAMPLE_DOCS = 1500
 #: An n-gram belongs to a language if it occurs there so often, and at this share or more
 #: of its rate in the language that uses it most (stray quotes in another language don't).
 LEAST_COUNT, LEAST_RATE = 5, 0.2
+#: Of a language with less text, fewer occurrences are enough: one more for so many n-grams.
+GRAMS_PER_COUNT = 100_000
 ROWS = 1 << 20
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _FOLD = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -110,7 +112,10 @@ def learn_filters(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
                                            pa.array(n, pa.int64())], names=["lang", "gram", "n"])
 
     counts = (sample.mapInArrow(count, "lang string, gram bigint, n bigint")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT).toArrow())
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    size = counts.groupBy("lang").agg(F.sum("n").alias("size"))
+    counts = (counts.join(size, "lang").where(F.col("n") >= F.least(F.lit(LEAST_COUNT), 1 + F.col("size") / GRAMS_PER_COUNT))
+              .select("lang", "gram", "n").toArrow())
     # each language's name is held once, not with every n-gram
     counts = counts.set_column(0, "lang", counts["lang"].dictionary_encode()).to_pandas()
     counts["rate"] = counts["n"] / counts.groupby("lang", observed=True)["n"].transform("sum")
