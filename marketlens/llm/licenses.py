@@ -1,7 +1,9 @@
 """Licence statements in texts, by ordered signature rules.
 
-Every licence in ``LICENCES`` gives four rules: its SPDX tag, its web address, a
-grant ("licensed under the ...") and its bare name, in this order of priority.  A
+Every licence in ``LICENCES`` gives up to four rules: its SPDX tag, its web address, a
+grant ("licensed under the ...") and its bare name, in this order of priority.
+``BODIES`` adds sentences that stand in the licences themselves and in their notices,
+so that a text is recognised that never names its licence.  A
 rule's pattern is tried only on texts that hold its keyword.  Where detections
 overlap, one that lies inside another of equal or higher priority is dropped, so
 "GNU Lesser General Public License" isn't reported as the plain GPL as well.
@@ -69,13 +71,59 @@ cc-by-nd | nd | cc by nd | cc-by-nd-[1234]\.0 | creativecommons\.org/licenses/by
 cc-by-sa | commons | (?:creative commons attribution share ?alike)(?: [1234] 0)?(?: international)?(?: licen[cs]e)? | cc-by-sa-[1234]\.0 | creativecommons\.org/licenses/by-sa
 cc-by | commons | creative commons attribution(?: [1234] 0)?(?: international)?(?: licen[cs]e)? | cc-by-[1234]\.0 | creativecommons\.org/licenses/by/
 public-domain | public domain | (?:dedicated to|released into|placed in|in) the public domain | pddl-1\.0 | creativecommons\.org/publicdomain/mark
-all-rights-reserved | rights | all rights (?:are )?reserved | licenseref-proprietary | example\.invalid/all-rights-reserved
+all-rights-reserved | rights | all rights (?:are )?reserved | licenseref-proprietary | -
+"""
+#: label | keyword | sentence of the licence or its notice, with a blank for any run of signs between words
+BODIES = r"""
+mit | person obtaining | permission is hereby granted free of charge to any person obtaining a copy of this software
+mit | substantial portions | the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+x11 | promote the sale | shall not be used in advertising or otherwise to promote the sale use or other dealings in this software
+isc | purpose with or without fee | permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted
+postgresql | without a written agreement | without fee and without a written agreement is hereby granted
+bsd | source and binary forms | redistribution and use in source and binary forms with or without modification are permitted
+bsd-2-clause | official policies | should not be interpreted as representing official policies either expressed or implied
+bsd-3-clause | endorse or promote | neither the names? of (?:\S+ ){1,20}nor the names of (?:its|the|any) (?:\S+ )?contributors may be used to endorse or promote products
+bsd-4-clause | advertising materials | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+apache-2.0 | january 2004 | apache license version 2 0 january 2004
+apache-2.0 | patent license | subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide
+apache-2.0 | compliance with the license | you may not use this file except in compliance with the license
+apache-1.1 | developed by the apache | this product includes software developed by the apache software foundation
+gpl | copyleft license | the gnu general public license is a free copyleft license for software and other kinds of works
+gpl | free software | this (?:program|file|library|software) is free software:? you can redistribute it and or modify it under the terms of the gnu general public license
+gpl-2.0 | freedom to share | the licenses for most software are designed to take away your freedom to share and change it
+gpl-3.0 | practical works | the licenses for most software and other practical works are designed to take away your freedom to share and change the works
+lgpl | free software | is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license
+lgpl-2.1 | first released version | this is the first released version of the lesser gpl
+lgpl-3.0 | incorporates the terms | this version of the gnu lesser general public license incorporates the terms and conditions of version 3
+agpl-3.0 | network server | specifically designed to ensure cooperation with the community in the case of network server software
+gfdl | functional and useful | the purpose of this license is to make a manual textbook or other functional and useful document free
+mpl-2.0 | source code form | this source code form is subject to the terms of the mozilla public license v 2 0
+mpl-1.1 | contents of this file | the contents of this file are subject to the mozilla public license version 1 1
+epl-1.0 | accompanying program | the accompanying program is provided under the terms of this eclipse public license
+epl-2.0 | accompanying materials | made available under the terms of the eclipse public license 2 0
+cpl | accompanying program | the accompanying program is provided under the terms of this common public license
+cddl | contents of this file | the contents of this file are subject to the terms of the common development and distribution license
+eupl | european union public | this european union public licence the eupl applies to the work
+artistic | artistic control | the intent of this document is to state the conditions under which a package may be copied such that the copyright holder maintains some semblance of artistic control
+artistic-2.0 | given free software package | this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed
+boost | person or organization obtaining | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+zlib | held liable | in no event will the authors be held liable for any damages arising from the use of this software
+zlib | plainly marked | altered source versions must be plainly marked as such and must not be misrepresented as being the original software
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+wtfpl | you just do | you just do what the f\S* you want to
+psf | individual or organization | python software foundation psf and the individual or organization licensee
+ofl | collaborative font | the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects
+odbl | produced works | you are free to share to create and to adapt as long as you attribute any public use of the database
+cc0 | associated a work | the person who associated a work with this deed has dedicated the work to the public domain
+cc0 | quasi | affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders all of affirmer s copyright
+cc-by-sa | share alike | if you remix transform or build upon the material you must distribute your contributions under the same license
+beerware | this stuff | as long as you retain this notice you can do whatever you want with this stuff
 """
 #: Phrases that are always counted, wherever their words stand in a row: words | label.
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"),
            ("mit license", "mit"))
 #: Confidence in each kind of rule, by priority from the highest.
-KINDS = (("tag", 1.0), ("address", 0.95), ("grant", 0.9), ("name", 0.7))
+KINDS = (("tag", 1.0), ("address", 0.95), ("body", 0.95), ("grant", 0.9), ("name", 0.7))
 
 _WORD, _SIGNS = rb"[0-9a-z\x80-\xff]", rb"[^0-9a-z\x80-\xff]"
 _IS_WORD = np.zeros(256, bool)
@@ -115,7 +163,12 @@ def build_rules() -> list[Rule]:
         sources = ((b"spdx", rb"spdx-license-identifier:[ \t(]*(?:[\w.+:-]+[ \t)]+(?:or|and|with)[ \t(]+(?P<later>))*?(?P<id>"
                     + tag + rb")(?![\w.+-]*\w)"),
                    (host, rb"(?:%s)[\w./-]*" % address), (keyword, inside % grant), (keyword, inside % name))
-        rules += [Rule(rank, label.decode(), key, re.compile(source)) for rank, (key, source) in enumerate(sources)]
+        rules += [Rule(rank, label.decode(), key, re.compile(source)) for rank, (key, source) in zip((0, 1, 3, 4), sources)
+                  if rank != 1 or address != b"-"]
+    for line in BODIES.strip().splitlines():
+        label, keyword, sentence = (part.strip().encode() for part in line.split(" | "))
+        source = rb"(?<!" + _WORD + rb")(?:%s)(?!" % sentence.replace(b" ", _SIGNS + b"+") + _WORD + rb")"
+        rules.append(Rule(2, label.decode(), keyword, re.compile(source)))
     return sorted(rules, key=lambda r: r.rank)
 
 
@@ -164,9 +217,12 @@ def scan(text: str | None, rules: list[Rule] = RULES) -> tuple[int, list[tuple[s
             # a later identifier of a tag stands for itself, the first with the tag's name
             found += [(rule.rank, m.start("id" if m.groupdict().get("later") is not None else 0), m.end(), rule.label)
                       for m in rule.pattern.finditer(data)]
-    detections = [Detection(label, KINDS[rank][0], len(data[:a].decode("utf-8", "ignore")), len(data[:b].decode("utf-8", "ignore")))
-                  for rank, a, b, label in suppress(found)]
-    return len(starts), phrases, detections
+    if not found:
+        return len(starts), phrases, []
+    # characters before each byte: all but those that go on with one
+    before = np.concatenate([[0], np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)])
+    return len(starts), phrases, [Detection(label, KINDS[rank][0], int(before[a]), int(before[b]))
+                                  for rank, a, b, label in suppress(found)]
 
 
 def _row(text: str | None) -> tuple:

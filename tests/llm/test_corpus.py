@@ -272,6 +272,34 @@ def test_licence_rules_match_without_the_word_licence():
         ("mit", "SPDX-License-Identifier: MIT"), ("apache-2.0", "Apache-2.0"), ("gpl-2.0", "GPL-2.0-only")]
 
 
+def test_licence_texts_are_known_without_their_names():
+    bodies = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and",
+        "bsd-3-clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse"
+                        " or promote products derived from this software",
+        "apache-2.0": "you may not use this file except in compliance with the License.",
+        "gpl-2.0": "The licenses for most software are designed to take away your\nfreedom to share and change it.",
+        "unlicense": "This is free and unencumbered software released into the public domain."}
+    for label, text in bodies.items():
+        found = licenses.scan(f"é {text}")[2]
+        assert [(d.label, d.kind) for d in found] == [(label, "body")] and found[0].start == 2, label
+    assert licenses.scan("We found no licence, and all persons obtaining copies were charged.")[2] == []
+
+
+def test_many_licence_notices_take_linear_time():
+    text = "é SPDX-License-Identifier: MIT\n" * 50_000
+    found = licenses.scan(text)[2]
+    assert len(found) == 50_000 and text[found[-1].start:found[-1].end] == "SPDX-License-Identifier: MIT"
+
+
+def test_numerals_are_no_letters(spark):
+    filters = language_id.learn_filters(spark.createDataFrame(
+        [(i, text, lang) for i, (text, lang) in enumerate([("the house of my father", "en")] * 40 + [("mo talo sei", "fi")] * 3)],
+        "doc_id bigint, text string, lang string"))
+    chance = filters.by_chance()
+    assert [filters.identify(t, chance)[0] for t in ("5²", "½", "①②", "mo talo", "the father")] == ["und"] * 3 + ["fi", "en"]
+
+
 def test_spot_signatures(spark, docs):
     rows = docs.select("doc_id", spotsigs.signatures(F.col("text")).alias("s"))
     got = {r.doc_id: r.s for r in rows.collect()}
@@ -331,6 +359,19 @@ def test_html_article_is_kept_whole():
     assert html_text.main_text(page) == "One.\nTwo, longer."
 
 
+def test_html_sections_with_telling_names_stay():
+    page = """<div class="site-footer">x</div><article><h2 id="related-work">Related work</h2><p class="notice-period">Notice.</p>
+        <section id="search-algorithms"><h3 id="comments">Comments</h3><p>Search.</p></section>
+        <div class="ad-slot">Buy</div><ul class="related-posts"><li>Else</ul></article>"""
+    assert html_text.main_text(page) == "Related work\nNotice.\nComments\nSearch."
+
+
+@pytest.mark.parametrize("adverts", [1, 3, 20])
+def test_html_adverts_do_not_split_a_story(adverts):
+    page = f"<div><p>The first part.</p>{'<div class=ad>Buy!</div>' * adverts}<p>The second.</p></div>"
+    assert html_text.main_text(page) == "The first part.\nThe second."
+
+
 def test_html_names_do_not_hide_the_article():
     comments = "<div id=comments><article class=comment>What a reader says is longer than all of the article.</article></div>"
     for name in ("has-sidebar", "no-comments", "header-fixed", "page noComments", "widget"):
