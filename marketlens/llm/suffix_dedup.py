@@ -398,7 +398,9 @@ def repeated_stretches(rows: DataFrame) -> DataFrame:
     found = around.repartition("seed").sortWithinPartitions("seed").mapInArrow(_repeated, schema)
     if busy:
         passages = rows.mapInArrow(_busy_passages(busy), "passage binary, order bigint, key bigint, start bigint")
-        owners = passages.groupBy("passage").agg(F.min("order").alias("owner"))
+        # written first, so that the join can split or spare the shuffle of a passage that very many documents hold
+        owners = written(passages.groupBy("passage").agg(F.min("order").alias("owner"), F.max("order").alias("last"))
+                         .where("owner < last").select("passage", "owner"), "passage-owners")
         found = found.union(passages.join(owners, "passage").where("owner < order")
                             .select("order", "key", "start", (F.col("start") + LENGTH).alias("end")))
     return found
