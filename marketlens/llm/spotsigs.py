@@ -1,53 +1,73 @@
 """Document fingerprints from spot signatures.
 
 Very common words (*anchors*) stand between the content words of running text but
-hardly in menus or lists.  Wherever one or more anchors occur, the chain of words
-that follows is a signature; a document's fingerprint is the set of these.  Two
-sets are compared by Jaccard similarity.  Sets are partitioned by length so that a
-pair whose lengths rule out any noteworthy similarity is settled without
-comparing.  Everything runs on DataFrame functions.
+hardly in menus or lists.  Wherever one or more anchors occur, the chain of content
+words that follows is a signature; a document's fingerprint is the set of these.
+Anchors are learned: the commonest words of every language in the corpus.  Two sets
+are compared by Jaccard similarity.  Everything runs on DataFrame functions.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import read_corpus
 
-#: The commonest function words of English, French, German and Spanish.
-ANCHORS = ("the of and to in is it that was for on are "
-           "de la le et les des en un une du est que "
-           "der die und den von zu das mit sich auf ist ein "
-           "el y los se las por con no una su para es").split()
-CHAIN_WORDS = 3
-#: A text of fewer characters has too few chains to tell by: its single words count as well.
-SHORT_CHARS = 400
-#: Similarities below this are not told apart: they count as 0.
-LEAST_SIMILARITY = 0.1
+#: Few enough that a text repeated very often can't bring its own words among them.
+ANCHORS_PER_LANGUAGE = 12
+#: A word met less often isn't known to be common, or the content words of a language
+#: with a handful of texts would all be anchors.
+LEAST_OCCURRENCES = 20
+CHAIN_WORDS = 2
 #: Documents that stand together in one window when neighbours are looked up: so many,
 #: or more where there would be over ``MOST_RANGES`` windows.
-WINDOW_DOCS, MOST_RANGES = 4096, 500_000
+WINDOW_DOCS, MOST_RANGES = 4096, 10_000
+
+#: Scripts that put no blanks between words: each character counts as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+_BREAK = r"[\n。！？]|[.!?](?=\s)"
+_TOKEN = rf"[{_UNSPACED}]|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+|{_BREAK}"
+
+
+def _tokens(text: Column) -> Column:
+    """Lower-case words and the marks that end sentences and lines."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), F.lit(0))
 
 
-def signatures(text: Column, anchors: list[str] = ANCHORS, chain_words: int = CHAIN_WORDS) -> Column:
+def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                 per_language: int = ANCHORS_PER_LANGUAGE, least: int = LEAST_OCCURRENCES) -> list[str]:
+    """The ``per_language`` commonest words of each language that occur ``least`` times, counted over all texts.
+
+    Documents without a language count as one language.  Equally common words come in
+    alphabetical order.
+    """
+    words = docs.select(F.col(lang_col).alias("lang"), F.explode(_tokens(F.col(text_col))).alias("word"))
+    counts = words.where(F.col("word").rlike(r"^[\p{L}\p{N}]")).groupBy("lang", "word").count().where(F.col("count") >= least)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= per_language)
+    return sorted(r.word for r in top.select("word").distinct().collect())
+
+
+def signatures(text: Column, anchors: list[str], chain_words: int = CHAIN_WORDS) -> Column:
     """Sorted distinct hashes (int) of the chains after each run of anchors.
 
-    Of a short text, or one without any such chain, each word counts as well.  A
-    null text and one without letters and digits have no signature.
+    The beginning of the text, of a line or of a sentence acts as an anchor too, so
+    that texts in which none occurs have signatures.  At the end of the text a chain
+    may be shorter.  Of a text that has anchors only, each counts by itself.  A null
+    text and one without letters and digits have no signature.
     """
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    # possessive (++), or a long run of anchors would exhaust the matcher's stack
-    marked = F.regexp_replace(F.regexp_replace(words, "  +", " "), f" (?:(?:{'|'.join(anchors)}) )++", " ~")
-    # the look-ahead lets chains overlap
-    chains = F.regexp_extract_all(marked, F.lit(rf"~(?=(\S+(?: \S+){{{chain_words - 1}}} ))"), F.lit(1))
-    single = F.filter(F.split(words, " "), lambda w: w != "")
-    # bind the chains to a variable: they are extracted once, not for every use
-    chosen = F.transform(F.array(chains), lambda c: F.when(
-        (F.size(c) > 0) & (F.length(text) >= SHORT_CHARS), c).otherwise(F.concat(c, single)))[0]
-    return F.array_sort(F.array_distinct(F.transform(chosen, lambda c: F.hash(c))))
+    def chosen(tokens: Column) -> Column:
+        spots = F.transform(tokens, lambda w: F.when(w.isin(anchors) | w.rlike(r"^[^\p{L}\p{N}]"), "~").otherwise(w))
+        marked = F.regexp_replace(F.concat(F.lit("~ "), F.array_join(spots, " "), F.lit(" ")), "~ [~ ]*", "~")
+        # the look-ahead lets chains overlap
+        chains = F.regexp_extract_all(marked, F.lit(rf"~(?=([^ ~]+(?: ~?[^ ~]+){{0,{chain_words - 1}}}) )"), F.lit(1))
+        return F.transform(F.array(chains), lambda c: F.when(F.size(c) > 0, c).otherwise(
+            F.filter(tokens, lambda w: w.rlike(r"^[\p{L}\p{N}]"))))[0]
+
+    # bound to a variable, tokens and chains are extracted once and not for every use
+    hashes = F.transform(F.array(_tokens(text)), lambda tokens: F.transform(chosen(tokens), lambda c: F.hash(c)))[0]
+    return F.array_sort(F.array_distinct(hashes))
 
 
 def fingerprint(signature_set: Column) -> Column:
@@ -55,43 +75,40 @@ def fingerprint(signature_set: Column) -> Column:
     return F.array_join(F.transform(signature_set, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
 
-def length_partition(signature_set: Column, least: float = LEAST_SIMILARITY) -> Column:
-    """Sets two or more partitions apart can't be similar to a degree of ``least``."""
-    return F.floor(F.log(F.greatest(F.size(signature_set), F.lit(1)).cast("double")) / math.log(1 / least))
-
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two signature sets; two empty sets are alike."""
+    common = F.size(F.array_intersect(a, b))
+    together = F.size(a) + F.size(b) - common
+    return F.when(together == 0, F.lit(1.0)).otherwise(common / together)
 
-def likeness(a: Column, b: Column, least: float = LEAST_SIMILARITY) -> Column:
-    """Jaccard similarity of two signature sets, 0 below ``least``; two empty sets are alike.
 
-    Lengths are checked first: a pair of partitions too far apart, or of lengths in
-    too small a ratio, isn't compared.
-    """
-    shorter, longer = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    common = F.size(F.array_intersect(a, b))
-    jaccard = common / (F.size(a) + F.size(b) - common)
-    apart = F.abs(length_partition(a, least) - length_partition(b, least)) > 1
-    return (F.when(longer == 0, F.lit(1.0)).when(apart | (shorter < least * longer), F.lit(0.0))
-            .otherwise(F.when(jaccard >= least, jaccard).otherwise(F.lit(0.0))))
+def _cuts_below(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` are smaller than ``value``, by bisection."""
+    steps = [1 << k for k in reversed(range(len(cuts).bit_length()))]
+    table = F.array(*map(F.lit, cuts)).cast("array<bigint>")
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda found, step: F.when(
+        F.get(table, found + step - 1) < value, found + step).otherwise(found))
 
 
 def with_next(rows: DataFrame, id_col: str, columns: list[str], prefix: str = "next_",
               window_docs: int = WINDOW_DOCS) -> DataFrame:
     """Attach to every row ``columns`` of the row with the next smaller id; the last is followed by the first.
 
-    Ids are cut into ranges of about ``window_docs`` rows, each a window of its
-    own.  The first row of a range also visits the range before it, where it
-    follows the last row.  What is worked out over all ranges at once, and sent to
-    the rows, is two numbers a range, for at most twice ``MOST_RANGES`` ranges; so the
-    rows are shuffled once.  Null ids come after all others; rows with the same id
-    follow each other in the order of a hash of ``columns``.
+    Ids are cut into ranges of about ``window_docs`` rows each, however unevenly they
+    are spread, and each range is a window of its own.  The first row of a range also
+    visits the range before it, where it follows the last row.  What is worked out
+    over all ranges at once, and sent to the rows, is two numbers a range, for at most
+    ``MOST_RANGES`` ranges; so the rows are shuffled once.  Null ids come after all
+    others; rows with the same id follow each other in the order of a hash of
+    ``columns``.
     """
-    low, high, count = rows.agg(F.min(id_col), F.max(id_col), F.count("*")).first()
+    low, count = rows.agg(F.min(id_col), F.count("*")).first()
     if not count:
         return rows.select("*", *(F.col(c).alias(prefix + c) for c in columns))
-    low, high = (0, 0) if low is None else (low, high)
-    known = f"coalesce(`{id_col}`, {low - 1}L)"
-    width = max(1, (high - low + 1) * max(window_docs, count // MOST_RANGES) // count)
-    part = F.expr(f"({high}L - {known}) div {width}L")
+    known = f"coalesce(`{id_col}`, {(low or 0) - 1}L)"
+    ranges = min(MOST_RANGES, -(-count // window_docs))
+    cuts = rows.agg(F.percentile_approx(F.expr(known), [i / ranges for i in range(1, ranges)] or [1.0], 20 * ranges)).first()[0]
+    part = -_cuts_below(F.expr(known), sorted(set(cuts)))
     everything = Window.orderBy("part")
     guests = (rows.groupBy(part.alias("part")).agg(F.max(F.expr(known)).alias("head"))
               .withColumn("last", F.max("part").over(Window.partitionBy(F.lit(0))))
@@ -119,13 +136,15 @@ def fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Each document is compared with a copy whose last third comes from the next
     document, to which it should stay alike, and with that next document.
     """
+    corpus = read_corpus(spark, data_dir, "documents")
+    anchors = common_words(corpus)
     text = F.coalesce("text", F.lit(""))
-    docs = read_corpus(spark, data_dir, "documents").select(
-        "doc_id", text.alias("text"), F.length(text).cast("bigint").alias("n_chars"), signatures(text).alias("spots"))
+    docs = corpus.select("doc_id", text.alias("text"), F.length(text).cast("bigint").alias("n_chars"),
+                         signatures(text, anchors).alias("spots"))
     edited = (with_next(docs, "doc_id", ["text", "spots"])
               .withColumn("edited", edited_text(F.col("text"), F.col("next_text")))
               .select("doc_id", "n_chars", "spots", "next_spots", F.sha2("edited", 256).alias("edited_sha256"),
-                      signatures(F.col("edited")).alias("edited_spots")))
+                      signatures(F.col("edited"), anchors).alias("edited_spots")))
     return edited.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("spots")).alias("fingerprint"),
                          fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
                          likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),

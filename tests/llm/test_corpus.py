@@ -301,14 +301,55 @@ def test_numerals_are_no_letters(spark):
 
 
 def test_spot_signatures(spark, docs):
-    rows = docs.select("doc_id", spotsigs.signatures(F.col("text")).alias("s"))
+    rows = docs.select("doc_id", spotsigs.signatures(F.col("text"), ["the", "and"]).alias("s"))
     got = {r.doc_id: r.s for r in rows.collect()}
     assert got[7] == got[8] and got[3] == got[4] and got[0] == got[1] == got[2] == []
     pairs = rows.alias("a").join(rows.alias("b"), F.col("a.doc_id") <= F.col("b.doc_id"))
     for r in pairs.select("a.s", F.col("b.s").alias("t"), spotsigs.likeness(F.col("a.s"), F.col("b.s")).alias("x")).collect():
         a, b = set(r.s), set(r.t)
         want = len(a & b) / len(a | b) if a | b else 1.0
-        assert r.x == pytest.approx(want if want >= 0.1 else 0)
+        assert r.x == pytest.approx(want)
+
+
+def likeness_of(spark, a, b, corpus):
+    """Likeness of two texts, with anchors from ``corpus``: rows of text and language."""
+    anchors = spotsigs.common_words(spark.createDataFrame(corpus, "text string, lang string"))
+    row = spark.createDataFrame([(a, b)], "a string, b string")
+    return row.select(spotsigs.likeness(*(spotsigs.signatures(F.col(c), anchors) for c in "ab"))).first()[0]
+
+
+def test_chains_are_those_after_anchors(spark):
+    text = "A cat sat on the red mat and the dog. It slept 3.5 hours\nOn and on"
+    rows = spark.createDataFrame([(text,), ("the and the",), ("of",)], "t string")
+    got = [r[0] for r in rows.select(spotsigs.signatures(F.col("t"), ["on", "the", "and", "a"])).collect()]
+    chains = [["cat sat", "red mat", "dog ~it", "it slept"], ["the", "and"], ["of"]]
+    want = [[r.h for r in spark.createDataFrame([(c,) for c in each], "c string").select(F.hash("c").alias("h")).collect()]
+            for each in chains]
+    assert got == [sorted(w) for w in want]
+
+
+@pytest.mark.parametrize("length", [60, 395, 405, 5000])
+def test_two_words_more_leave_a_text_alike_at_any_length(spark, length):
+    rng = random.Random(length)
+    words = [rng.choice(["the", "of", "and", "in"]) if i % 3 == 0 else f"w{rng.randrange(9999)}" for i in range(1000)]
+    text = " ".join(words)[:length]
+    assert likeness_of(spark, text, text + " two more", [(text, "en"), ("the of and in " * 1000, "en")]) > 0.7
+
+
+def test_a_shared_quote_does_not_make_texts_alike(spark):
+    # invented texts in a language of its own, each quoting the same English words
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["и", "в", "не"]) if i % 3 == 0 else "".join(rng.choices("абгдежз", k=6)) for i in range(200))
+             + " the end of the story" for _ in range(20)]
+    corpus = [(t, "ru") for t in texts] + [("the story of an end " * 50, "en")]
+    assert likeness_of(spark, texts[0], texts[1], corpus) < 0.1
+
+
+def test_common_words_of_every_language(spark):
+    rows = [("the cat the dog", "en"), ("的人的书。", "zh"), ("и и да", None), (None, "en"), ("", "fr")]
+    corpus = spark.createDataFrame(rows, "text string, lang string")
+    assert spotsigs.common_words(corpus, per_language=1, least=1) == ["the", "и", "的"]
+    assert spotsigs.common_words(corpus.where("false")) == []
 
 
 @pytest.mark.parametrize("ids", [[5], [1, 2, 3], [*range(50), 10**12, 10**12 + 7, -4]])
