@@ -53,10 +53,10 @@ def duplicate_keys(df: DataFrame, keys) -> DataFrame:
     """Keys with two or more rows: (keys, n_rows, n_versions).
 
     ``n_versions`` counts distinct whole rows (null equals null, NaN equals NaN).
-    Rows are dealt out by key once, which serves both aggregates: identical rows
-    are collapsed first, then versions are counted.
+    Identical rows are collapsed before they are shuffled, then versions are counted,
+    so that no task gets all rows of a key.
     """
-    versions = df.repartition(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (versions.groupBy(*keys)
             .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
             .where(F.col("n_rows") >= 2))

@@ -74,3 +74,26 @@ def common_trend_groups(report: DataFrame, width: int = 10) -> DataFrame:
               .where(F.col("end_year") == F.col("start_year") + 2))
     return (trends.groupBy("start_year", "band_1", "band_2", "band_3")
             .agg(F.count("*").alias("n_tickers"), F.array_sort(F.collect_list("ticker")).alias("tickers")))
+
+
+def yearly_momentum_groups(report: DataFrame, groups: int = 5) -> DataFrame:
+    """(year, past_group, n_tickers, mean_past_change, mean_change, pct_up): whether a year's winners win again.
+
+    ``report`` has ticker, year and ``pct_change``.  Tickers with a change in a year and
+    in the one before are cut into ``groups`` of nearly equal size by the earlier
+    change; the last group holds the winners, equal changes go by code point of the
+    ticker.  A year's window has one row per ticker, so it grows with the market and
+    not with the number of price rows.
+    """
+    changes = report.where(F.col("ticker").isNotNull() & F.col("pct_change").isNotNull())
+    order = Window.partitionBy("ticker").orderBy("year")
+    pairs = (changes.select("ticker", "year", F.col("pct_change").alias("change"),
+                            F.lag("pct_change").over(order).alias("past_change"), F.lag("year").over(order).alias("past_year"))
+             .where(F.col("past_year") == F.col("year") - 1))
+    place = F.row_number().over(Window.partitionBy("year").orderBy("past_change", "ticker"))
+    n = F.count("*").over(Window.partitionBy("year"))
+    # whole numbers only: the least integer not below groups * place / n
+    grouped = pairs.withColumn("past_group", ((place * groups + n - 1 - (place * groups + n - 1) % n) / n).cast("int"))
+    return grouped.groupBy("year", "past_group").agg(
+        F.count("*").alias("n_tickers"), F.avg("past_change").alias("mean_past_change"),
+        F.avg("change").alias("mean_change"), (F.count_if(F.col("change") > 0) * 100 / F.count("*")).alias("pct_up"))

@@ -261,13 +261,17 @@ def window_running_last_close(history: DataFrame) -> DataFrame:
 
     Rows are ordered by (date, close) with a missing close first within its
     date.  A row with a close gets its own close; a row without one gets the
-    highest close of the latest earlier date that has one.
+    highest close of the latest earlier date that has one.  The window holds one row
+    per trading day, however often a day is repeated.
     """
-    upto = (Window.partitionBy(*KEYS).orderBy("date", nan_to_null("close").asc_nulls_first())
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return with_year(history).select(
-        *TICKER_HISTORY_COLUMNS, "year",
-        F.last(nan_to_null("close"), ignorenulls=True).over(upto).alias("running_last_close"))
+    rows = with_year(history)
+    before = Window.partitionBy("_ticker", "_year").orderBy("_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = (rows.groupBy(F.col("ticker").alias("_ticker"), F.col("year").alias("_year"), F.col("date").alias("_date"))
+            .agg(F.max(nan_to_null("close")).alias("_close"))
+            .select("_ticker", "_date", F.last("_close", ignorenulls=True).over(before).alias("_earlier")))
+    same_day = F.col("ticker").eqNullSafe(F.col("_ticker")) & F.col("date").eqNullSafe(F.col("_date"))
+    return rows.join(days, same_day, "left").select(
+        *TICKER_HISTORY_COLUMNS, "year", F.coalesce(nan_to_null("close"), "_earlier").alias("running_last_close"))
 
 
 def distinct_report_rows(df: DataFrame, cols) -> DataFrame:

@@ -39,12 +39,12 @@ def late_bar_corrections(lines: DataFrame) -> DataFrame:
 
     (ticker, date, n_lines, n_versions, first_close, final_close): a version is
     the tuple (close, low, high, volume, name); first and final close belong to
-    the lines with the least and greatest (received_at, line_id).  Bars are
-    dealt out by ticker and day once, which serves both aggregates.
+    the lines with the least and greatest (received_at, line_id).  Equal
+    bars are combined before they are shuffled.
     """
     bars = FD.accepted_bars(lines, keep=("line_id", "received_at"))
     arrival = F.struct("received_at", "line_id")
-    versions = bars.repartition("ticker", "date").groupBy("ticker", "date", "close", "low", "high", "volume", "name").agg(
+    versions = bars.groupBy("ticker", "date", "close", "low", "high", "volume", "name").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.min(arrival).alias("_first"),
         F.max(arrival).alias("_last"))

@@ -25,6 +25,11 @@ def common_trend_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.common_trend_groups(ticker_yearly_report(Tables(spark, data_dir).ticker_history))
 
 
+def yearly_momentum_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers grouped by last year's change, with each group's mean change in the year after."""
+    return R.yearly_momentum_groups(ticker_yearly_report(Tables(spark, data_dir).ticker_history))
+
+
 PRICED_SQL = "close > 0 AND NOT isnan(close) AND NOT isinf(close)"
 
 TICKER_RISK_REPORT_SQL = f"""
@@ -71,3 +76,17 @@ FROM bands a JOIN bands b ON a.ticker = b.ticker AND b.year = a.year + 1
 JOIN bands c ON a.ticker = c.ticker AND c.year = a.year + 2
 GROUP BY a.year, a.band, b.band, c.band
 """
+
+YEARLY_MOMENTUM_GROUPS_SQL = f"""
+WITH r AS (
+  SELECT ticker, year, pct_change FROM ({TICKER_YEARLY_REPORT_SQL}) WHERE pct_change IS NOT NULL
+), p AS (
+  SELECT b.year, a.pct_change AS past_change, b.pct_change AS change, count(*) OVER (PARTITION BY b.year) AS n,
+         row_number() OVER (PARTITION BY b.year ORDER BY a.pct_change, a.ticker) AS i
+  FROM r a JOIN r b ON a.ticker = b.ticker AND b.year = a.year + 1
+)
+SELECT year, CAST((5 * i + n - 1) // n AS INTEGER) AS past_group, count(*) AS n_tickers,
+       avg(past_change) AS mean_past_change, avg(change) AS mean_change,
+       100.0 * count(*) FILTER (change > 0) / count(*) AS pct_up
+FROM p GROUP BY ALL
+"""

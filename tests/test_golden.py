@@ -232,6 +232,14 @@ def test_trends_need_three_years_in_a_row(spark):
         (2010, 0, 20, -10, 2, ["A", "B"]), (2011, 20, -10, 0, 1, ["B"])]
 
 
+def test_momentum_groups_go_by_the_year_before(spark):
+    changes = {"A": (1.0, 4.0), "B": (1.0, -2.0), "C": (9.0, 3.0), "GAP": (None, 5.0)}
+    report = spark.createDataFrame([(t, 2010 + i, c) for t, cs in changes.items() for i, c in enumerate(cs)],
+                                   "ticker string, year int, pct_change double")
+    assert sorted(map(tuple, R.yearly_momentum_groups(report, groups=2).collect())) == [
+        (2011, 1, 1, 1.0, 4.0, 100.0), (2011, 2, 2, 5.0, 0.5, 50.0)]
+
+
 def test_missing_bars_are_runs_of_trading_days(spark):
     days = {"ALL": [2, 3, 4, 5, 9, 10], "GAP": [2, 5, 10, 10], "LATE": [9, 10]}  # no trading on the 6th to 8th
     bars = spark.createDataFrame([(t, D(2017, 1, d)) for t, ds in days.items() for d in ds], "ticker string, date date")
