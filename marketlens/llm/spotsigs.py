@@ -24,9 +24,10 @@ CHAIN_WORDS = 2
 #: or more where there would be over ``MOST_RANGES`` windows.
 WINDOW_DOCS, MOST_RANGES = 4096, 10_000
 
-#: Scripts that put no blanks between words: each character counts as a word.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+#: Thai, Japanese and Chinese put no blanks between words: each character counts as a word.
+_UNSPACED = r"\x{E00}-\x{E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 _BREAK = r"[\n。！？]|[.!?](?=\s)"
+_BREAKS = list("\n。！？.!?")
 _TOKEN = rf"[{_UNSPACED}]|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+|{_BREAK}"
 
 
@@ -43,7 +44,8 @@ def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     alphabetical order.
     """
     words = docs.select(F.col(lang_col).alias("lang"), F.explode(_tokens(F.col(text_col))).alias("word"))
-    counts = words.where(F.col("word").rlike(r"^[\p{L}\p{N}]")).groupBy("lang", "word").count().where(F.col("count") >= least)
+    counts = (words.where(~F.col("word").isin(_BREAKS)).groupBy("lang", "word").count()
+              .where(F.col("count") >= least))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= per_language)
     return sorted(r.word for r in top.select("word").distinct().collect())
@@ -58,12 +60,12 @@ def signatures(text: Column, anchors: list[str], chain_words: int = CHAIN_WORDS)
     text and one without letters and digits have no signature.
     """
     def chosen(tokens: Column) -> Column:
-        spots = F.transform(tokens, lambda w: F.when(w.isin(anchors) | w.rlike(r"^[^\p{L}\p{N}]"), "~").otherwise(w))
+        spots = F.transform(tokens, lambda w: F.when(w.isin(_BREAKS + anchors), "~").otherwise(w))
         marked = F.regexp_replace(F.concat(F.lit("~ "), F.array_join(spots, " "), F.lit(" ")), "~ [~ ]*", "~")
         # the look-ahead lets chains overlap
         chains = F.regexp_extract_all(marked, F.lit(rf"~(?=([^ ~]+(?: ~?[^ ~]+){{0,{chain_words - 1}}}) )"), F.lit(1))
         return F.transform(F.array(chains), lambda c: F.when(F.size(c) > 0, c).otherwise(
-            F.filter(tokens, lambda w: w.rlike(r"^[\p{L}\p{N}]"))))[0]
+            F.filter(tokens, lambda w: ~w.isin(_BREAKS))))[0]
 
     # bound to a variable, tokens and chains are extracted once and not for every use
     hashes = F.transform(F.array(_tokens(text)), lambda tokens: F.transform(chosen(tokens), lambda c: F.hash(c)))[0]
@@ -107,7 +109,8 @@ def with_next(rows: DataFrame, id_col: str, columns: list[str], prefix: str = "n
         return rows.select("*", *(F.col(c).alias(prefix + c) for c in columns))
     known = f"coalesce(`{id_col}`, {(low or 0) - 1}L)"
     ranges = min(MOST_RANGES, -(-count // window_docs))
-    cuts = rows.agg(F.percentile_approx(F.expr(known), [i / ranges for i in range(1, ranges)] or [1.0], 20 * ranges)).first()[0]
+    shares = [i / ranges for i in range(1, ranges)] or [1.0]
+    cuts = rows.agg(F.percentile_approx(F.expr(known), shares, 20 * ranges)).first()[0]
     part = -_cuts_below(F.expr(known), sorted(set(cuts)))
     everything = Window.orderBy("part")
     guests = (rows.groupBy(part.alias("part")).agg(F.max(F.expr(known)).alias("head"))
