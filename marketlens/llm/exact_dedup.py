@@ -44,6 +44,8 @@ def _state_session(spark: SparkSession) -> SparkSession:
     own.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "300")
     # else every partition's store reserves several MB of disk, however little it holds
     own.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # else an executor keeps the stores of all its partitions open, long after the stream has ended
+    own.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
     return own
 
 

@@ -54,7 +54,12 @@ class ByteBpe:
         table = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.texts = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
                                        special_tokens={END_MARK: len(table)})
-        self.blanks = tiktoken.Encoding("byte_bpe_blanks", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
+        self.table = table
+
+    @functools.cached_property
+    def blanks(self) -> tiktoken.Encoding:
+        """The encoding of long runs of white space; few corpora have any, so it is made when one turns up."""
+        return tiktoken.Encoding("byte_bpe_blanks", pat_str=r"\s+", mergeable_ranks=self.table, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text.

@@ -1,5 +1,6 @@
 """Corpus operators on small rows made up for the tests, against plain-Python statements of their rules."""
 
+import glob
 import os
 import random
 import re
@@ -88,6 +89,14 @@ def test_exact_duplicates(docs):
     assert exact_dedup.exact_duplicates(empty(docs)).count() == 0
 
 
+def test_digest_stores_are_closed_when_the_stream_ends(spark, docs):
+    # an open store has a working folder of its own
+    local = spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark.sparkContext._jsc.sc().conf())
+    before = set(glob.glob(f"{local}/StateStore*"))
+    exact_dedup.exact_duplicates(docs).collect()
+    assert set(glob.glob(f"{local}/StateStore*")) <= before
+
+
 def test_texts_with_the_same_digest_are_told_apart(docs):
     weak = exact_dedup.exact_duplicates(docs, digest=lambda t: F.lit("same").cast("binary"))
     strong = exact_dedup.exact_duplicates(docs)
