@@ -175,6 +175,16 @@ def fit_chain(windows: np.ndarray, toxic: np.ndarray, counts: np.ndarray, words:
     return theta[1:words + 1], float(theta[0]), theta[-4:].reshape(2, 2)
 
 
+def _one_of_each_text(known: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
+    """Of documents with the same text and label, the one with the smallest id.
+
+    The ids that stay are sent to every executor, so that no text is shuffled.
+    """
+    firsts = written(known.groupBy(F.sha2(text_col, 256).alias("digest"), label_col).agg(F.min(id_col).alias(id_col))
+                     .select(id_col, label_col), "labelled-ids")
+    return known.join(F.broadcast(firsts), [id_col, label_col], "left_semi")
+
+
 def _typical_words(known: DataFrame, text_col: str, label_col: str) -> list[str]:
     """Forms that toxic documents hold far more often than others, the surest first."""
     classes = dict(known.groupBy(label_col).count().collect())
@@ -224,12 +234,11 @@ def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
 
     The sample has about ``sample_docs`` whole documents of each class (label 0 or 1).
     Copies of a text count once; rows without an id or with other labels don't.  Without
-    documents of both classes the model finds nothing.
+    documents of both classes the model finds nothing.  The ids of all labelled documents
+    must fit in memory: of a very large set, give a draw such as ``LABELLED_DOCS`` of each class.
     """
     known = labelled.where(F.col(label_col).isin(0, 1)).select(id_col, text_col, label_col)
-    firsts = written(known.groupBy(F.sha2(text_col, 256).alias("digest"), label_col).agg(F.min(id_col).alias(id_col))
-                     .select(id_col, label_col), "labelled-ids")
-    single = known.join(firsts, [id_col, label_col], "left_semi")
+    single = _one_of_each_text(known, id_col, text_col, label_col)
     typical = _typical_words(single, text_col, label_col)
     words = WordNumbers(typical)
     if not typical:

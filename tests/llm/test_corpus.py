@@ -213,6 +213,20 @@ def test_rare_insults_are_learned_from_all_labels(spark):
             for word in ("zzorg", "qwyxx", clean[2])] == [True, True, False]
 
 
+def test_labelled_texts_are_not_shuffled(spark):
+    # invented rows; a set of ids that is too large for an automatic broadcast must not change the plan
+    df = spark.createDataFrame([(3, "a b", 1), (1, "a b", 1), (2, "a b", 0), (4, None, 0), (None, "c", 1)],
+                               "doc_id bigint, text string, toxic int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        single = toxicity._one_of_each_text(df, "doc_id", "text", "toxic")
+        assert "hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in single.collect()) == [1, 2, 4]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_chain_marginals_equal_enumeration():
     model = toxicity.ToxicityModel(toxicity.WordNumbers(["bad", "worse"]), np.array([2.0, 3.0]), -1.5,
                                    np.array([[0.4, -0.3], [-0.2, 0.9]]))
