op3_bpe: work out a piece once, whatever its case and marks

Symptom: op3_bpe spent 951 Python CPU seconds per GB of documents, nearly all of its 1035.
Evidence: Whole words were remembered with their case and marks, so the same letters were merged again and again, and each merge looked up every pair of the fragment anew.
Fix: Split the lower-cased text into pieces at once, remember pieces instead of words, and after a merge look up only the two pairs beside it.
Effect: at 0.6 GB of input CPU 1122 -> 813 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 90 -> 65 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8829 -> 5669 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 223 -> 140 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 354 -> 291 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,7 +3,9 @@
 Merging never joins two bytes that stand side by side in no token of the
 vocabulary.  Such pairs are certain cuts: a word is split there and its fragments,
 which recur far more often than whole words, are encoded on their own and
-concatenated.
+concatenated.  Texts are lower-cased and split into pieces (words, digits, runs of
+marks) first, and what a piece came to is remembered: it is merged once, whatever
+its case and the marks around it.
 """
 
 from __future__ import annotations
@@ -14,7 +16,9 @@ import os
 import re
 import unicodedata
 from array import array
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,13 +27,12 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import read_corpus, text_function
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Words and fragments that a worker remembers before it starts anew.
+#: Pieces, and fragments of pieces, that a worker remembers before it starts anew.
 REMEMBERED = 250_000
+#: Length from which on neither is remembered.
+TOO_LONG = 64
 #: Symbols from which on a fragment's merges are kept in a queue.
 LONG_FRAGMENT = 100
-#: White space by Unicode's definition; Python's own also counts the four separators U+001C to U+001F.
-_SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-_SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
 
 def byte_characters() -> list[str]:
@@ -42,6 +45,27 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+def joined(parts: list[tuple[bytes, str]]) -> tuple[bytes, str]:
+    """Packed ids and decoded form of successive parts; those without tokens leave no blank."""
+    return b"".join([ids for ids, _ in parts]), " ".join([shown for _, shown in parts if shown])
+
+
+class Remembered(dict):
+    """What ``encode`` returned for each key, worked out when a key is first looked up."""
+
+    def __init__(self, encode: Callable):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, key):
+        found = self.encode(key)
+        if len(key) < TOO_LONG:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = found
+        return found
+
+
 class WordBpe:
     """Byte-pair encoding of lower-cased words, from the JSON text of a vocabulary file."""
 
@@ -51,14 +75,14 @@ class WordBpe:
         self.end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+        self.merged = [left + right for left, right in model["merges"]]
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.split = regex.compile(split)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut_special = re.compile(f"({'|'.join(map(re.escape, self.special))})")
         self.chars = byte_characters()
         self.inside = {pair for token in map(self.symbols, self.ids) for pair in zip(token, token[1:])}
-        self.words: dict[str, tuple[bytes, str]] = {}
-        self.fragments: dict[tuple[str, ...], tuple[str, ...]] = {}
+        self.pieces, self.fragments = Remembered(self.piece), Remembered(self.fragment)
 
     def symbols(self, token: str) -> list[str]:
         """A token's byte characters, the last joined with the end-of-word mark if it has one."""
@@ -78,12 +102,15 @@ class WordBpe:
         if len(fragment) > LONG_FRAGMENT:
             return self.merge_long(fragment)
         parts, rank, none = list(fragment), self.ranks.get, len(self.ranks)
-        while len(parts) > 1:
-            found = [rank(pair, none) for pair in zip(parts, parts[1:])]
-            if (best := min(found)) == none:
-                break
+        found = [*map(rank, zip(parts, parts[1:]), repeat(none))]
+        while found and (best := min(found)) < none:
             at = found.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] = self.merged[best]
+            del parts[at + 1], found[at]
+            if at:  # only the pairs on both sides have changed
+                found[at - 1] = rank((parts[at - 1], parts[at]), none)
+            if at < len(found):
+                found[at] = rank((parts[at], parts[at + 1]), none)
         return tuple(parts)
 
     def merge_long(self, fragment: tuple[str, ...]) -> tuple[str, ...]:
@@ -107,44 +134,29 @@ class WordBpe:
                     heappush(queue, (r, left))
         return tuple(p for p in parts if p is not None)
 
-    def word(self, chunk: str) -> tuple[bytes, str]:
-        """Packed ids and decoded form of a run without white space."""
-        tokens: list[str] = []
-        for piece in self.split.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()):
-            symbols = [self.chars[b] for b in piece.encode()]
-            symbols[-1] += self.end
-            bounds = self.fragment_bounds(symbols)
-            for start, stop in zip(bounds, bounds[1:]):
-                fragment = tuple(symbols[start:stop])
-                found = self.fragments.get(fragment)
-                if found is None:
-                    found = self.merge(fragment)
-                    if len(fragment) < 64:
-                        if len(self.fragments) >= REMEMBERED:
-                            self.fragments.clear()
-                        self.fragments[fragment] = found
-                tokens += found
+    def fragment(self, symbols: tuple[str, ...]) -> tuple[bytes, str]:
+        """Packed ids and decoded form of a fragment."""
+        tokens = self.merge(symbols)
         return array("I", map(self.ids.__getitem__, tokens)).tobytes(), " ".join(tokens)
 
+    def piece(self, piece: str) -> tuple[bytes, str]:
+        """The same of a lower-cased piece, from its fragments."""
+        symbols = [*map(self.chars.__getitem__, piece.encode())]
+        symbols[-1] += self.end
+        bounds = self.fragment_bounds(symbols)
+        if len(bounds) == 2:  # remembered as a piece
+            return self.fragment(tuple(symbols))
+        return joined([self.fragments[tuple(symbols[start:stop])] for start, stop in zip(bounds, bounds[1:])])
+
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids of a text as little-endian unsigned 32-bit integers, and the text they decode to."""
         if "<|" in text and (parts := self.cut_special.split(text))[1:]:
             done = [(array("I", [self.special[p]]).tobytes(), p) if p in self.special else self.encode(p)
                     for p in parts if p]
         else:
-            chunks = _SPACES.split(text) if _SEPARATORS.search(text) else text.split()
-            known = self.words
-            if len(known) >= REMEMBERED:
-                known.clear()
-            done = []
-            for chunk in chunks:
-                found = known.get(chunk)
-                if found is None:
-                    found = self.word(chunk)
-                    if len(chunk) < 64:
-                        known[chunk] = found
-                done.append(found)
-        return b"".join([ids for ids, _ in done]), " ".join([shown for _, shown in done if shown])
+            pieces = self.split.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+            done = [*map(self.pieces.__getitem__, pieces)]
+        return joined(done)
 
 
 @functools.lru_cache(maxsize=1)

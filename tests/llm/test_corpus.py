@@ -80,6 +80,31 @@ def test_bpe_equals_the_tokenizer(spark, docs):
         assert r.b.decoded == reference.decode(ids, skip_special_tokens=False)
 
 
+@pytest.fixture(scope="module")
+def vocabulary():
+    with open(f"{TOKENIZERS}/{bpe.VOCABULARY_FILE}", encoding="utf-8") as f:
+        return f.read()
+
+
+def test_bpe_works_out_a_piece_once(vocabulary, monkeypatch):
+    cut, bounds = [], bpe.WordBpe.fragment_bounds
+    monkeypatch.setattr(bpe.WordBpe, "fragment_bounds", lambda self, symbols: cut.append("".join(symbols)) or bounds(self, symbols))
+    # an invented word in several cases and with different marks around it
+    text = 'Zephyrine zephyrine, "ZEPHYRINE" (zephyrine) zephyrine\'s\u2001zephyrine-zephyrine'
+    ids, _ = bpe.WordBpe(vocabulary).encode(text)
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+    assert len(cut) == len(set(cut))
+
+
+def test_bpe_forgets_when_full_and_keeps_nothing_long(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 3)
+    codec, reference = bpe.WordBpe(vocabulary), Tokenizer.from_str(vocabulary)
+    for text in [*filter(None, TEXTS), "one two three four five one two", "a" * 63 + " " + "b" * 64]:
+        ids, _ = codec.encode(text)
+        assert np.frombuffer(ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+        assert all(len(known) <= 3 and all(len(key) < 64 for key in known) for known in (codec.pieces, codec.fragments))
+
+
 def test_exact_duplicates(docs):
     got = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(docs).collect()}
     fold = [re.sub("[A-Z]", lambda m: m[0].lower(), t or "") for t in TEXTS]
