ticker_change_points: leave out starts that can't win, many ends at a time

Symptom: ticker_change_points spent 3808 CPU seconds per GB of ticker history (0.02 GB), 3536 of them in Python.
Evidence: For each day of a ticker, every earlier day was tried as the start of the last stretch, with a dozen small array operations a day.
Fix: Work out 20 ends in one array operation, and drop a start once a cut further on is certain to be cheaper; the division found is still the best of all.
Effect: at 1 GB of input CPU 1223 -> 610 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 94 -> 38 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5933 -> 2248 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 393 -> 137 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1300 -> 553 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 100 -> 35 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -57,6 +57,12 @@ def stretches(returns: np.ndarray) -> list[tuple[int, int]]:
 
     A stretch of n returns with variance v costs ``STRETCH_COST + n ln v``.  The best
     division up to every place is built from all shorter ones, so it is the best there is.
+    As no stretch is shorter than ``LEAST_RETURNS``, so many ends are worked out at a time.
+
+    A stretch across a place costs at least what its two parts cost, without
+    ``STRETCH_COST``.  So a start from which even a cut at that place would be cheaper is
+    left out from then on.  The least variance could break this rule for parts that hardly
+    vary; their starts stay.
     """
     n = len(returns)
     if n < 2 * LEAST_RETURNS:
@@ -65,14 +71,20 @@ def stretches(returns: np.ndarray) -> list[tuple[int, int]]:
     sums, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (centred, centred ** 2))
     cost, count, came_from = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.zeros(n + 1, int)
     cost[0] = 0.0
-    for end in range(LEAST_RETURNS, n + 1):
-        start = np.arange(end - LEAST_RETURNS + 1)
-        size = end - start
-        variance = (squares[end] - squares[start]) / size - ((sums[end] - sums[start]) / size) ** 2
+    rounding = 32 * n * np.finfo(float).eps * squares[-1] / LEAST_VARIANCE  # more than costs can be off by
+    start = np.arange(LEAST_RETURNS)
+    for first in range(LEAST_RETURNS, n + 1, LEAST_RETURNS):
+        end = np.arange(first, min(first + LEAST_RETURNS, n + 1))
+        size = (end[:, None] - start).astype(float)
+        variance = (squares[end, None] - squares[start]) / size - ((sums[end, None] - sums[start]) / size) ** 2
         total = cost[start] + STRETCH_COST + size * np.log(np.maximum(variance, LEAST_VARIANCE))
-        best = np.flatnonzero(total == total.min())
-        came_from[end] = first = best[np.argmin(count[best])]
-        cost[end], count[end] = total[first], count[first] + 1
+        total[size < LEAST_RETURNS] = np.inf
+        cost[end] = total.min(axis=1)
+        best = start[np.where(total == cost[end, None], count[start], n).argmin(axis=1)]
+        came_from[end], count[end] = best, count[best] + 1
+        dearer = (size[0] >= LEAST_RETURNS) & (total[0] > cost[first] + STRETCH_COST + rounding)
+        varied = size[0] * variance[0] > np.e * n * LEAST_VARIANCE
+        start = np.concatenate([start[~(dearer & varied)], end])
     cuts, end = [], n
     while end:
         cuts.append((int(came_from[end]), end))

@@ -36,6 +36,26 @@ def test_division_has_the_least_cost(n):
     assert cost == pytest.approx(cheapest(returns)[0]) and all(b - a >= 20 for a, b in found)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_division_of_odd_returns_has_the_least_cost(seed):
+    rng = np.random.default_rng(seed)
+    # invented returns: closes that stand still, hardly move, swing evenly, jump once, or move as usual
+    kinds = [np.zeros(70), rng.normal(0, 1e-5, 60), np.tile([0.01, -0.01], 35), np.eye(1, 50, 25)[0] * 7, rng.normal(0, 0.03, 90)]
+    returns = np.concatenate([kinds[i] for i in rng.permutation(5)])
+    cost = sum(10 + (b - a) * math.log(max(np.var(returns[a:b]), 1e-8)) for a, b in H.stretches(returns))
+    assert cost == pytest.approx(cheapest(returns)[0])
+    assert H.stretches(np.zeros(100)) == [(0, 100)]
+
+
+def test_starts_that_cannot_win_are_left_out(monkeypatch):
+    rng = np.random.default_rng(1)
+    returns = np.concatenate([rng.normal(0, s, 200) for s in (0.005, 0.05) * 5])
+    tried, log = [], np.log
+    monkeypatch.setattr(np, "log", lambda x: tried.append(np.size(x)) or log(x))
+    assert len(H.stretches(returns)) >= 10
+    assert len(tried) <= len(returns) / 20 and sum(tried) < len(returns) ** 2 / 4
+
+
 def test_change_points_of_a_table(spark):
     rng = random.Random(5)
     close, rows = 100.0, []
