csv_scan_inferred: try dates only on texts that can be one

Symptom: csv_scan_inferred spent 1881 CPU seconds per GB (0.04 GB), most of them in the pass that finds the column types.
Evidence: Every number was also parsed as a date, and each failure raised an exception; this pass took 51 of the 67 CPU seconds of the three large stages.
Fix: Parse a text as a date only if it has two hyphens, and leave out the type checks of columns that stay text anyway.
Effect: at 1 GB of input CPU 845 -> 518 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 51 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4901 -> 2113 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.62 -> 20.62 GB, longest task 63 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 792 -> 456 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 47 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -62,6 +62,7 @@ def read_csv_inferred(spark: SparkSession, path: str, null_tokens=NULL_TOKENS,
     (in ``keep_tokens_in`` only the empty text is), and then column types are
     inferred from what is left: whole numbers become bigint, other numbers
     double, and a column whose every value is a yyyy-MM-dd date becomes date.
+    The files are read twice, as the types are known only after the last row.
     """
     # Empty fields already read as null; the other tokens are mapped below.
     raw = spark.read.options(**_COMMON).option("header", True).option("inferSchema", False).csv(path)
@@ -73,11 +74,14 @@ def read_csv_inferred(spark: SparkSession, path: str, null_tokens=NULL_TOKENS,
     checks = []
     for c in raw.columns:
         col = F.col(c)
+        checks.append(F.count(col).alias(f"{c}__n"))
+        if c in keep_tokens_in:
+            continue
+        # A failed date costs far more than any other check, so only texts with both hyphens are tried.
         checks += [
-            F.count(col).alias(f"{c}__n"),
             F.count_if(col.rlike(r"^[+-]?\d+$") & col.try_cast("bigint").isNotNull()).alias(f"{c}__whole"),
             F.count_if(col.rlike(r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$")).alias(f"{c}__num"),
-            F.count_if(F.try_to_date(col, "yyyy-MM-dd").isNotNull()).alias(f"{c}__date"),
+            F.count_if(col.rlike("-.*-") & F.try_to_date(col, "yyyy-MM-dd").isNotNull()).alias(f"{c}__date"),
         ]
     stats = cleaned.agg(*checks).first().asDict()
     typed = []

@@ -201,6 +201,24 @@ def test_mixed_dates_stay_text(spark, scratch):
     assert {r["date"] for r in got.collect()} == {"2017-01-04", "03/01/2017", "2017-1-4"}
 
 
+def test_inference_tries_dates_only_where_one_can_be(spark, scratch, monkeypatch):
+    # invented values: numbers and words with hyphens, a repeated row, a column without values
+    rows = [("NA", "-1.5e-5", "2017-01-04", "a-b-c", None, "-7"), ("NA", "-1.5e-5", "2017-01-04", "a-b-c", None, "-7"),
+            ("2017-01-04", "2", None, "2017-01-04", None, "8"), (None, None, "0099-12-31", "2017-02-30", None, None)]
+    columns = ["ticker", "number", "day", "word", "nothing", "whole"]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)).write.option("header", True).csv(f"{scratch}/kinds")
+    frame, made = type(spark.range(0)), []
+    agg = frame.agg
+    monkeypatch.setattr(frame, "agg", lambda self, *exprs: made.append(agg(self, *exprs)) or made[-1])
+    got = csvio.read_csv_inferred(spark, f"{scratch}/kinds")
+    assert [kind for _, kind in got.dtypes] == ["string", "double", "date", "string", "string", "bigint"]
+    day = D(2017, 1, 4)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(spark.createDataFrame(
+        [("NA", -1.5e-5, day, "a-b-c", None, -7)] * 2 + [("2017-01-04", 2.0, None, "2017-01-04", None, 8),
+                                                        (None, None, D(99, 12, 31), "2017-02-30", None, None)], got.schema)))
+    assert len(made) == 1 and [c for c in made[0].columns if c.startswith("ticker")] == ["ticker__n"]
+
+
 def test_numbers_with_a_carriage_return_are_rejected(spark):
     from marketlens.functions.csvline import parse_decimal, parse_whole
     df = spark.createDataFrame([("1\r",), ("120\n",), ("7",)], "x string")
